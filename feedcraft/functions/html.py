@@ -35,9 +35,14 @@ def _q(value: str) -> str:
     return re.escape(value).replace("\\ ", " ")
 
 
-def has_class(token: str) -> str:
+def has_token(attr: str, token: str) -> str:
+    """A whitespace-separated token of a multi-valued attribute (class, rel)."""
     t = _q(token)
-    return (rf"""\sclass\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?')""")
+    return (rf"""\s{attr}\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?')""")
+
+
+def has_class(token: str) -> str:
+    return has_token("class", token)
 
 
 def class_is(value: str) -> str:
@@ -92,7 +97,7 @@ def decode(c: Column) -> Column:
 
 def text(inner: Column) -> Column:
     """Text nodes trimmed and joined with nothing; entities decoded once."""
-    nb = F.replace(inner, F.lit("&nbsp;"), F.lit(" "))
+    nb = F.replace(inner, F.lit("&nbsp;"), F.lit("\u00a0"))
     return strip_ws(decode(F.regexp_replace(nb, r"(?U)\s*<[^>]*>\s*", "")))
 
 
