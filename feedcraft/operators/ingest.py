@@ -115,3 +115,36 @@ def article_stock(articles: DataFrame, answers: DataFrame) -> DataFrame:
         F.max_by("available", F.struct("fetched_at", "pos")).alias("available"))
     return distinct.join(last, "article", "left").select(
         "article", F.when(F.coalesce("available", F.lit(False)), 1).otherwise(0).cast("int").alias("quantity"))
+
+
+# Headers of wide stock CSV feeds; a file is one of them when it has both
+# the code and the stock header.
+CSV_STOCK_HEADERS = {"code": "Code", "ean": "EAN", "sku": "SKU", "quantity": "StockQTY"}
+
+
+def csv_stock_rows(feed_row: DataFrame, headers: dict = CSV_STOCK_HEADERS) -> DataFrame:
+    """Code, EAN, SKU and stock from wide stock CSV files; other headers ignored.
+
+    A file qualifies when any of its records carries both the code and the
+    stock header (short records may miss either). Repeated deliveries of a
+    record (same file and line) count once. A record is kept when its trimmed
+    code or EAN is non-blank; blank identifiers become NULL and the stock is
+    read as a number truncated toward zero, invalid 0.
+    """
+    code_h, qty_h = headers["code"], headers["quantity"]
+    files = feed_row.groupBy("file").agg(
+        F.bool_or(F.map_contains_key("fields", code_h)).alias("has_code"),
+        F.bool_or(F.map_contains_key("fields", qty_h)).alias("has_qty"),
+    ).where("has_code AND has_qty").select("file")
+    rows = feed_row.select("file", "line_no", "fields").join(files, "file", "left_semi").dropDuplicates(
+        ["file", "line_no"])
+    def cell(h):
+        return F.col("fields")[h]
+
+    return rows.select(
+        "file", "line_no",
+        trimmed_or_null(cell(code_h)).alias("code"),
+        trimmed_or_null(cell(headers["ean"])).alias("ean"),
+        trimmed_or_null(cell(headers["sku"])).alias("sku"),
+        parse_quantity(cell(qty_h)).alias("quantity"),
+    ).where(F.col("code").isNotNull() | F.col("ean").isNotNull())

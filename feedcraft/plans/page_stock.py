@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcraft.operators import pages as PG
+from feedcraft.operators import sitemaps as SM
 from feedcraft.sources.tables import Tables
 
 PAGE_COLUMNS = ["site", "url", "final_url", "status", "body", "fetched_at"]
@@ -76,3 +77,37 @@ def export_crawl_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
         ).collect()
     finally:
         rows.unpersist()
+
+
+def extract_sitemap_urls(spark: SparkSession, tables_dir: str, mode: str = "default") -> DataFrame:
+    """URLs listed in the landed sitemaps (last fetch of each), in document order."""
+    return SM.sitemap_urls(SM.sitemap_documents(PG.last_fetches(_pages(spark, tables_dir))), mode)
+
+
+def filter_urls(spark: SparkSession, tables_dir: str, blacklist: tuple[str, ...] = (), required: str | None = None,
+                suffix: str | None = None) -> DataFrame:
+    """Crawl list: sitemap URLs without blacklisted substrings, with optional required parts.
+
+    The defaults are a crawl's defaults: an empty blacklist and no required
+    substring or suffix.
+    """
+    return SM.filter_urls(extract_sitemap_urls(spark, tables_dir), blacklist, required, suffix)
+
+
+# Reference SQL (DuckDB): default-mode sitemap URLs of the last fetch of each
+# document, 1-based position within the document.
+SITEMAP_URLS_SQL = r"""
+WITH last AS (
+  SELECT url, status, body FROM crawled_page
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1),
+docs AS (
+  SELECT url, body FROM last
+  WHERE status = 200 AND regexp_matches(body, '^\s*(<\?[^>]*\?>\s*)*<(urlset|sitemapindex)[\s/>]')),
+entries AS (SELECT url, body, regexp_extract_all(body, '<url>(.*?)</url>', 1) AS ents FROM docs),
+locs AS (
+  SELECT url, CASE WHEN len(ents) > 0
+      THEN list_transform(ents, lambda e: regexp_extract(e, '^\s*<loc>(.*?)</loc>', 1))
+      ELSE regexp_extract_all(body, '<loc>(.*?)</loc>', 1) END AS l
+  FROM entries)
+SELECT url AS sitemap, CAST(unnest(range(1, len(l) + 1)) AS INTEGER) AS pos, trim(unnest(l)) AS loc FROM locs
+"""

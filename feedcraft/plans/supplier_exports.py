@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions.ranking import global_row_number
 from feedcraft.operators import ingest as I
+from feedcraft.plans import feed_sql as Q
 from feedcraft.sources import xml_docs as X
 from feedcraft.sources.tables import Tables
 
@@ -69,3 +70,25 @@ def run_pricelist_ingest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     I.document_counts(parsed, spark.read.parquet(f"{out_dir}/rows")).write.mode("overwrite").parquet(
         f"{out_dir}/document_counts")
     I.rejected_documents(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+
+
+def ingest_csv_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide stock CSV feeds → code, EAN, SKU and stock per record."""
+    return I.csv_stock_rows(Tables(spark, tables_dir)("feed_row", "file", "line_no", "fields"))
+
+
+# Reference SQL (DuckDB): wide stock CSV records of files having both the
+# code and the stock header, one per file and line, with a code or an EAN.
+CSV_STOCK_SQL = f"""
+WITH files AS (
+  SELECT file FROM feed_row GROUP BY file
+  HAVING bool_or(list_contains(map_keys(fields), 'Code')) AND bool_or(list_contains(map_keys(fields), 'StockQTY'))),
+rows AS (
+  SELECT file, line_no, fields FROM feed_row WHERE file IN (SELECT file FROM files)
+  QUALIFY row_number() OVER (PARTITION BY file, line_no) = 1),
+cells AS (
+  SELECT file, line_no, {Q.blank_null("fields['Code']")} AS code, {Q.blank_null("fields['EAN']")} AS ean,
+         {Q.blank_null("fields['SKU']")} AS sku, {Q.quantity("fields['StockQTY']")} AS quantity
+  FROM rows)
+SELECT * FROM cells WHERE code IS NOT NULL OR ean IS NOT NULL
+"""

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +32,13 @@ STOCK_COLUMNS = ["feed", "file", "line_no", "key", "quantity", "quantity_raw", "
 ROW_COLUMNS = ["feed", "file", "line_no", "snapshot_ts", "landed_at", "fields"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def stored_snapshots(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = f"{out_dir}/snapshots"
-    if not _exists(spark, path):
+    """Per feed, the newest snapshot stored so far; None before the first batch."""
+    try:
+        stored = spark.read.parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
         return None
-    return spark.read.parquet(path).groupBy("feed").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return stored.groupBy("feed").agg(F.max("snapshot_ts").alias("snapshot_ts"))
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed_config: DataFrame, out_dir: str) -> None:
