@@ -88,6 +88,14 @@ def start_tags(body: Column, tag: str, *conds: str) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"(?is)<{tag}\b{''.join(f'(?=[^>]*{c})' for c in conds)}([^>]*)>"), 1)
 
 
+def escape(c: Column) -> Column:
+    """HTML-escape text for element content and quoted attributes (``&`` first)."""
+    out = F.replace(c, F.lit("&"), F.lit("&amp;"))
+    for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+        out = F.replace(out, F.lit(ch), F.lit(ent))
+    return out
+
+
 def decode(c: Column) -> Column:
     out = c
     for ent, ch in ENTITIES:

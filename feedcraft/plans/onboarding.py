@@ -17,6 +17,7 @@ from feedcraft.operators import changes as CH
 from feedcraft.operators import feeds as FD
 from feedcraft.operators import matching as M
 from feedcraft.operators import products as PR
+from feedcraft.session import ensure_checkpoint_dir
 from feedcraft.sources.tables import Tables
 
 FEED_ROW_COLUMNS = ["feed", "file", "line_no", "snapshot_ts", "landed_at", "fields"]
@@ -69,7 +70,11 @@ def plan_onboarding(feed_row: DataFrame, feed_config: DataFrame, catalog_product
     unmatched = M.unmatched_offers(offers.join(branded, "feed", "left_semi"), keys).select("file", "line_no")
     dealer = PR.dealer_rows(feed_row).join(unmatched, ["file", "line_no"], "left_semi")
     staged = CH.prepare_products(PR.products_from_feed(PR.select_brand_rows(dealer)))
-    rows = CH.new_products(staged, catalog_product, limit)
+    # The new rows feed three branches (brands, slugs, plan); a reliable
+    # checkpoint in the session's shared checkpoint folder computes them once
+    # and survives executor loss.
+    ensure_checkpoint_dir(feed_row.sparkSession)
+    rows = CH.new_products(staged, catalog_product, limit).checkpoint()
     brands = CH.resolve_manufacturers(rows, maker, _max_id(maker, "manufacturer_id"))
     slugs = CH.assign_unique_slugs(rows, url_alias)
     plan = CH.plan_inserts(rows, brands, slugs, _max_id(catalog_product, "product_id"))

@@ -112,3 +112,12 @@ def segment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.format_specs(_sheets(spark, tables_dir)).select(
         "file", "row_no", F.array_join("group_1", "\n").alias("group_1"), F.array_join("group_2", "\n").alias("group_2"))
+
+
+def describe_from_sheets(spark: SparkSession, tables_dir: str, brand: str | None = None) -> DataFrame:
+    """HTML description per sheet row, with the SKU the sheet product gets."""
+    b = brand if brand is not None else default_brand(spark, tables_dir)
+    sheets = _sheets(spark, tables_dir)
+    described = SH.describe_from_sheets(sheets, SH.segment_features(sheets), SH.format_specs(sheets), b)
+    skus = SH.products_from_sheets(sheets, b).select("file", "row_no", "sku")
+    return described.join(skus, ["file", "row_no"]).select("file", "row_no", "sku", "model", "description")
