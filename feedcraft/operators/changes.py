@@ -162,9 +162,28 @@ def replace_images(catalog_product: DataFrame, product_image: DataFrame, request
     matched = req.join(targets, "sku")
     rejects = req.join(targets, "sku", "left_anti").select("sku", F.lit("unknown_sku").alias("reason"))
     ts = F.lit(run_ts).cast("timestamp")
-    updates = matched.select("product_id", F.coalesce(F.get("images", 0), F.lit("")).alias("image"),
+    updates = matched.select("product_id", "sku", F.coalesce(F.get("images", 0), F.lit("")).alias("image"),
                              ts.alias("date_modified"))
     deletes = product_image.join(matched.select("product_id"), "product_id", "left_semi")
-    inserts = matched.select("product_id", F.posexplode(F.slice("images", 2, 1 << 20)).alias("p", "image")).select(
-        "product_id", "image", (F.col("p") + 1).cast("int").alias("sort_order"))
+    inserts = matched.select("product_id", "sku", F.posexplode(F.slice("images", 2, 1 << 20)).alias("p", "image")
+                             ).select("product_id", "sku", "image", (F.col("p") + 1).cast("int").alias("sort_order"))
     return {"updates": updates, "gallery_deletes": deletes, "gallery_inserts": inserts, "rejects": rejects}
+
+
+def image_change_log(changes: dict) -> DataFrame:
+    """The planned image changes as one long table, one row per change.
+
+    ``action`` is ``set_main`` (main image update), ``delete`` (a gallery row
+    removed), ``insert`` (a new gallery row) or ``reject`` (unknown SKU).
+    """
+    types = {"product_id": "bigint", "sku": "string", "image": "string", "sort_order": "int", "reason": "string"}
+
+    def shape(df: DataFrame, action: str) -> DataFrame:
+        return df.select(F.lit(action).alias("action"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
+    deletes = changes["gallery_deletes"].select("product_id", "image", "sort_order")
+    return (shape(changes["updates"], "set_main")
+            .unionByName(shape(deletes, "delete"))
+            .unionByName(shape(changes["gallery_inserts"], "insert"))
+            .unionByName(shape(changes["rejects"], "reject")))
