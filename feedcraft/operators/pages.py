@@ -271,3 +271,37 @@ def image_ids(body: Column, pattern: str = DEFAULT_IMAGE_PATTERN, n: int = 3) ->
 def extract_image_urls(pages: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN, n: int = 3) -> DataFrame:
     slots = image_ids(F.col("body"), pattern, n)
     return pages.select("url", *[s.alias(f"image_{i + 1}") for i, s in enumerate(slots)])
+
+
+def page_records(pages: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN) -> DataFrame:
+    """What a product page says about its product: heading, color line, three images and specs."""
+    body = F.col("body")
+    return pages.select(
+        "url",
+        H.first_text(body, "h1").alias("h1"),
+        H.first_text(body, "h2").alias("h2"),
+        *[s.alias(f"image_{i + 1}") for i, s in enumerate(image_ids(body, pattern))],
+        spec_values(body).alias("specs"),
+    )
+
+
+def products_from_pages(products: DataFrame, pages: DataFrame) -> DataFrame:
+    """Records for ``products(product_key, name, brand, url)`` from their resolved pages.
+
+    Model is the page's ``h1``, else the name's second word, else the name;
+    color is the page's ``h2`` or blank. Products with no resolved URL, or
+    whose URL has no good landed page, keep NULL fields and a reject reason,
+    so one table holds both the records and what was set aside.
+    """
+    words = F.split(strip_ws(F.col("name")), r"(?U)\s+")
+    recs = page_records(pages)
+    joined = products.join(recs, "url", "left")
+    has_page = F.col("h1").isNotNull() | F.col("specs").isNotNull()
+    model = F.coalesce(F.col("h1"), F.when(F.size(words) > 1, F.get(words, 1)), F.col("name"))
+    return joined.select(
+        "product_key", "name", "brand", "url",
+        F.when(has_page, model).alias("model"),
+        F.when(has_page, F.coalesce(F.col("h2"), F.lit(""))).alias("color"),
+        "image_1", "image_2", "image_3", "specs",
+        F.when(F.col("url").isNull(), "unresolved").when(~has_page, "page_missing").alias("reject_reason"),
+    )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedcraft.functions.text import strip_ws
+from feedcraft.operators import descriptions as DS
 from feedcraft.operators import pages as PG
 from feedcraft.operators import sitemaps as SM
 from feedcraft.sources.tables import Tables
@@ -111,3 +113,24 @@ locs AS (
   FROM entries)
 SELECT url AS sitemap, CAST(unnest(range(1, len(l) + 1)) AS INTEGER) AS pos, trim(unnest(l)) AS loc FROM locs
 """
+
+
+def product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good product pages of the supplier sites (sites that have an extraction profile)."""
+    pages = PG.good_pages(_pages(spark, tables_dir))
+    return pages.join(PG.detect_site_profiles(pages), "site")
+
+
+def describe_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Description per supplier product page from its specs, heading, color line and images.
+
+    The brand is the heading's first word and the model the rest of it.
+    """
+    recs = PG.page_records(product_pages(spark, tables_dir))
+    heading = strip_ws(F.col("h1"))
+    brand = F.substring_index(heading, " ", 1)
+    model = F.when(heading.contains(" "), F.expr("substr(h1_t, instr(h1_t, ' ') + 1)")).otherwise(heading)
+    rows = recs.withColumn("h1_t", heading).select(
+        "url", brand.alias("brand"), model.alias("model"), F.coalesce("h2", F.lit("")).alias("color"),
+        "image_1", "image_2", "image_3", "specs")
+    return DS.describe_from_specs(rows).select("url", "brand", "model", "pickup_class", "description")
