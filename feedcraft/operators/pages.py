@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions import html as H
 from feedcraft.functions.text import contains_any, first_digits, strip_ws
+from feedcraft.sources.registry import bounded_broadcast
+
+# Largest site → profile table broadcast to the page scan (one row per site).
+MAX_BROADCAST_SITES = 100_000
 
 STOCK_WORDS = ["skladem", "skladom", "ano", "ihned", "verfügbar", "in stock", "available"]
 
@@ -44,7 +48,11 @@ def last_fetches(crawled_page: DataFrame) -> DataFrame:
 
 
 def good_pages(crawled_page: DataFrame) -> DataFrame:
-    """Last fetch per URL, kept when it answered 200 with a non-empty body."""
+    """Last fetch per URL, kept when it answered 200 with a non-empty body.
+
+    This moves whole pages through a shuffle; use it only on inputs already
+    narrowed to few URLs, and :func:`latest_good` for extraction jobs.
+    """
     return last_fetches(crawled_page).where((F.col("status") == 200) & (F.length("body") > 0))
 
 
@@ -182,50 +190,89 @@ PROFILES = {
 SCRIPT_PROFILES = {"embedded_json"}
 
 
-def profile_rows(pages: DataFrame, profile: str, keep_empty: bool = False) -> DataFrame:
-    """Apply one profile to pages (already narrowed to its sites)."""
-    body = F.col("body") if profile in SCRIPT_PROFILES else H.without_scripts(F.col("body"))
-    cols = PROFILES[profile](F.col("_body"))
-    df = pages.withColumn("_body", body).select(
-        "site", "url",
-        strip_ws(cols["sku"]).alias("sku"),
-        cols["name"].alias("name"),
-        cols["quantity"].cast("bigint").alias("quantity"),
-        (cols["price"] if "price" in cols else F.lit(None).cast("string")).alias("price"),
-    )
-    if keep_empty:
-        return df
-    return df.where(F.col("sku").isNotNull() & (F.col("sku") != ""))
+def newest_per_url(rows: DataFrame) -> DataFrame:
+    """Keep each URL's row of its newest fetch (``fetched_at``).
 
+    Meant for rows already reduced to extracted fields: the shuffle then
+    moves a few small columns per fetch instead of page bodies.
+    """
+    cols = [c for c in rows.columns if c != "url"]
+    return rows.groupBy("url").agg(F.max_by(F.struct(*cols), "fetched_at").alias("_r")).select("url", "_r.*")
 
-def pages_of_profile(crawled_page: DataFrame, profile: str, site_profiles: DataFrame | None = None) -> DataFrame:
-    pages = good_pages(crawled_page)
-    sp = site_profiles if site_profiles is not None else detect_site_profiles(pages)
-    return pages.join(sp.where(F.col("profile") == profile).select("site"), "site", "left_semi")
 
+def newest_fetches_where(crawled_page: DataFrame, cond: Column) -> DataFrame:
+    """Whole rows of each URL's newest fetch among the fetches meeting ``cond``.
+
+    ``cond`` is applied in the scan, so only matching fetches carry their
+    bodies into the per-URL shuffle.
+    """
+    return last_fetches(crawled_page.where(cond))
 
-def extract_products(crawled_page: DataFrame, profile: str, site_profiles: DataFrame | None = None) -> DataFrame:
-    return profile_rows(pages_of_profile(crawled_page, profile, site_profiles), profile)
 
+def good_fetch(status: Column, body: Column) -> Column:
+    """A fetch that answered 200 with a non-empty body."""
+    return F.coalesce((status == 200) & (F.length(body) > 0), F.lit(False))
 
-def crawl_stock(crawled_page: DataFrame, site_profiles: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
-    """All sites' stock rows, each site through its own profile, in one scan.
 
-    The profile of each row is a column, so every profile's projection is
-    computed under a ``when(profile == p)`` guard within a single stage.
+def latest_good(crawled_page: DataFrame, *extracted: Column) -> DataFrame:
+    """``extracted`` columns of each URL's newest good fetch (status 200 with a body).
+
+    Only good fetches count, so a page that later failed keeps its last good
+    version. The status filter reaches the Parquet scan; fields are
+    extracted from every good fetch inside the scan's stage, and only the
+    small extracted rows are shuffled to pick the newest fetch per URL.
     """
-    pages = good_pages(crawled_page)
-    sp = site_profiles if site_profiles is not None else detect_site_profiles(pages)
-    tagged = pages.join(sp, "site")
-    parts = []
-    for p in PROFILES:
-        parts.append(profile_rows(tagged.where(F.col("profile") == p), p, keep_empty=keep_empty))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    good = crawled_page.where(good_fetch(F.col("status"), F.col("body")))
+    return newest_per_url(good.select("site", "url", "fetched_at", *extracted)).drop("fetched_at")
+
+
+def profile_columns(profile: Column, body: Column, profiles: list[str] | None = None) -> dict[str, Column]:
+    """sku, name, quantity and price of a page under its site's profile (one CASE per field)."""
+    out: dict[str, Column] = {}
+    for p in profiles or list(PROFILES):
+        cols = PROFILES[p](body)
+        for field in ("sku", "name", "quantity", "price"):
+            v = cols.get(field, F.lit(None).cast("string"))
+            if field == "sku":
+                v = strip_ws(v)
+            elif field == "quantity":
+                v = v.cast("bigint")
+            cond = profile == p
+            out[field] = F.when(cond, v) if field not in out else out[field].when(cond, v)
     return out
 
 
+def crawl_stock(crawled_page: DataFrame, site_profiles: DataFrame | None = None, keep_empty: bool = False,
+                profiles: list[str] | None = None) -> DataFrame:
+    """Stock rows of every site's newest good page fetches, each site through its own profile.
+
+    One projection computes the fields under a CASE on the site's profile,
+    so the page bodies are scanned once for all profiles. The site → profile
+    table has one row per site; it is broadcast after its size is checked.
+    Only the extracted fields are shuffled to keep each URL's newest fetch.
+    """
+    fetches = crawled_page.select("site", "url", "fetched_at", "status", "body")
+    sp = site_profiles if site_profiles is not None else detect_site_profiles(
+        fetches.where(good_fetch(F.col("status"), F.col("body"))))
+    if profiles is not None:
+        sp = sp.where(F.col("profile").isin(profiles))
+    tagged = fetches.where(good_fetch(F.col("status"), F.col("body"))).join(
+        bounded_broadcast(sp, MAX_BROADCAST_SITES), "site").withColumn(
+        "_body", F.when(F.col("profile").isin(list(SCRIPT_PROFILES)), F.col("body"))
+        .otherwise(H.without_scripts(F.col("body"))))
+    cols = profile_columns(F.col("profile"), F.col("_body"), profiles)
+    rows = latest_good(tagged, *[cols[c].alias(c) for c in ("sku", "name", "quantity", "price")])
+    rows = rows.select("site", "url", "sku", "name", "quantity", "price")
+    if keep_empty:
+        return rows
+    return rows.where(F.col("sku").isNotNull() & (F.col("sku") != ""))
+
+
+def extract_products(crawled_page: DataFrame, profile: str, site_profiles: DataFrame | None = None) -> DataFrame:
+    """Stock rows of the sites laid out as ``profile``."""
+    return crawl_stock(crawled_page, site_profiles, profiles=[profile])
+
+
 # Labels read from supplier spec pages, in the order they appear in descriptions.
 SPEC_KEYS = ['Construction', 'Scale', 'Body', 'Top', 'Neck', 'Fingerboard',
              'Fingerboard Radius', 'Finish', 'Nut Width', 'Nut Type',
@@ -252,10 +299,18 @@ def spec_values(body: Column, keys: list[str] = SPEC_KEYS) -> Column:
     return F.map_filter(m, lambda k, v: (F.length(v) >= 1) & (F.length(v) < 150))
 
 
-def extract_specs(pages: DataFrame) -> DataFrame:
-    return pages.select("url", spec_values(F.col("body")).alias("specs")).select(
-        "url", F.explode("specs").alias("key", "value")
-    )
+def supplier_fetches(crawled_page: DataFrame, site_profiles: DataFrame | None = None) -> DataFrame:
+    """Fetches of the supplier sites, i.e. sites with an extraction profile (size-checked broadcast)."""
+    fetches = crawled_page.select("site", "url", "fetched_at", "status", "body")
+    sp = site_profiles if site_profiles is not None else detect_site_profiles(
+        fetches.where(good_fetch(F.col("status"), F.col("body"))))
+    return fetches.join(bounded_broadcast(sp.select("site"), MAX_BROADCAST_SITES), "site", "left_semi")
+
+
+def extract_specs(crawled_page: DataFrame, site_profiles: DataFrame | None = None) -> DataFrame:
+    """(url, key, value) spec values of the supplier product pages' newest good fetches."""
+    specs = latest_good(supplier_fetches(crawled_page, site_profiles), spec_values(F.col("body")).alias("specs"))
+    return specs.select("url", F.explode("specs").alias("key", "value"))
 
 
 DEFAULT_IMAGE_PATTERN = r"/i/([^\"'\s<>]+?)\.jpg"
@@ -268,24 +323,26 @@ def image_ids(body: Column, pattern: str = DEFAULT_IMAGE_PATTERN, n: int = 3) ->
     return [F.coalesce(F.get(ids, i), first) for i in range(n)]
 
 
-def extract_image_urls(pages: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN, n: int = 3) -> DataFrame:
+def extract_image_urls(crawled_page: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN, n: int = 3) -> DataFrame:
+    """Image id slots of every URL's newest good fetch."""
     slots = image_ids(F.col("body"), pattern, n)
-    return pages.select("url", *[s.alias(f"image_{i + 1}") for i, s in enumerate(slots)])
+    return latest_good(crawled_page, *[s.alias(f"image_{i + 1}") for i, s in enumerate(slots)]).select(
+        "url", *[f"image_{i + 1}" for i in range(n)])
 
 
-def page_records(pages: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN) -> DataFrame:
-    """What a product page says about its product: heading, color line, three images and specs."""
+def page_records(fetches: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN) -> DataFrame:
+    """What each page's newest good fetch says about its product: heading, color line, images, specs."""
     body = F.col("body")
-    return pages.select(
-        "url",
+    return latest_good(
+        fetches,
         H.first_text(body, "h1").alias("h1"),
         H.first_text(body, "h2").alias("h2"),
         *[s.alias(f"image_{i + 1}") for i, s in enumerate(image_ids(body, pattern))],
         spec_values(body).alias("specs"),
-    )
+    ).select("url", "h1", "h2", "image_1", "image_2", "image_3", "specs")
 
 
-def products_from_pages(products: DataFrame, pages: DataFrame) -> DataFrame:
+def products_from_pages(products: DataFrame, fetches: DataFrame) -> DataFrame:
     """Records for ``products(product_key, name, brand, url)`` from their resolved pages.
 
     Model is the page's ``h1``, else the name's second word, else the name;
@@ -294,7 +351,7 @@ def products_from_pages(products: DataFrame, pages: DataFrame) -> DataFrame:
     so one table holds both the records and what was set aside.
     """
     words = F.split(strip_ws(F.col("name")), r"(?U)\s+")
-    recs = page_records(pages)
+    recs = page_records(fetches)
     joined = products.join(recs, "url", "left")
     has_page = F.col("h1").isNotNull() | F.col("specs").isNotNull()
     model = F.coalesce(F.col("h1"), F.when(F.size(words) > 1, F.get(words, 1)), F.col("name"))

@@ -36,9 +36,14 @@ _ANY_LOC_RE = r"(?s)<(?:[\w.-]+:)?loc(?:\s[^>]*)?>(.*?)</(?:[\w.-]+:)?loc\s*>"
 _NON_LOC_CHILD_RE = r"(?s)<((?:[\w.-]+:)?(?!loc[\s>/])[\w.-]+)(?:\s[^>]*)?>.*?</\1\s*>"
 
 
+def is_sitemap(status: Column, body: Column) -> Column:
+    """A status-200 body with a ``urlset`` or ``sitemapindex`` root."""
+    return F.coalesce((status == 200) & body.rlike(_ROOT_RE), F.lit(False))
+
+
 def sitemap_documents(pages: DataFrame) -> DataFrame:
     """Status-200 pages whose body is a sitemap (``urlset`` or ``sitemapindex`` root)."""
-    return pages.where((F.col("status") == 200) & F.col("body").rlike(_ROOT_RE))
+    return pages.where(is_sitemap(F.col("status"), F.col("body")))
 
 
 def _value(raw: Column) -> Column:

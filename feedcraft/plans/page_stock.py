@@ -45,7 +45,8 @@ extract_priced_stock = _profile("priced_stock")
 
 
 def site_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PG.detect_site_profiles(PG.good_pages(_pages(spark, tables_dir)))
+    pages = _pages(spark, tables_dir)
+    return PG.detect_site_profiles(pages.where((F.col("status") == 200) & (F.length("body") > 0)))
 
 
 def crawl_stock_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,13 +54,11 @@ def crawl_stock_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_image_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PG.extract_image_urls(PG.good_pages(_pages(spark, tables_dir)))
+    return PG.extract_image_urls(_pages(spark, tables_dir))
 
 
 def extract_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = PG.good_pages(_pages(spark, tables_dir))
-    products = pages.join(PG.detect_site_profiles(pages).select("site"), "site", "left_semi")
-    return PG.extract_specs(products)
+    return PG.extract_specs(_pages(spark, tables_dir))
 
 
 def export_crawl_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -83,7 +82,9 @@ def export_crawl_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 
 def extract_sitemap_urls(spark: SparkSession, tables_dir: str, mode: str = "default") -> DataFrame:
     """URLs listed in the landed sitemaps (last fetch of each), in document order."""
-    return SM.sitemap_urls(SM.sitemap_documents(PG.last_fetches(_pages(spark, tables_dir))), mode)
+    pages = _pages(spark, tables_dir)
+    docs = PG.newest_fetches_where(pages, SM.is_sitemap(F.col("status"), F.col("body")))
+    return SM.sitemap_urls(docs, mode)
 
 
 def filter_urls(spark: SparkSession, tables_dir: str, blacklist: tuple[str, ...] = (), required: str | None = None,
@@ -96,15 +97,13 @@ def filter_urls(spark: SparkSession, tables_dir: str, blacklist: tuple[str, ...]
     return SM.filter_urls(extract_sitemap_urls(spark, tables_dir), blacklist, required, suffix)
 
 
-# Reference SQL (DuckDB): default-mode sitemap URLs of the last fetch of each
-# document, 1-based position within the document.
+# Reference SQL (DuckDB): default-mode sitemap URLs of the newest sitemap
+# fetch of each document URL, 1-based position within the document.
 SITEMAP_URLS_SQL = r"""
-WITH last AS (
-  SELECT url, status, body FROM crawled_page
+WITH docs AS (
+  SELECT url, body FROM crawled_page
+  WHERE status = 200 AND regexp_matches(body, '^\s*(<\?[^>]*\?>\s*)*<(urlset|sitemapindex)[\s/>]')
   QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1),
-docs AS (
-  SELECT url, body FROM last
-  WHERE status = 200 AND regexp_matches(body, '^\s*(<\?[^>]*\?>\s*)*<(urlset|sitemapindex)[\s/>]')),
 entries AS (SELECT url, body, regexp_extract_all(body, '<url>(.*?)</url>', 1) AS ents FROM docs),
 locs AS (
   SELECT url, CASE WHEN len(ents) > 0
@@ -116,7 +115,7 @@ SELECT url AS sitemap, CAST(unnest(range(1, len(l) + 1)) AS INTEGER) AS pos, tri
 
 
 def product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good product pages of the supplier sites (sites that have an extraction profile)."""
+    """Newest good fetch of each supplier product page, whole (bodies included), with its profile."""
     pages = PG.good_pages(_pages(spark, tables_dir))
     return pages.join(PG.detect_site_profiles(pages), "site")
 
@@ -126,7 +125,7 @@ def describe_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The brand is the heading's first word and the model the rest of it.
     """
-    recs = PG.page_records(product_pages(spark, tables_dir))
+    recs = PG.page_records(PG.supplier_fetches(_pages(spark, tables_dir)))
     heading = strip_ws(F.col("h1"))
     brand = F.substring_index(heading, " ", 1)
     model = F.when(heading.contains(" "), F.expr("substr(h1_t, instr(h1_t, ' ') + 1)")).otherwise(heading)

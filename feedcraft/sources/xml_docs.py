@@ -23,9 +23,13 @@ PRODUCT_ITEM = "STRUCT<" + ", ".join(f"{f}: STRING" for f in PRODUCT_FIELDS) + "
 
 
 def documents(crawled_page: DataFrame, marker: str) -> DataFrame:
-    """Last fetch per URL answering 200 whose body contains ``marker``."""
-    pages = crawled_page.where(F.col("body").contains(marker))
-    return last_fetches(pages).where(F.col("status") == 200).select("url", "fetched_at", "body")
+    """Per URL, the newest fetch that answered 200 with a body containing ``marker``.
+
+    Both conditions are applied in the scan, so only matching documents reach
+    the per-URL shuffle.
+    """
+    pages = crawled_page.where((F.col("status") == 200) & F.col("body").contains(marker))
+    return last_fetches(pages).select("url", "fetched_at", "body")
 
 
 def parse_records(docs: DataFrame, schema: str, path: list[str], options: dict | None = None) -> DataFrame:
