@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcraft.functions.text import strip_ws
+from feedcraft.functions.rows import one_per_key
 
 # The ten scored audit codes, in report order, then the two unscored extras.
 CORE_CODES = [
@@ -82,11 +83,10 @@ def product_slugs(url_alias: DataFrame, store_id: int | None = 0, language_id: i
 
 def main_texts(product_text: DataFrame, language_id: int = 1) -> DataFrame:
     """One text row per product in the given language (copies collapse)."""
-    return (
+    return one_per_key(
         product_text.where(F.col("language_id") == language_id)
-        .select("product_id", "name", "description", "meta_title", "meta_description")
-        .dropDuplicates(["product_id"])
-    )
+        .select("product_id", "name", "description", "meta_title", "meta_description"),
+        ["product_id"])
 
 
 def enrich_catalog(
@@ -104,7 +104,7 @@ def enrich_catalog(
         "product_id", "model", "sku", "price", "image", "manufacturer_id"
     )
     slugs = product_slugs(url_alias, store_id, language_id).select("product_id", F.col("keyword").alias("slug"))
-    makers = maker.select("manufacturer_id", F.col("name").alias("manufacturer")).dropDuplicates(["manufacturer_id"])
+    makers = one_per_key(maker.select("manufacturer_id", F.col("name").alias("manufacturer")), ["manufacturer_id"])
     return (
         products.join(main_texts(product_text, language_id), "product_id", "left")
         .join(slugs, "product_id", "left")

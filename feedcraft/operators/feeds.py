@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from feedcraft.functions.numbers import parse_price, parse_quantity, quantity_valid
 from feedcraft.functions.text import clean_name, contains_any, first_digits, strip_ws, trimmed_or_null
 from feedcraft.sources.registry import ROLES, bounded_broadcast, feed_settings
+from feedcraft.functions.rows import one_per_key
 
 OFFER_COLUMNS = [
     "feed", "file", "line_no", "snapshot_ts", "match_by", "key", "quantity", "quantity_raw", "name", "brand",
@@ -75,7 +76,7 @@ def latest_snapshots(feed_row: DataFrame) -> DataFrame:
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per (file, line_no); repeated deliveries are exact copies."""
-    return rows.dropDuplicates(["file", "line_no"])
+    return one_per_key(rows, ["file", "line_no"])
 
 
 def accepted_rows(feed_row: DataFrame, feed_config: DataFrame, latest_only: bool = False) -> DataFrame:
@@ -340,11 +341,20 @@ def late_snapshots(feed_row: DataFrame) -> DataFrame:
     )
 
 
-def stock_changes(offers: DataFrame) -> DataFrame:
-    """Quantity change per feed and key between consecutive snapshots.
+# Largest snapshot-order table (one row per feed snapshot) broadcast to the key history.
+MAX_BROADCAST_SNAPSHOTS = 1_000_000
+
 
-    Snapshot order comes from a window over (feed, snapshot) rows only; key
-    states are compared by equi-joins on (feed, key, snapshot).
+def stock_changes(offers: DataFrame) -> DataFrame:
+    """Quantity change per feed and key between consecutive snapshots of the feed.
+
+    The feed's snapshot order (one row per snapshot, broadcast after a size
+    check) gives each snapshot its previous and next snapshot. One window per
+    (feed, key), ordered by snapshot, then tells whether the key was in the
+    feed's previous snapshot (its own previous snapshot is that one) and
+    whether it is missing from the next (a ``gone`` row). A window partition
+    holds one key's history, so it stays small however large a feed is, and
+    both kinds of rows are read from the same keyed history.
     """
     state = (
         offers.where(F.col("key").isNotNull())
@@ -358,23 +368,23 @@ def stock_changes(offers: DataFrame) -> DataFrame:
         F.lag("snapshot_ts").over(w).alias("prev_ts"),
         F.lead("snapshot_ts").over(w).alias("next_ts"),
     )
-    prev = state.select("feed", "key", F.col("snapshot_ts").alias("prev_ts"), F.col("quantity").alias("prev_quantity"))
-    current = (
-        state.join(order.select("feed", "snapshot_ts", "prev_ts"), ["feed", "snapshot_ts"])
-        .join(prev, ["feed", "key", "prev_ts"], "left")
-        .select("feed", "key", "snapshot_ts", "quantity", "prev_quantity")
+    kw = Window.partitionBy("feed", "key").orderBy("snapshot_ts")
+    hist = state.join(bounded_broadcast(order, MAX_BROADCAST_SNAPSHOTS), ["feed", "snapshot_ts"]).select(
+        "feed", "key", "snapshot_ts", "quantity", "prev_ts", "next_ts",
+        F.lag("snapshot_ts").over(kw).alias("own_prev_ts"),
+        F.lag("quantity").over(kw).alias("own_prev_q"),
+        F.lead("snapshot_ts").over(kw).alias("own_next_ts"),
     )
-    nxt = state.join(order.select("feed", "snapshot_ts", "next_ts"), ["feed", "snapshot_ts"]).where(
-        F.col("next_ts").isNotNull()
-    )
-    gone = nxt.join(
-        state.select("feed", "key", F.col("snapshot_ts").alias("next_ts")), ["feed", "key", "next_ts"], "left_anti"
-    ).select(
+    prev_q = F.when(F.col("own_prev_ts") == F.col("prev_ts"), F.col("own_prev_q"))
+    here = hist.select("feed", "key", "snapshot_ts", "quantity", prev_q.alias("prev_quantity"))
+    gone_next = F.col("next_ts").isNotNull() & (
+        F.col("own_next_ts").isNull() | (F.col("own_next_ts") != F.col("next_ts")))
+    gone = hist.where(gone_next).select(
         "feed", "key", F.col("next_ts").alias("snapshot_ts"), F.lit(None).cast("bigint").alias("quantity"),
-        F.col("quantity").alias("prev_quantity"),
-    )
+        F.col("quantity").alias("prev_quantity"))
+    rows = here.unionByName(gone)
     delta = F.col("quantity") - F.col("prev_quantity")
-    return current.unionByName(gone).select(
+    return rows.select(
         "feed", "key", "snapshot_ts", "quantity", "prev_quantity",
         delta.alias("delta"),
         F.when(F.col("quantity").isNull(), "gone")

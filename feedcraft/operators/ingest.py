@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedcraft.functions.numbers import format_price, parse_price, parse_quantity
 from feedcraft.functions.text import clean_name, strip_ws, trimmed_or_null
 from feedcraft.sources import xml_docs as X
+from feedcraft.functions.rows import one_per_key
 
 
 def pricelist_rows(parsed: DataFrame) -> DataFrame:
@@ -136,8 +137,9 @@ def csv_stock_rows(feed_row: DataFrame, headers: dict = CSV_STOCK_HEADERS) -> Da
         F.bool_or(F.map_contains_key("fields", code_h)).alias("has_code"),
         F.bool_or(F.map_contains_key("fields", qty_h)).alias("has_qty"),
     ).where("has_code AND has_qty").select("file")
-    rows = feed_row.select("file", "line_no", "fields").join(files, "file", "left_semi").dropDuplicates(
-        ["file", "line_no"])
+    rows = one_per_key(feed_row.select("file", "line_no", "fields").join(files, "file", "left_semi"),
+                       ["file", "line_no"])
+
     def cell(h):
         return F.col("fields")[h]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions.numbers import NUMBER_RE
 from feedcraft.functions.text import contains_any, strip_ws, trimmed_or_null
+from feedcraft.functions.rows import one_per_key
 
 DEALER_HEADERS = {"sku": "Item ID", "brand": "Značka", "name": "Popis", "discontinued": "Ukončené",
                   "stock": "Sklad", "price": "Cena (Dealer)", "ean": "EAN"}
@@ -32,7 +33,7 @@ def dealer_rows(feed_row: DataFrame) -> DataFrame:
     has_all = F.forall(F.array(*[F.lit(h) for h in REQUIRED_DEALER_HEADERS]),
                        lambda h: F.map_contains_key("fields", h))
     feeds = feed_row.groupBy("feed").agg(F.bool_or(has_all).alias("ok")).where("ok").select("feed")
-    rows = feed_row.join(feeds, "feed", "left_semi").dropDuplicates(["file", "line_no"])
+    rows = one_per_key(feed_row.join(feeds, "feed", "left_semi"), ["file", "line_no"])
 
     def cell(role):
         return F.try_element_at(F.col("fields"), F.lit(DEALER_HEADERS[role]))

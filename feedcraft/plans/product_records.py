@@ -14,6 +14,7 @@ from feedcraft.operators import products as PR
 from feedcraft.operators import sheets as SH
 from feedcraft.functions.slugs import guess_slug, slugify
 from feedcraft.sources.tables import Tables
+from feedcraft.functions.rows import one_per_key
 
 FEED_ROW_COLUMNS = ["feed", "file", "line_no", "snapshot_ts", "landed_at", "fields"]
 
@@ -30,8 +31,8 @@ def _enriched_names(spark, d) -> DataFrame:
     t = _t(spark, d)
     products = t("catalog_product", "product_id", "manufacturer_id", "status").where(F.col("status") == 1)
     names = A.main_texts(t("product_text")).select("product_id", "name")
-    makers = t("maker", "manufacturer_id", "name").withColumnRenamed("name", "manufacturer").dropDuplicates(
-        ["manufacturer_id"])
+    makers = one_per_key(t("maker", "manufacturer_id", "name").withColumnRenamed("name", "manufacturer"),
+                         ["manufacturer_id"])
     return products.join(names, "product_id", "left").join(makers, "manufacturer_id", "left").select(
         "product_id", "name", F.coalesce("manufacturer", F.lit("")).alias("manufacturer"))
 
@@ -81,7 +82,7 @@ def guess_url_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slugify_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return t("product_text", "product_id", "language_id", "name").dropDuplicates(["product_id", "language_id"]).select(
+    return one_per_key(t("product_text", "product_id", "language_id", "name"), ["product_id", "language_id"]).select(
         "product_id", "language_id", slugify(F.col("name")).alias("slug"))
 
 
