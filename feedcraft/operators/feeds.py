@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions.numbers import parse_price, parse_quantity, quantity_valid
 from feedcraft.functions.text import clean_name, contains_any, first_digits, strip_ws, trimmed_or_null
-from feedcraft.sources.registry import ROLES, bounded_broadcast, feed_settings
+from feedcraft.sources.registry import ROLES, bounded_broadcast, broadcast_per_feed, feed_settings
 from feedcraft.functions.rows import one_per_key
 
 OFFER_COLUMNS = [
@@ -80,15 +80,20 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def accepted_rows(feed_row: DataFrame, feed_config: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Distinct rows of enabled feeds whose sku and quantity headers occur, with role headers."""
-    rows = feed_row
+    """Distinct rows of enabled feeds whose sku and quantity headers occur, with role headers.
+
+    The per-feed tables (accepted feeds, newest snapshots) have at most one
+    row per registered feed and are broadcast on that bound, so the feed rows
+    are never shuffled by feed.
+    """
+    rows = with_settings(feed_row, feed_config)
     if latest_only:
-        rows = rows.join(latest_snapshots(feed_row), ["feed", "snapshot_ts"], "left_semi")
-    rows = with_settings(rows, feed_config)
+        latest = latest_snapshots(rows.select("feed", "snapshot_ts"))
+        rows = rows.join(broadcast_per_feed(latest, feed_config), ["feed", "snapshot_ts"], "left_semi")
     ok = header_presence(with_settings(feed_row.select("feed", "fields"), feed_config)).where(
         "has_sku AND has_qty"
     ).select("feed")
-    return distinct_rows(rows.join(ok, "feed", "left_semi"))
+    return distinct_rows(rows.join(broadcast_per_feed(ok, feed_config), "feed", "left_semi"))
 
 
 def to_offers(rows: DataFrame) -> DataFrame:
@@ -341,15 +346,11 @@ def late_snapshots(feed_row: DataFrame) -> DataFrame:
     )
 
 
-# Largest snapshot-order table (one row per feed snapshot) broadcast to the key history.
-MAX_BROADCAST_SNAPSHOTS = 1_000_000
-
-
 def stock_changes(offers: DataFrame) -> DataFrame:
     """Quantity change per feed and key between consecutive snapshots of the feed.
 
-    The feed's snapshot order (one row per snapshot, broadcast after a size
-    check) gives each snapshot its previous and next snapshot. One window per
+    The feed's snapshot order (one row per snapshot, broadcast by adaptive
+    execution from its measured size) gives each snapshot its previous and next snapshot. One window per
     (feed, key), ordered by snapshot, then tells whether the key was in the
     feed's previous snapshot (its own previous snapshot is that one) and
     whether it is missing from the next (a ``gone`` row). A window partition
@@ -369,7 +370,7 @@ def stock_changes(offers: DataFrame) -> DataFrame:
         F.lead("snapshot_ts").over(w).alias("next_ts"),
     )
     kw = Window.partitionBy("feed", "key").orderBy("snapshot_ts")
-    hist = state.join(bounded_broadcast(order, MAX_BROADCAST_SNAPSHOTS), ["feed", "snapshot_ts"]).select(
+    hist = state.join(order, ["feed", "snapshot_ts"]).select(
         "feed", "key", "snapshot_ts", "quantity", "prev_ts", "next_ts",
         F.lag("snapshot_ts").over(kw).alias("own_prev_ts"),
         F.lag("quantity").over(kw).alias("own_prev_q"),

@@ -19,11 +19,29 @@ ROLES = ["sku", "quantity", "name", "brand", "url", "price"]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FEEDS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it as is."""
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it as is.
+
+    The check runs ``df`` once, so use it for small stored tables (the
+    registry), not for derived tables: those are left to adaptive execution,
+    which broadcasts a join side from its measured size at runtime.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_per_feed(df: DataFrame, feed_config: DataFrame, max_rows: int = MAX_BROADCAST_FEEDS) -> DataFrame:
+    """Broadcast a table with at most one row per registered feed when the registry is small.
+
+    Such a table (header checks, newest snapshot per feed) is derived from the
+    feed rows, but its row count is bounded by the registry's, and counting
+    the small stored registry is cheap; so the bound is checked without
+    running the derivation. Joining the feed rows to it then needs no shuffle
+    of the rows by feed, where one large feed would make a skewed partition.
+    """
+    n = feed_config.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def feed_settings(feed_config: DataFrame, enabled_only: bool = True) -> DataFrame:
     """Per feed: the header configured for each role, match mode, warehouse, VAT factor."""
     df = feed_config.where(F.col("enabled")) if enabled_only else feed_config
