@@ -13,7 +13,7 @@ SKU shared by many rows never gathers those rows into one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcraft.functions.numbers import MONEY, price_prefix
@@ -57,7 +57,7 @@ def new_products(staged: DataFrame, catalog_product: DataFrame, limit: int = 0)
     )
 
 
-def resolve_manufacturers(new_rows: DataFrame, maker: DataFrame, max_maker_id: int) -> DataFrame:
+def resolve_manufacturers(new_rows: DataFrame, maker: DataFrame, max_maker_id: int | Column) -> DataFrame:
     """One row per lower-cased brand: existing maker id, 0 for blank, or a new id."""
     brands = new_rows.select(
         F.lower(F.coalesce(strip_ws(F.col("brand")), F.lit(""))).alias("brand_key"),
@@ -98,7 +98,7 @@ def assign_unique_slugs(new_rows: DataFrame, url_alias: DataFrame) -> DataFrame:
         "file", "line_no")
 
 
-def plan_inserts(new_rows: DataFrame, brands: DataFrame, slugs: DataFrame, max_product_id: int) -> DataFrame:
+def plan_inserts(new_rows: DataFrame, brands: DataFrame, slugs: DataFrame, max_product_id: int | Column) -> DataFrame:
     """One product row per new SKU without a slug clash, with fresh ids above ``max_product_id``."""
     keyed = new_rows.withColumn("brand_key", F.lower(F.coalesce(strip_ws(F.col("brand")), F.lit(""))))
     planned = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcraft.operators import changes as CH
@@ -48,11 +48,16 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(row["m"] or 0)
 
 
+def max_id(df: DataFrame, col: str) -> Column:
+    """The table's largest id (0 when empty) as a scalar subquery, computed inside the plan."""
+    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint").alias("m")).scalar()
+
+
 def resolve_manufacturers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     maker = t("maker", "manufacturer_id", "name")
     rows = CH.new_products(_staged_all(spark, tables_dir), t("catalog_product", "sku"))
-    return CH.resolve_manufacturers(rows, maker, _max_id(maker, "manufacturer_id"))
+    return CH.resolve_manufacturers(rows, maker, max_id(maker, "manufacturer_id"))
 
 
 def assign_unique_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +80,9 @@ def plan_onboarding(feed_row: DataFrame, feed_config: DataFrame, catalog_product
     # and survives executor loss.
     ensure_checkpoint_dir(feed_row.sparkSession)
     rows = CH.new_products(staged, catalog_product, limit).checkpoint()
-    brands = CH.resolve_manufacturers(rows, maker, _max_id(maker, "manufacturer_id"))
+    brands = CH.resolve_manufacturers(rows, maker, max_id(maker, "manufacturer_id"))
     slugs = CH.assign_unique_slugs(rows, url_alias)
-    plan = CH.plan_inserts(rows, brands, slugs, _max_id(catalog_product, "product_id"))
+    plan = CH.plan_inserts(rows, brands, slugs, max_id(catalog_product, "product_id"))
     return plan, brands
 
 
