@@ -72,3 +72,28 @@ def test_late_snapshot_is_ignored_and_empty_batch_keeps_rows(spark):
     SR.start_stock_refresh(spark, landing, cfg, state, ckpt, new.schema, max_files=1).awaitTermination()
     got = SR.current_stock(spark, state, cfg).select("file", "key", "quantity").collect()
     assert [tuple(r) for r in got] == [("f/2/0.csv", "A", 5)]
+
+
+def test_history_stream_with_late_files_and_restart_equals_batch(spark):
+    from feedcraft.operators import seo as S
+    from feedcraft.streaming import seo_history as H
+
+    tables = data_dir("sf0.001")
+    pages = spark.read.parquet(f"{tables}/crawled_page.parquet")
+    week = F.date_trunc("week", "fetched_at")
+    weeks = sorted(r["w"] for r in pages.select(week.alias("w")).distinct().collect())
+    work = tempfile.mkdtemp(prefix="history-")
+    landing, out, ckpt = (os.path.join(work, x) for x in ("landing", "out", "ckpt"))
+    sites = S.audited_sites(pages)
+    # Later weeks land first, so the earlier weeks arrive late; a restart sits in between.
+    order = weeks[len(weeks) // 2:] + weeks[: len(weeks) // 2]
+    half = len(order) // 2
+    for i, w in enumerate(order[:half]):
+        _land(pages.where(week == F.lit(w)), landing, f"part-{i:04d}")
+    H.start_history_stream(spark, landing, out, ckpt, pages.schema, sites, max_files=1).awaitTermination()
+    for i, w in enumerate(order[half:], start=half):
+        _land(pages.where(week == F.lit(w)), landing, f"part-{i:04d}")
+    H.start_history_stream(spark, landing, out, ckpt, pages.schema, sites, max_files=2).awaitTermination()
+    got = H.read_history(spark, out)
+    want = H.daily_counts(S.audited_fetches(pages))
+    assert _rows(got) == _rows(want)
