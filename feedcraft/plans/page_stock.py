@@ -61,10 +61,12 @@ def extract_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PG.extract_specs(_pages(spark, tables_dir))
 
 
-def export_crawl_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write each site's rows as ``<out_dir>/site=<site>/`` semicolon CSV with a header.
+def export_crawl_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> list:
+    """Write each site's rows as one semicolon CSV with a header under ``<out_dir>/<kind>/site=<site>/``.
 
-    Sites with no rows get no folder. Returns per-site rows and pages without SKU.
+    ``kind`` is ``priced`` for sites whose rows carry a price, else ``plain``.
+    Sites with no rows get no folder. Returns, per site (a few rows), the rows
+    written and the pages that gave no SKU.
     """
     from feedcraft.sinks.files import write_stock_csv
 

@@ -136,8 +136,11 @@ def run_stock_import(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     stock = M.supplier_stock(offers, keys)
     stock.write.mode("overwrite").partitionBy("feed").parquet(f"{out_dir}/stock")
     M.unmatched_offers(offers, keys).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    read = feed_row.join(FD.latest_snapshots(feed_row), ["feed", "snapshot_ts"], "left_semi").groupBy("feed").agg(
-        F.count(F.lit(1)).alias("rows_read"))
+    # Rows read: counted per snapshot first (a map-side partial count), so only
+    # one small row per snapshot meets the newest-snapshot table.
+    per_snapshot = feed_row.groupBy("feed", "snapshot_ts").agg(F.count(F.lit(1)).alias("rows_read"))
+    read = per_snapshot.join(FD.latest_snapshots(per_snapshot), ["feed", "snapshot_ts"], "left_semi").select(
+        "feed", "rows_read")
     kept = offers.groupBy("feed").agg(F.count_if(F.col("key").isNotNull()).alias("kept"))
     matched = M.key_matches(offers, keys).select("feed", "file", "line_no").distinct().groupBy("feed").agg(
         F.count(F.lit(1)).alias("matched"))

@@ -10,17 +10,19 @@ STOCK_HEADER = {"sku": "SKU", "name": "Nazov", "quantity": "Pocet_ks", "url": "U
 
 
 def write_stock_csv(rows: DataFrame, out_dir: str, sep: str = ";") -> None:
-    """One folder of semicolon CSV per site, with header; price only where a site has it.
+    """One semicolon CSV file per site, with header; price only where a site has it.
 
-    A site with no rows writes nothing (partition folders exist only for data).
+    Rows are partitioned by site before the write, so each site's folder gets
+    a single file. A site with no rows writes nothing (partition folders exist
+    only for data).
     """
     priced = rows.groupBy("site").agg(F.count_if(F.col("price").isNotNull()).alias("_p"))
     tagged = rows.join(priced, "site")
     for has_price, sub in ((False, "plain"), (True, "priced")):
         part = tagged.where((F.col("_p") > 0) == has_price)
         cols = ["sku", "name", "quantity", "url"] + (["price"] if has_price else [])
-        (part.select("site", *[F.col(c).cast("string").alias(STOCK_HEADER[c]) for c in cols])
-         .write.mode("append").partitionBy("site")
+        (part.repartition("site").select("site", *[F.col(c).cast("string").alias(STOCK_HEADER[c]) for c in cols])
+         .write.mode("overwrite").partitionBy("site")
          .option("header", True).option("sep", sep).option("escape", '"').option("emptyValue", "")
          .csv(f"{out_dir}/{sub}"))
 
