@@ -44,6 +44,7 @@ def test_image_files_sort_as_text_match_any_case_and_fall_back(spark):
     products = spark.createDataFrame(
         [("RV-1-CM", "s1.jpg", "s2.jpg", "s3.jpg"), ("HV-2", "h1.jpg", "", "")],
         "sku string, image_1 string, image_2 string, image_3 string")
+    # Made-up file listing: text order puts -10 before -2, extensions vary in case, one name has no number.
     rels = ["image/catalog/x/rv-1-cm-1.jpg", "image/catalog/x/rv-1-cm-2.JPG", "image/catalog/x/rv-1-cm-10.webp",
             "image/catalog/x/rv-1-cm-3.png", "image/catalog/x/rv-1-cm-a.jpg", "image/catalog/x/readme.txt"]
     files = spark.createDataFrame([(r,) for r in rels], "rel string")
