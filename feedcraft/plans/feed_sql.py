@@ -138,3 +138,16 @@ FROM rows"""
 
 RAW_PRICES_SQL = f"""WITH {_ENABLED_ROWS}
 SELECT file, line_no, {cell('price_h')} AS raw, {price(cell('price_h'))} AS price FROM rows WHERE price_h IS NOT NULL"""
+
+
+# Enabled feeds whose configured sku or quantity header occurs in none of their rows.
+REJECTED_FEEDS_SQL = """
+WITH cfg AS (SELECT name AS feed, columns['sku'] AS sku_h, columns['quantity'] AS qty_h FROM feed_config WHERE enabled),
+pres AS (SELECT r.feed, bool_or(coalesce(list_contains(map_keys(r.fields), c.sku_h), false)) AS has_sku,
+                bool_or(coalesce(list_contains(map_keys(r.fields), c.qty_h), false)) AS has_qty
+         FROM feed_row r JOIN cfg c USING (feed) GROUP BY r.feed)
+SELECT * FROM (
+  SELECT c.feed, CASE WHEN NOT coalesce(p.has_sku, false) THEN 'missing_sku_header'
+                      WHEN NOT coalesce(p.has_qty, false) THEN 'missing_quantity_header' END AS reason
+  FROM cfg c LEFT JOIN pres p USING (feed)) WHERE reason IS NOT NULL
+"""

@@ -49,6 +49,14 @@ def site_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PG.detect_site_profiles(pages.where((F.col("status") == 200) & (F.length("body") > 0)))
 
 
+def crawl_stock_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier site: stock rows its pages give and good pages that gave no SKU."""
+    rows = PG.crawl_stock(_pages(spark, tables_dir), keep_empty=True)
+    has_sku = F.col("sku").isNotNull() & (F.col("sku") != "")
+    return rows.groupBy("site").agg(
+        F.count_if(has_sku).alias("rows"), F.count_if(~F.coalesce(has_sku, F.lit(False))).alias("pages_without_sku"))
+
+
 def crawl_stock_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PG.crawl_stock(_pages(spark, tables_dir)).select("site", "url", "sku", "name", "quantity", "price")
 
