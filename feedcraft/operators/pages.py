@@ -299,7 +299,7 @@ def spec_values(body: Column, keys: list[str] = SPEC_KEYS) -> Column:
 
 
 def supplier_fetches(crawled_page: DataFrame, site_profiles: DataFrame | None = None) -> DataFrame:
-    """Fetches of the supplier sites, i.e. sites with an extraction profile (size-checked broadcast)."""
+    """Fetches of the supplier sites, i.e. sites with an extraction profile (joined as a small derived table)."""
     fetches = crawled_page.select("site", "url", "fetched_at", "status", "body")
     sp = site_profiles if site_profiles is not None else detect_site_profiles(
         fetches.where(good_fetch(F.col("status"), F.col("body"))))
