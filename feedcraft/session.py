@@ -37,8 +37,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "feedc
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the settings the jobs depend on in an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply the job settings (UTC, adaptive execution) to an existing session, such as a cluster's."""
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
