@@ -20,6 +20,7 @@ CASES = [
     (S.net_prices, Q.NET_PRICES_SQL),
     (S.normalize_quantities, Q.RAW_QUANTITIES_SQL),
     (S.normalize_prices, Q.RAW_PRICES_SQL),
+    (S.rejected_feeds, Q.REJECTED_FEEDS_SQL),
 ]
 
 
