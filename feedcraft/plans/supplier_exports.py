@@ -92,3 +92,53 @@ cells AS (
   FROM rows)
 SELECT * FROM cells WHERE code IS NOT NULL OR ean IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB) for the SOAP article jobs. A reply document is the
+# newest status-200 fetch of its URL whose body carries the reply element.
+def _soap_docs_sql(marker: str) -> str:
+    return (f"SELECT url, fetched_at, body FROM crawled_page WHERE status = 200 AND contains(body, '{marker}') "
+            "QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1")
+
+
+def _tag_values_sql(tag: str) -> str:
+    """Text of every element with the tag (any prefix; self-closing gives ''), entities decoded once."""
+    found = rf"regexp_extract_all(body, '(?s)<(?:\w+:)?{tag}(?:\s[^>]*)?(?:/>|>(.*?)</(?:\w+:)?{tag}\s*>)', 1)"
+    decoded = ("replace(replace(replace(replace(replace(replace(coalesce(v, ''), '&lt;', '<'), '&gt;', '>'), "
+               "'&quot;', '\"'), '&#39;', ''''), '&apos;', ''''), '&amp;', '&')")
+    return f"list_transform({found}, lambda v: {decoded})"
+
+
+ARTICLE_IDS_SQL = rf"""
+WITH docs AS ({_soap_docs_sql('ListResponse')}),
+v AS (
+  SELECT url,
+    list_filter(list_transform({_tag_values_sql('ccgart')}, lambda x: trim(x)), lambda x: x <> '' AND x <> 'null') AS cc,
+    list_filter(list_transform(regexp_extract_all(body, '(?s)<(?:\w+:)?(?:artnr|ordernr)>(.*?)</', 1),
+                               lambda x: trim(x)), lambda x: x <> '' AND x <> 'null') AS fb
+  FROM docs),
+p AS (SELECT url, CASE WHEN len(cc) > 0 THEN cc ELSE fb END AS l FROM v)
+SELECT url, CAST(unnest(range(1, len(l) + 1)) AS INTEGER) AS pos, unnest(l) AS article FROM p
+"""
+
+DISTINCT_ARTICLES_SQL = f"SELECT DISTINCT article FROM ({ARTICLE_IDS_SQL})"
+
+_ANSWERS_SQL = f"""
+WITH docs AS ({_soap_docs_sql('AvailabilityResponse')}),
+z AS (SELECT url, fetched_at, {_tag_values_sql('artnr')} AS ids, {_tag_values_sql('availability')} AS flags FROM docs),
+r AS (SELECT url, fetched_at, ids, flags, unnest(range(1, greatest(len(ids), len(flags)) + 1)) AS i FROM z)
+SELECT url, fetched_at, CAST(i AS INTEGER) AS pos, ids[i] AS article,
+       coalesce(lower(trim(flags[i])) IN ('true', 'y'), false) AS available, len(ids) <> len(flags) AS mismatched
+FROM r WHERE ids[i] IS NOT NULL
+"""
+
+AVAILABILITY_SQL = f"SELECT url, pos, article, available, mismatched FROM ({_ANSWERS_SQL})"
+
+ARTICLE_STOCK_SQL = f"""
+WITH a AS (SELECT DISTINCT article FROM ({ARTICLE_IDS_SQL})),
+last AS (SELECT article, available FROM ({_ANSWERS_SQL})
+         QUALIFY row_number() OVER (PARTITION BY article ORDER BY fetched_at DESC, pos DESC) = 1)
+SELECT a.article, CAST(CASE WHEN coalesce(l.available, false) THEN 1 ELSE 0 END AS INTEGER) AS quantity,
+       row_number() OVER (ORDER BY a.article) AS rank
+FROM a LEFT JOIN last l USING (article)
+"""

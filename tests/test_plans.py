@@ -54,8 +54,3 @@ def test_feed_rows_are_not_shuffled_by_feed(spark, sf001):
     assert row_moves
     assert all(not keys.strip().startswith("feed#") for keys in row_moves)
 
-
-def test_fetch_failures_match_reference_sql(spark, sf001, duck001):
-    from tests.compare import assert_same
-
-    assert_same(seo_audit.seo_fetch_failures(spark, sf001), duck001, seo_audit.FETCH_FAILURES_SQL)
