@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcraft.functions.numbers import format_price, parse_price, parse_quantity
-from feedcraft.functions.text import clean_name, strip_ws, trimmed_or_null
+from feedcraft.functions.text import collapse_ws, strip_ws, trimmed_or_null
 from feedcraft.sources import xml_docs as X
 from feedcraft.functions.rows import one_per_key
 
@@ -19,7 +19,7 @@ def pricelist_rows(parsed: DataFrame) -> DataFrame:
     return X.explode_records(parsed).select(
         "url", "pos",
         code.alias("code"),
-        clean_name(r["ProductName"]).alias("name"),
+        F.translate(collapse_ws(r["ProductName"]), ";", ",").alias("name"),
         parse_quantity(r["AvailableVolume"]).alias("quantity"),
         parse_price(r["RetailPriceWithVAT"]).alias("price"),
         F.coalesce(F.lower(strip_ws(r["InStock"])) == "true", F.lit(False)).alias("in_stock"),

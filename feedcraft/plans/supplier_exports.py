@@ -142,3 +142,47 @@ SELECT a.article, CAST(CASE WHEN coalesce(l.available, false) THEN 1 ELSE 0 END
        row_number() OVER (ORDER BY a.article) AS rank
 FROM a LEFT JOIN last l USING (article)
 """
+
+
+def _field_sql(tag: str) -> str:
+    """Text of the record's first element with the tag (CDATA unwrapped, entities decoded); NULL when absent."""
+    raw = rf"regexp_extract(it, '(?s)<(?:\w+:)?{tag}(?:\s[^>]*)?>(.*?)</(?:\w+:)?{tag}\s*>', 1)"
+    unwrapped = rf"regexp_replace({raw}, '<!\[CDATA\[(.*?)\]\]>', '\1', 'g')"
+    decoded = (f"replace(replace(replace(replace(replace(replace({unwrapped}, '&lt;', '<'), '&gt;', '>'), "
+               "'&quot;', '\"'), '&#39;', ''''), '&apos;', ''''), '&amp;', '&')")
+    return rf"CASE WHEN regexp_matches(it, '<(?:\w+:)?{tag}[\s>/]') THEN {decoded} END"
+
+
+# Price-list items of the newest status-200 fetch of each price-list document.
+PRICELIST_ROWS_SQL = rf"""
+WITH docs AS ({_soap_docs_sql('VOPriceListItem')}),
+items AS (SELECT url, regexp_extract_all(body, '(?s)<(?:\w+:)?VOPriceListItem(?:\s[^>]*)?>(.*?)</(?:\w+:)?VOPriceListItem\s*>', 1) AS its
+          FROM docs),
+recs AS (SELECT url, CAST(unnest(range(1, len(its) + 1)) AS INTEGER) AS pos, unnest(its) AS it FROM items),
+f AS (SELECT url, pos, {_field_sql('ProductCode')} AS code_raw, {_field_sql('ProductName')} AS name_raw,
+             {_field_sql('AvailableVolume')} AS qty_raw, {_field_sql('RetailPriceWithVAT')} AS price_raw,
+             {_field_sql('InStock')} AS stock_raw FROM recs)
+SELECT url, pos, {Q.trim('code_raw')} AS code,
+       replace(regexp_replace({Q.trim('name_raw')}, '[\s\pZ]+', ' ', 'g'), ';', ',') AS name,
+       {Q.quantity('qty_raw')} AS quantity, {Q.price('price_raw')} AS price,
+       coalesce(lower({Q.trim('stock_raw')}) = 'true', false) AS in_stock
+FROM f WHERE coalesce({Q.trim('code_raw')}, '') <> ''
+"""
+
+
+# Shop items of the newest status-200 fetch of each shop-item export; the price
+# is formatted with two decimals when it parses, else passed through.
+SHOP_ITEM_ROWS_SQL = rf"""
+WITH docs AS ({_soap_docs_sql('SHOP_ITEM')}),
+items AS (SELECT url, regexp_extract_all(body, '(?s)<(?:\w+:)?SHOP_ITEM(?:\s[^>]*)?>(.*?)</(?:\w+:)?SHOP_ITEM\s*>', 1) AS its
+          FROM docs),
+recs AS (SELECT url, CAST(unnest(range(1, len(its) + 1)) AS INTEGER) AS pos, unnest(its) AS it FROM items),
+f AS (SELECT url, pos, {Q.trim(_field_sql('ITEM_ID'))} AS item_id, {Q.trim(_field_sql('EAN'))} AS ean,
+             {_field_sql('AVAILABILITY')} AS qty_raw, {Q.trim(_field_sql('PRODUCTNAME'))} AS name,
+             {Q.trim(_field_sql('RETAIL_PRICE'))} AS price_t FROM recs),
+g AS (SELECT *, regexp_replace(price_t, '[\s\pZ€]', '', 'g') AS p FROM f)
+SELECT url, pos, item_id, nullif(ean, '') AS ean, {Q.quantity('qty_raw')} AS quantity, replace(name, ';', ',') AS name,
+       CASE WHEN regexp_full_match(p, '{Q.NUMBER}')
+            THEN CAST(CAST(round(TRY_CAST(p AS DECIMAL(30,8)), 2) AS DECIMAL(15,2)) AS VARCHAR) ELSE price_t END AS price
+FROM g WHERE coalesce(item_id, '') <> ''
+"""
