@@ -143,3 +143,16 @@ def describe_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "url", brand.alias("brand"), model.alias("model"), F.coalesce("h2", F.lit("")).alias("color"),
         "image_1", "image_2", "image_3", "specs")
     return DS.describe_from_specs(rows).select("url", "brand", "model", "pickup_class", "description")
+
+
+# Reference SQL (DuckDB): per URL's newest good fetch, the first three distinct
+# image ids in first-seen order; empty slots repeat the first, or ''.
+IMAGE_SLOTS_SQL = r"""
+WITH p AS (
+  SELECT url, body FROM crawled_page WHERE status = 200 AND length(body) > 0
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1),
+m AS (SELECT url, regexp_extract_all(body, '/i/([^"''\s<>]+?)\.jpg', 1) AS l FROM p),
+d AS (SELECT url, list_filter(l, lambda x, i: list_position(l, x) = i) AS u FROM m)
+SELECT url, coalesce(u[1], '') AS image_1, coalesce(u[2], u[1], '') AS image_2, coalesce(u[3], u[1], '') AS image_3
+FROM d
+"""

@@ -186,3 +186,37 @@ SELECT url, pos, item_id, nullif(ean, '') AS ean, {Q.quantity('qty_raw')} AS qua
             THEN CAST(CAST(round(TRY_CAST(p AS DECIMAL(30,8)), 2) AS DECIMAL(15,2)) AS VARCHAR) ELSE price_t END AS price
 FROM g WHERE coalesce(item_id, '') <> ''
 """
+
+
+def _loose_field_sql(tag: str) -> str:
+    """Trimmed text of the record's first element with the tag in any case; '' when absent.
+
+    CDATA content is taken as written; other text has its entities decoded once.
+    """
+    raw = rf"regexp_extract(it, '(?is)<(?:\w+:)?{tag}(?:\s[^>]*)?>(.*?)</(?:\w+:)?{tag}\s*>', 1)"
+    cdata = rf"regexp_extract({raw}, '(?s)^\s*<!\[CDATA\[(.*?)\]\]>\s*$', 1)"
+    decoded = (f"replace(replace(replace(replace(replace(replace({raw}, '&lt;', '<'), '&gt;', '>'), "
+               "'&quot;', '\"'), '&#39;', ''''), '&apos;', ''''), '&amp;', '&')")
+    value = rf"CASE WHEN regexp_matches({raw}, '(?s)^\s*<!\[CDATA\[') THEN {cdata} ELSE {decoded} END"
+    return f"coalesce({Q.trim(value)}, '')"
+
+
+# Dealer products of the newest status-200 fetch of each product export.
+DEALER_PRODUCTS_SQL = rf"""
+WITH docs AS ({_soap_docs_sql('<product>')}),
+items AS (SELECT url, regexp_extract_all(body, '(?s)<product(?:\s[^>]*)?>(.*?)</product\s*>', 1) AS its FROM docs),
+recs AS (SELECT url, CAST(unnest(range(1, len(its) + 1)) AS INTEGER) AS pos, unnest(its) AS it FROM items),
+f AS (SELECT url, pos, {", ".join(f"{_loose_field_sql(t)} AS {t}" for t in X.PRODUCT_FIELDS)} FROM recs)
+SELECT * FROM f WHERE item <> ''
+"""
+
+
+# Each dealer product as a first-grade row, plus a second-grade twin when it offers a B-stock price.
+B_STOCK_ROWS_SQL = f"""
+WITH p AS ({DEALER_PRODUCTS_SQL})
+SELECT url, pos, 1 AS grade, item AS id, description AS name, coalesce(TRY_CAST(nullif(stock, '') AS BIGINT), 0) AS quantity,
+       dealer AS price, CASE WHEN discontinued = '1' THEN 1 ELSE 0 END AS discontinued FROM p
+UNION ALL
+SELECT url, pos, 2, '2' || substr(item, 2), description || ' [B-Stock]', coalesce(TRY_CAST(nullif(bstock, '') AS BIGINT), 0),
+       btrade, CASE WHEN discontinued = '1' THEN 1 ELSE 0 END FROM p WHERE btrade <> ''
+"""

@@ -70,3 +70,7 @@ def test_filter_agrees_with_plain_python(spark, docs, blacklist, required, suffi
 
 def test_sitemap_query_matches_reference_sql(spark, sf001, duck001):
     assert_same(PS.extract_sitemap_urls(spark, sf001), duck001, PS.SITEMAP_URLS_SQL)
+
+
+def test_image_slots_match_reference_sql(spark, sf001, duck001):
+    assert_same(PS.extract_image_urls(spark, sf001), duck001, PS.IMAGE_SLOTS_SQL)

@@ -10,6 +10,8 @@ from tests.compare import assert_same
 CASES = [
     (X.ingest_xml_pricelist, X.PRICELIST_ROWS_SQL),
     (X.ingest_xml_utf16, X.SHOP_ITEM_ROWS_SQL),
+    (X.ingest_xml_products, X.DEALER_PRODUCTS_SQL),
+    (X.expand_b_stock, X.B_STOCK_ROWS_SQL),
 ]
 
 
