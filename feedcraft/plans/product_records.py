@@ -122,3 +122,36 @@ def describe_from_sheets(spark: SparkSession, tables_dir: str, brand: str | None
     described = SH.describe_from_sheets(sheets, SH.segment_features(sheets), SH.format_specs(sheets), b)
     skus = SH.products_from_sheets(sheets, b).select("file", "row_no", "sku")
     return described.join(skus, ["file", "row_no"]).select("file", "row_no", "sku", "model", "description")
+
+
+def _dealer_cells_sql() -> str:
+    from feedcraft.plans.feed_sql import trim
+
+    return f"""
+WITH feeds AS (
+  SELECT feed FROM feed_row GROUP BY feed
+  HAVING bool_or(list_has_all(map_keys(fields), ['Item ID', 'Značka', 'Popis', 'Ukončené']))),
+rows AS (
+  SELECT file, line_no, fields FROM feed_row WHERE feed IN (SELECT feed FROM feeds)
+  QUALIFY row_number() OVER (PARTITION BY file, line_no) = 1),
+c AS (
+  SELECT file, line_no, {trim("fields['Item ID']")} AS sku, {trim("fields['Značka']")} AS brand,
+         {trim("fields['Popis']")} AS name, {trim("fields['Ukončené']")} AS disc
+  FROM rows)"""
+
+
+# Reference SQL (DuckDB): dealer rows with SKU and name, discontinued ones skipped, all brands.
+SELECTED_DEALER_ROWS_SQL = _dealer_cells_sql() + """
+SELECT file, line_no, sku, brand, name FROM c
+WHERE coalesce(sku, '') <> '' AND coalesce(name, '') <> '' AND coalesce(disc, '') <> '1'
+"""
+
+# Reference SQL (DuckDB): selected records and skipped discontinued rows per brand as written.
+RECORDS_PER_BRAND_SQL = _dealer_cells_sql() + """
+, per AS (
+  SELECT brand, count(*) FILTER (WHERE coalesce(disc, '') <> '1') AS records,
+         count(*) FILTER (WHERE disc = '1') AS discontinued_skipped
+  FROM c WHERE coalesce(sku, '') <> '' AND coalesce(name, '') <> '' GROUP BY brand)
+SELECT brand, records, discontinued_skipped, CAST(row_number() OVER (ORDER BY brand NULLS FIRST) AS INTEGER) AS rank
+FROM per WHERE records > 0
+"""
