@@ -20,5 +20,6 @@ def test_brand_filter_ignores_case_and_discontinued_can_be_included(spark, sf001
     everything = P.select_brand_rows(spark, sf001, include_discontinued=True)
     brands = [r["brand"] for r in everything.select("brand").distinct().limit(2).collect() if r["brand"]]
     chosen = P.select_brand_rows(spark, sf001, brands=[b.lower() for b in brands], include_discontinued=True)
-    assert chosen.count() == everything.where(everything.brand.isin(brands)).count()
+    wanted = {b.upper() for b in brands}
+    assert chosen.count() == sum(1 for r in everything.collect() if r["brand"] and r["brand"].upper() in wanted)
     assert everything.count() >= P.select_brand_rows(spark, sf001).count()
