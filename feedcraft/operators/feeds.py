@@ -164,7 +164,8 @@ def normalize_prices(feed_row: DataFrame, feed_config: DataFrame, mode: str = "r
 
 
 def clean_text(feed_row: DataFrame, feed_config: DataFrame) -> DataFrame:
-    df = enabled_cells(feed_row, feed_config, "name", require_role=True)
+    """Cleaned name cell of every distinct record of the enabled feeds (NULL where a feed has no name)."""
+    df = enabled_cells(feed_row, feed_config, "name")
     return df.select("file", "line_no", clean_name(F.col("raw")).alias("name"))
 
 

@@ -151,3 +151,27 @@ SELECT * FROM (
                       WHEN NOT coalesce(p.has_qty, false) THEN 'missing_quantity_header' END AS reason
   FROM cfg c LEFT JOIN pres p USING (feed)) WHERE reason IS NOT NULL
 """
+
+# Distinct records of enabled feeds with one role's raw cell.
+def _role_cells(role: str) -> str:
+    return f"""
+WITH cfg AS (SELECT name AS feed, columns['{role}'] AS h FROM feed_config WHERE enabled),
+rows AS (SELECT r.file, r.line_no, r.fields, c.h FROM feed_row r JOIN cfg c USING (feed)
+         QUALIFY row_number() OVER (PARTITION BY r.file, r.line_no) = 1),
+cells AS (SELECT file, line_no, {cell('h')} AS raw FROM rows)"""
+
+
+# Names trimmed, inner whitespace collapsed, placeholders NULL, ';' turned into ','.
+CLEAN_NAMES_SQL = _role_cells("name") + f""",
+t AS (SELECT file, line_no, regexp_replace({trim('raw')}, '[\\s\\pZ]+', ' ', 'g') AS v FROM cells)
+SELECT file, line_no, CASE WHEN v IN ('', 'N/A', '-', '—', 'TBA', 'null') THEN NULL ELSE replace(v, ';', ',') END AS name
+FROM t
+"""
+
+# Quantity text read as its first digit run and an in-stock flag from stock words.
+STOCK_TEXT_SQL = _role_cells("quantity") + """
+SELECT file, line_no, raw, coalesce(TRY_CAST(nullif(regexp_extract(raw, '[0-9]+'), '') AS BIGINT), 0) AS number,
+       coalesce(list_bool_or(list_transform(['skladem', 'skladom', 'ano', 'ihned', 'verfügbar', 'in stock', 'available'],
+                                            lambda w: contains(lower(raw), w))), false) AS in_stock
+FROM cells
+"""

@@ -21,6 +21,8 @@ CASES = [
     (S.normalize_quantities, Q.RAW_QUANTITIES_SQL),
     (S.normalize_prices, Q.RAW_PRICES_SQL),
     (S.rejected_feeds, Q.REJECTED_FEEDS_SQL),
+    (S.clean_text, Q.CLEAN_NAMES_SQL),
+    (S.stock_from_text, Q.STOCK_TEXT_SQL),
 ]
 
 
