@@ -175,3 +175,16 @@ SELECT file, line_no, raw, coalesce(TRY_CAST(nullif(regexp_extract(raw, '[0-9]+'
                                             lambda w: contains(lower(raw), w))), false) AS in_stock
 FROM cells
 """
+
+# One row per landed file: sorted distinct headers, distinct records, repeated
+# lines, records with fewer cells than the file has headers, first arrival.
+FEED_FILE_PROFILES_SQL = """
+WITH base AS (SELECT file, any_value(feed) AS feed, min(snapshot_ts) AS snapshot_ts, min(landed_at) AS first_landed,
+                     count(*) AS n, count(DISTINCT line_no) AS records FROM feed_row GROUP BY file),
+hs AS (SELECT file, list_sort(list_distinct(flatten(list(map_keys(fields))))) AS hs FROM feed_row GROUP BY file),
+recs AS (SELECT file, line_no, max(cardinality(fields)) AS k FROM feed_row GROUP BY file, line_no),
+short AS (SELECT r.file, count(*) FILTER (WHERE r.k < len(h.hs)) AS s FROM recs r JOIN hs h USING (file) GROUP BY r.file)
+SELECT b.file, b.feed, b.snapshot_ts, b.first_landed, array_to_string(h.hs, '|') AS headers, b.records,
+       b.n - b.records AS duplicate_lines, s.s AS short_records
+FROM base b JOIN hs h USING (file) JOIN short s USING (file)
+"""

@@ -23,6 +23,7 @@ CASES = [
     (S.rejected_feeds, Q.REJECTED_FEEDS_SQL),
     (S.clean_text, Q.CLEAN_NAMES_SQL),
     (S.stock_from_text, Q.STOCK_TEXT_SQL),
+    (S.profile_feed_files, Q.FEED_FILE_PROFILES_SQL),
 ]
 
 
