@@ -155,3 +155,47 @@ RECORDS_PER_BRAND_SQL = _dealer_cells_sql() + """
 SELECT brand, records, discontinued_skipped, CAST(row_number() OVER (ORDER BY brand NULLS FIRST) AS INTEGER) AS rank
 FROM per WHERE records > 0
 """
+
+
+def _clean_sheets_sql() -> str:
+    from feedcraft.plans.feed_sql import trim
+
+    def collapse(x: str) -> str:
+        return f"regexp_replace({trim(x)}, '[\\s\\pZ]+', ' ', 'g')"
+
+    value = collapse("e.value")
+    return f"""
+WITH r AS (
+  SELECT file, row_no, attrs FROM spec_sheet_row QUALIFY row_number() OVER (PARTITION BY file, row_no) = 1),
+e AS (SELECT file, row_no, list_transform(map_entries(attrs), lambda e: {{'key': {collapse('e.key')},
+        'value': CASE WHEN {value} IN ('', 'N/A', '-', '—', 'TBA', 'null') THEN NULL ELSE {value} END}}) AS es FROM r),
+k AS (SELECT file, row_no, es, list_transform(es, lambda x: x.key) AS ks FROM e),
+m AS (SELECT file, row_no,
+        map_from_entries(list_filter(list_filter(es, lambda x, i: list_position(ks, x.key) = i),
+                                     lambda x: x.value IS NOT NULL)) AS attrs FROM k),
+s AS (SELECT file, row_no, attrs['MODEL'] AS model, attrs['COLOR'] AS color, attrs['Color Name'] AS color_name,
+             attrs['Grade'] AS grade, attrs['EAN'] AS ean, attrs FROM m WHERE attrs['MODEL'] IS NOT NULL)"""
+
+
+# Reference SQL (DuckDB): cleaned spec sheet rows with their key fields.
+CLEAN_SHEETS_SQL = _clean_sheets_sql() + """
+SELECT file, row_no, model, color, color_name, grade, ean, attrs FROM s
+"""
+
+
+def sheet_products_sql(brand_sql: str) -> str:
+    """Reference SQL (DuckDB): product records of the cleaned sheet rows; ``brand_sql`` is the brand as SQL."""
+    return _clean_sheets_sql() + f"""
+SELECT file, row_no, CASE WHEN color IS NOT NULL THEN model || '-' || color ELSE model END AS sku, model,
+       coalesce(color_name, color) AS color,
+       concat_ws(' ', {brand_sql}, model, grade, color_name)
+         || CASE WHEN contains(upper(coalesce(attrs['Description'], '')), 'CASE') THEN ' (with Case)' ELSE '' END AS name,
+       '0.00' AS price, CAST(0 AS BIGINT) AS quantity, ean,
+       coalesce(attrs['Product Image_1'], '') AS image_1, coalesce(attrs['Product Image_2'], '') AS image_2,
+       coalesce(attrs['Product Image_3'], '') AS image_3
+FROM s
+"""
+
+
+# Reference SQL (DuckDB): sheet products under the default brand, the first maker name by id.
+SHEET_PRODUCTS_SQL = sheet_products_sql("(SELECT arg_min(name, manufacturer_id) FROM maker)")

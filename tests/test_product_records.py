@@ -8,6 +8,8 @@ from tests.compare import assert_same
 CASES = [
     (P.select_brand_rows, P.SELECTED_DEALER_ROWS_SQL),
     (P.products_by_brand, P.RECORDS_PER_BRAND_SQL),
+    (P.scan_spec_sheets, P.CLEAN_SHEETS_SQL),
+    (P.products_from_sheets, P.SHEET_PRODUCTS_SQL),
 ]
 
 
