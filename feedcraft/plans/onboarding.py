@@ -17,6 +17,7 @@ from feedcraft.operators import changes as CH
 from feedcraft.operators import feeds as FD
 from feedcraft.operators import matching as M
 from feedcraft.operators import products as PR
+from feedcraft.plans.product_records import SHEET_PRODUCTS_SQL
 from feedcraft.session import ensure_checkpoint_dir
 from feedcraft.sources.tables import Tables
 
@@ -134,3 +135,15 @@ def explode_gallery(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedcraft.plans.product_records import products_from_sheets
 
     return CH.explode_gallery(products_from_sheets(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): main image and gallery rows of the first sheet record per SKU.
+GALLERY_ROWS_SQL = f"""
+WITH p AS ({SHEET_PRODUCTS_SQL}),
+first AS (SELECT sku, [image_1, image_2, image_3] AS slots FROM p
+          QUALIFY row_number() OVER (PARTITION BY sku ORDER BY file, row_no) = 1),
+kept AS (SELECT sku, list_filter(slots, lambda x: coalesce(trim(x), '') <> '') AS l FROM first)
+SELECT sku, CAST(unnest(range(0, len(l))) AS INTEGER) AS sort_order, unnest(l) AS image,
+       unnest(range(0, len(l))) = 0 AS is_main
+FROM kept
+"""

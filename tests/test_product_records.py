@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedcraft.plans import onboarding as ON
 from feedcraft.plans import product_records as P
 from tests.compare import assert_same
 
@@ -10,6 +11,7 @@ CASES = [
     (P.products_by_brand, P.RECORDS_PER_BRAND_SQL),
     (P.scan_spec_sheets, P.CLEAN_SHEETS_SQL),
     (P.products_from_sheets, P.SHEET_PRODUCTS_SQL),
+    (ON.explode_gallery, ON.GALLERY_ROWS_SQL),
 ]
 
 
