@@ -160,7 +160,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELS,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, texts in slices(batches):
             words = [words_of(t) for t in texts]
-            own, other = ([sorted(place[w] for w in place.keys() & x) for x in side] for side in (words, [swap_identities(x, pairs) for x in words]))
+            own, other = ([sorted(place[w] for w in place.keys() & with_beginnings(x)) for x in side] for side in (words, [swap_identities(x, pairs) for x in words]))
             yield pa.RecordBatch.from_pydict({"own": pa.array(own, pa.list_(pa.int64())), "other": pa.array(other, pa.list_(pa.int64())), "label": piece.column("label")})
 
     rows = sample.mapInArrow(describe, "own array<long>, other array<long>, label int").collect()
