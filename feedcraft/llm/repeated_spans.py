@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ GRAM = 48
 WIDTH = LENGTH - GRAM + 1
 PIECE = 1 << 20
 KEY = "_text_key"
+GROUP_SPANS = 5_000
+SPAN_NAMES = ["gram", "span", KEY, "start", "text"]
+SPAN_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 _POSITION_BITS = np.uint64(22)
 
 _rng = np.random.default_rng(8)
@@ -182,17 +186,64 @@ def _merged(rows: DataFrame) -> DataFrame:
     return rows.groupBy("gram").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each window of the wanted spans of each text."""
+def _span_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted spans of each text."""
     for piece, texts in slices(batches):
-        found = []
-        for text, key, spans in zip(texts, piece.column(KEY).to_pylist(), piece.column("_spans").to_pylist(), strict=True):
-            for s in spans:
-                n, at = s["windows"], s["start"]
-                hashes = _Hashes(np.frombuffer(text, np.uint8, n + LENGTH - 1, at)).of(slice(0, n), slice(LENGTH, LENGTH + n))
-                found.append((hashes.view(np.int64), np.full(n, key), np.arange(at, at + n), np.full(n, s["span"])))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["window", KEY, "start", "span"])
+        rows = [
+            (s["gram"], s["span"], key, s["start"], text[s["start"] : s["start"] + s["windows"] + LENGTH - 1])
+            for text, key, spans in zip(texts, piece.column(KEY).to_pylist(), piece.column("_spans").to_pylist(), strict=True)
+            for s in spans
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), SPAN_TYPES, strict=True)], SPAN_NAMES)
+
+
+def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window of each text: the text's number, the window's place in it, and its hash."""
+    sizes = np.array([len(t) for t in texts])
+    counts = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(texts)), counts)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = place + (np.cumsum(sizes) - sizes)[owner]
+    return owner, place, _Hashes(np.frombuffer(b"".join(texts), np.uint8)).of(at, at + LENGTH)
+
+
+def _shared_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Runs of windows that some other span of the group has too."""
+    owner, place, hashes = _windows(rows["text"].tolist())
+    order = np.argsort(hashes, kind="stable")
+    spans = rows["span"].to_numpy()[owner[order]]
+    first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+    several = np.minimum.reduceat(spans, first) != np.maximum.reduceat(spans, first)
+    shared = np.zeros(len(order), bool)
+    shared[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+    owner, place = owner[shared], place[shared]
+    if not len(owner):
+        return pd.DataFrame({KEY: [], "start": [], "windows": []}).astype("int64")
+    first = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(place) != 1)))
+    return pd.DataFrame({KEY: rows[KEY].to_numpy()[owner[first]], "start": rows["start"].to_numpy()[owner[first]] + place[first], "windows": np.diff(np.append(first, len(owner)))})
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece, texts in slices(batches):
+        owner, place, hashes = _windows(texts)
+        key, start, span = (piece.column(c).to_numpy()[owner] for c in (KEY, "start", "span"))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes.view(np.int64), key, start + place, span)], ["window", KEY, "start", "span"])
+
+
+def shared_windows(spans: DataFrame) -> DataFrame:
+    """Runs of windows found in more than one distinct span; equal windows have equal grams.
+
+    Spans of the same gram meet in groups of a few thousand. A gram with more
+    spans than a task should hold is compared by single windows instead, which
+    spreads it over all tasks.
+    """
+    counts = materialize(spans.groupBy("gram").agg(F.count("*").alias("n")), "grams")
+    groups = (counts.where(f"n <= {GROUP_SPANS}").agg(F.sum("n")).first()[0] or 0) // GROUP_SPANS + 1
+    large = counts.where(f"n > {GROUP_SPANS}").select("gram")
+    together = spans.join(large, "gram", "left_anti").groupBy(F.pmod("gram", F.lit(groups)).alias("group")).applyInPandas(_shared_windows, f"{KEY} long, start long, windows long")
+    single = spans.join(large, "gram").select("text", KEY, "start", "span").mapInArrow(_window_rows, f"window long, {KEY} long, start long, span long")
+    common = single.groupBy("window").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b").select("window")
+    return together.unionByName(single.join(common, "window").select(KEY, "start", F.lit(1).cast("long").alias("windows")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
@@ -263,13 +314,9 @@ def remove_repeated_spans(docs: DataFrame, batches: int = 2, characters: bool =
     mixed = matched.where("mixed")
     mixed = mixed.join(mixed.groupBy("gram", "span").agg(F.sum("n").alias("all"), F.min(KEY).alias("first")), ["gram", "span"])
     again = mixed.where("all > 1").select(KEY, "start", "windows")
-    open_ = mixed.where(f"all = 1 or {KEY} = first").groupBy(KEY).agg(F.collect_list(F.struct("start", F.expr("windows div n").alias("windows"), "span")).alias("_spans"))
-    hashed = materialize(
-        rows.select(KEY, "text").join(open_.hint("shuffle_hash"), KEY).mapInArrow(_window_hashes, f"window long, {KEY} long, start long, span long"),
-        "windows",
-    )
-    common = hashed.groupBy("window").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b").select("window")
-    partly = hashed.join(common, "window").select(KEY, "start", F.lit(1).cast("long").alias("windows"))
+    open_ = mixed.where(f"all = 1 or {KEY} = first").groupBy(KEY).agg(F.collect_list(F.struct("start", F.expr("windows div n").alias("windows"), "gram", "span")).alias("_spans"))
+    texts = rows.select(KEY, "text").join(open_.hint("shuffle_hash"), KEY).mapInArrow(_span_texts, f"gram long, span long, {KEY} long, start long, text binary")
+    partly = shared_windows(materialize(texts, "spans"))
 
     runs = whole.unionByName(again).unionByName(partly).groupBy(KEY).agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
     joined = rows.join(runs.hint("shuffle_hash"), KEY, "left")
