@@ -201,14 +201,26 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each window of each text: the text's number, the window's place in it, and its hash."""
     sizes = np.array([len(t) for t in texts])
     counts = sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(texts)), counts)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     at = place + (np.cumsum(sizes) - sizes)[owner]
     return owner, place, _Hashes(np.frombuffer(b"".join(texts), np.uint8)).of(at, at + LENGTH)
 
 
 def _shared_windows(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows that some other span of the group has too."""
+    """Runs of windows that some other span of the group has too, a few grams at a time."""
+    rows = rows.sort_values("gram", kind="stable")
+    grams = rows["gram"].to_numpy()
+    ends = np.append(np.flatnonzero(np.diff(grams)) + 1, len(grams))
+    parts, at = [], 0
+    for end, after in zip(ends, np.append(ends[1:], len(grams) + GROUP_SPANS), strict=True):
+        if after - at > GROUP_SPANS // 2:
+            parts.append(_shared_in(rows.iloc[at:end]))
+            at = end
+    return pd.concat(parts)
+
+
+def _shared_in(rows: pd.DataFrame) -> pd.DataFrame:
     owner, place, hashes = _windows(rows["text"].tolist())
     order = np.argsort(hashes, kind="stable")
     spans = rows["span"].to_numpy()[owner[order]]
@@ -238,7 +250,7 @@ def shared_windows(spans: DataFrame) -> DataFrame:
     spreads it over all tasks.
     """
     counts = materialize(spans.groupBy("gram").agg(F.count("*").alias("n")), "grams")
-    groups = (counts.where(f"n <= {GROUP_SPANS}").agg(F.sum("n")).first()[0] or 0) // GROUP_SPANS + 1
+    groups = (counts.where(f"n <= {GROUP_SPANS}").agg(F.sum("n")).first()[0] or 0) // (GROUP_SPANS // 4) + 1
     large = counts.where(f"n > {GROUP_SPANS}").select("gram")
     together = spans.join(large, "gram", "left_anti").groupBy(F.pmod("gram", F.lit(groups)).alias("group")).applyInPandas(_shared_windows, f"{KEY} long, start long, windows long")
     single = spans.join(large, "gram").select("text", KEY, "start", "span").mapInArrow(_window_rows, f"window long, {KEY} long, start long, span long")
