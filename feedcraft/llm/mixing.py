@@ -20,7 +20,7 @@ from feedcraft.llm.texts import WORD_PATTERN, materialize
 MAX_COPIES = 2
 SHARE = 1.5
 WEIGHTS = (3, 1, 2)
-ROUNDING_ROWS = 20_000
+ROUNDING_ROWS = 2_000
 STEPS = 40
 CLOSE = 1e-4
 
