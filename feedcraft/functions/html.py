@@ -1,6 +1,6 @@
 """HTML element lookups as Spark regular-expression expressions.
 
-Pages are matched with bounded regular expressions instead of a DOM, so the
+Pages are matched with regular expressions instead of a DOM, so the
 work stays in the JVM and runs per row inside whole-stage stages. The rules
 follow what a forgiving HTML parser reports for the tags the jobs need:
 
@@ -8,10 +8,10 @@ follow what a forgiving HTML parser reports for the tags the jobs need:
   lookaheads inside the tag, so attribute order does not matter.
 * A class condition matches one whitespace-separated class token; an exact
   class condition matches the whole attribute value.
-* An element's inner HTML runs to the first closing tag of the same name
-  within ``MAX_INNER`` characters. Text of an element that nests its own tag
-  name is therefore cut at the inner closing tag (a documented limit). The
-  bound keeps the lazy scan linear on very large pages.
+* A ``>`` inside a quoted attribute value does not end a tag.
+* An element's inner HTML runs to the first closing tag of the same name,
+  however long it is. Text of an element that nests its own tag name is
+  therefore cut at the inner closing tag (a documented limit).
 * Element text is the text nodes each trimmed and joined with nothing, with
   entities decoded once.
 """
@@ -19,16 +19,15 @@ follow what a forgiving HTML parser reports for the tags the jobs need:
 from __future__ import annotations
 
 import re
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedcraft.functions.text import strip_ws
 
-MAX_INNER = 20000
-
-# Named entities decoded in element text and attribute values.
-ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")]
+# The rest of a start tag, with quoted values taken whole.
+REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 
 
 def _q(value: str) -> str:
@@ -61,11 +60,11 @@ def attr_present(name: str) -> str:
 
 def start_tag(tag: str, *conds: str) -> str:
     looks = "".join(f"(?=[^>]*{c})" for c in conds)
-    return rf"<{tag}\b{looks}[^>]*>"
+    return rf"<{tag}\b{looks}{REST}>"
 
 
-def _element(tag: str, *conds: str, bound: int = MAX_INNER) -> str:
-    return rf"(?is){start_tag(tag, *conds)}(.{{0,{bound}}}?)</{tag}\s*>"
+def _element(tag: str, *conds: str) -> str:
+    return rf"(?is){start_tag(tag, *conds)}(.*?)</{tag}\s*>"
 
 
 def exists(body: Column, tag: str, *conds: str) -> Column:
@@ -85,7 +84,7 @@ def all_inners(body: Column, tag: str, *conds: str) -> Column:
 
 def start_tags(body: Column, tag: str, *conds: str) -> Column:
     """Attribute text of every matching start tag, in page order."""
-    return F.regexp_extract_all(body, F.lit(rf"(?is)<{tag}\b{''.join(f'(?=[^>]*{c})' for c in conds)}([^>]*)>"), 1)
+    return F.regexp_extract_all(body, F.lit(rf"(?is)<{tag}\b{''.join(f'(?=[^>]*{c})' for c in conds)}({REST})>"), 1)
 
 
 def escape(c: Column) -> Column:
@@ -96,17 +95,24 @@ def escape(c: Column) -> Column:
     return out
 
 
+# Entities decoded in element text and attribute values; the ampersand comes last,
+# so that nothing is decoded twice. Others stay as they are.
+ENTITIES = [
+    *[(f"&{name};", chr(name2codepoint[name])) for name in ("lt", "gt", "quot", "nbsp", "euro", "ndash", "mdash", "hellip", "reg", "trade", "copy", "deg")],
+    ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"), ("&#34;", '"'), ("&#60;", "<"), ("&#62;", ">"), ("&#160;", "\u00a0"), ("&#38;", "&amp;"), ("&amp;", "&"),
+]
+
+
 def decode(c: Column) -> Column:
     out = c
-    for ent, ch in ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
+    for entity, char in ENTITIES:
+        out = F.replace(out, F.lit(entity), F.lit(char))
     return out
 
 
 def text(inner: Column) -> Column:
     """Text nodes trimmed and joined with nothing; entities decoded once."""
-    nb = F.replace(inner, F.lit("&nbsp;"), F.lit("\u00a0"))
-    return strip_ws(decode(F.regexp_replace(nb, r"(?U)\s*<[^>]*>\s*", "")))
+    return strip_ws(decode(F.regexp_replace(inner, r"(?U)\s*(?:<!--(?s:.*?)-->|<[^>]*>)\s*", "")))
 
 
 def first_text(body: Column, tag: str, *conds: str) -> Column:
@@ -130,6 +136,10 @@ def has_attr(attrs: Column, name: str) -> Column:
     return F.coalesce(attrs.rlike(rf"(?is)(?:^|\s){name}(?=[\s=/>]|$)"), F.lit(False))
 
 
+def without_comments(body: Column) -> Column:
+    return F.regexp_replace(body, r"(?s)<!--.*?-->", "")
+
+
 def without_scripts(body: Column) -> Column:
     """The page with scripts, styles and comments removed."""
     return F.regexp_replace(

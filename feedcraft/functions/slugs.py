@@ -30,7 +30,7 @@ ACCENTS_FROM, ACCENTS_TO = _accent_table()
 
 
 def strip_accents(c: Column) -> Column:
-    return F.translate(c, ACCENTS_FROM, ACCENTS_TO)
+    return F.regexp_replace(F.translate(c, ACCENTS_FROM, ACCENTS_TO), "[\u0300-\u036f]", "")
 
 
 def slugify(c: Column, max_len: int = MAX_SLUG, empty: str = "product") -> Column:

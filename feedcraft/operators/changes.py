@@ -91,11 +91,11 @@ def assign_unique_slugs(new_rows: DataFrame, url_alias: DataFrame) -> DataFrame:
     slugged = tagged.select("sku", "file", "line_no", "base",
                             F.when(is_taken, F.concat("base", F.lit("-"), F.col("sku"))).otherwise(F.col("base"))
                             .alias("slug"), is_taken.alias("suffixed"))
-    all_taken = taken.select(F.col("base").alias("slug")).unionByName(
-        rows.select(F.col("base").alias("slug"))).distinct().withColumn("_hit", F.lit(True))
-    return slugged.join(all_taken, "slug", "left").select(
-        "sku", "slug", (F.col("suffixed") & F.coalesce(F.col("_hit"), F.lit(False))).alias("clash"),
-        "file", "line_no")
+    aliases = taken.select(F.col("base").alias("slug"), F.lit(True).alias("_old"))
+    earlier = first.select(F.col("base").alias("slug"), "_first")
+    before = F.coalesce(F.col("_first") < F.struct("file", "line_no"), F.lit(False))
+    return slugged.join(aliases, "slug", "left").join(earlier, "slug", "left").select(
+        "sku", "slug", (F.col("suffixed") & (F.coalesce("_old", F.lit(False)) | before)).alias("clash"), "file", "line_no")
 
 
 def plan_inserts(new_rows: DataFrame, brands: DataFrame, slugs: DataFrame, max_product_id: int | Column) -> DataFrame:
@@ -152,20 +152,23 @@ def replace_images(catalog_product: DataFrame, product_image: DataFrame, request
 
     The first product (smallest id) with the SKU gets the first image as its
     main image and the rest as its whole new gallery; an empty list clears
-    both. Unknown SKUs are rejected. Returns product updates, gallery rows
+    both. Of several requests for a SKU the one with the greatest ``pos`` counts;
+    without ``pos`` there is one per SKU. Unknown SKUs are rejected. Returns product updates, gallery rows
     to delete, gallery rows to insert and rejects.
     """
     targets = catalog_product.select(strip_ws(F.col("sku")).alias("sku"), "product_id").where(
         F.col("sku").isNotNull()).groupBy("sku").agg(F.min("product_id").alias("product_id"))
-    req = requests.select(strip_ws(F.col("sku")).alias("sku"),
-                          F.filter("images", lambda x: F.coalesce(strip_ws(x), F.lit("")) != "").alias("images"))
-    matched = req.join(targets, "sku")
+    asked = F.filter(F.coalesce("images", F.array().cast("array<string>")), lambda x: F.coalesce(strip_ws(x), F.lit("")) != "")
+    req = requests.select(strip_ws(F.col("sku")).alias("sku"), asked.alias("images"), *[c for c in requests.columns if c == "pos"])
+    if "pos" in requests.columns:
+        req = req.groupBy("sku").agg(F.max_by("images", "pos").alias("images"))
+    matched = req.where(F.coalesce("sku", F.lit("")) != "").join(targets, "sku")
     rejects = req.join(targets, "sku", "left_anti").select("sku", F.lit("unknown_sku").alias("reason"))
     ts = F.lit(run_ts).cast("timestamp")
     updates = matched.select("product_id", "sku", F.coalesce(F.get("images", 0), F.lit("")).alias("image"),
                              ts.alias("date_modified"))
     deletes = product_image.join(matched.select("product_id"), "product_id", "left_semi")
-    inserts = matched.select("product_id", "sku", F.posexplode(F.slice("images", 2, 1 << 20)).alias("p", "image")
+    inserts = matched.select("product_id", "sku", F.posexplode(F.slice("images", F.lit(2), F.size("images"))).alias("p", "image")
                              ).select("product_id", "sku", "image", (F.col("p") + 1).cast("int").alias("sort_order"))
     return {"updates": updates, "gallery_deletes": deletes, "gallery_inserts": inserts, "rejects": rejects}
 

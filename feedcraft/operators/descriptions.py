@@ -1,11 +1,9 @@
-"""Product descriptions from spec maps read off supplier pages.
+"""Product descriptions written from the spec values of supplier pages.
 
-Input rows carry ``brand, model, color``, three image slots and ``specs``
-(MAP<label, value>, see ``pages.spec_values``). The description has two
-spec lists, a pickup class picked by the first keyword found in the bridge
-pickup, and three short paragraphs whose wording depends on which specs are
-present; missing specs take neutral defaults. Everything is one projection
-of built-in expressions, escaped once.
+A description is a heading, a few sentences and one table of specs in four
+groups. Sentences are put together from clauses, one per known spec, so nothing
+is said about a spec that the page does not give. All of it is one projection of
+built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,98 +13,59 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions import html as H
 
-# Spec labels of the two lists, in print order.
-SPEC_LIST_1 = ["Construction", "Scale", "Body", "Top", "Neck", "Fingerboard", "Fingerboard Radius", "Finish",
-               "Nut Width", "Nut Type", "Neck Contour", "Frets/Type", "Hardware Color"]
-SPEC_LIST_2 = ["Strap Button", "Tuners", "Bridge", "Bridge PU", "Neck PU", "Electronics", "Electronics Layout",
-               "Strings", "Case"]
+SPEC_GROUPS = {
+    "Body": ["Body", "Top", "Finish", "Construction", "Strap Button"],
+    "Neck": ["Neck", "Neck Contour", "Scale", "Fingerboard", "Fingerboard Radius", "Frets/Type", "Nut Type", "Nut Width"],
+    "Sound": ["Neck PU", "Bridge PU", "Electronics", "Electronics Layout"],
+    "Fittings": ["Bridge", "Tuners", "Hardware Color", "Strings", "Case"],
+}
 
-# Pickup class by the first keyword the bridge pickup contains (in this order), else the default.
-PICKUP_CLASSES = [("EMG", "Active EMG Pickups"), ("Seymour", "Seymour Duncan Pickups"),
-                  ("Duncan", "Seymour Duncan Pickups"), ("Fishman", "Fishman Fluence Pickups"),
-                  ("DiMarzio", "DiMarzio Pickups")]
-DEFAULT_PICKUP_CLASS = "Premium Pickups"
-
-# Values used in the paragraphs when a spec is missing.
-SPEC_DEFAULTS = {"Construction": "bolt-on", "Body": "solid wood", "Neck": "maple", "Fingerboard": "rosewood",
-                 "Scale": "standard", "Neck Contour": "comfortable", "Hardware Color": "Chrome",
-                 "Tuners": "reliable tuners", "Bridge": "a stable bridge"}
+# How a pickup works, told by its maker.
+PICKUP_CLASSES = {"active": ["emg", "fishman"], "passive": ["dimarzio", "duncan", "single coil", "humbucker"]}
 
 
 def _spec(label: str) -> Column:
     return F.try_element_at(F.col("specs"), F.lit(label))
 
 
-def _or_default(label: str) -> Column:
-    return F.coalesce(_spec(label), F.lit(SPEC_DEFAULTS[label]))
-
-
-def pickup_class(bridge_pu: Column) -> Column:
-    out = F.lit(DEFAULT_PICKUP_CLASS)
-    for keyword, label in reversed(PICKUP_CLASSES):
-        out = F.when(F.coalesce(bridge_pu, F.lit("")).contains(keyword), F.lit(label)).otherwise(out)
-    return out
-
-
-def _list(labels: list[str]) -> Column:
-    items = [F.when(_spec(k).isNotNull(), F.concat(F.lit(f"<li>{k} - "), H.escape(_spec(k)), F.lit("</li>")))
-             for k in labels]
-    return F.concat_ws("\n", *items)
-
-
-def paragraphs() -> list[Column]:
-    """The three paragraphs: the range, the build, and the pickups with hardware (three variants)."""
-    brand, model = F.col("brand"), F.col("model")
-    first = F.concat(F.lit("The "), brand, F.lit(" "), model,
-                     F.lit(" is built for players who want a dependable instrument for stage and studio."))
-    second = F.concat(
-        F.lit("It has "), F.lower(_or_default("Construction")), F.lit(" construction, a "), F.lower(_or_default("Body")),
-        F.lit(" body, a "), F.lower(_or_default("Neck")), F.lit(" neck and a "), _or_default("Fingerboard"),
-        F.lit(" fingerboard, with a "), _or_default("Scale"), F.lit(" scale and a "), _or_default("Neck Contour"),
-        F.lit(" neck profile."))
-    bridge_pu, neck_pu = _spec("Bridge PU"), _spec("Neck PU")
-    kit = F.concat(_or_default("Hardware Color"), F.lit(" hardware, "), _or_default("Bridge"), F.lit(" and "),
-                   _or_default("Tuners"))
-    third = (
-        F.when(bridge_pu.isNotNull() & neck_pu.isNotNull(),
-               F.concat(F.lit("Pickups: "), bridge_pu, F.lit(" (bridge) and "), neck_pu, F.lit(" (neck). "), kit,
-                        F.lit(" complete it.")))
-        .when(bridge_pu.isNotNull(), F.concat(F.lit("Pickup: "), bridge_pu, F.lit(" (bridge). "), kit,
-                                              F.lit(" complete it.")))
-        .otherwise(F.concat(F.lit("It comes with "), kit, F.lit(".")))
+def pickup_class(pickups: Column) -> Column:
+    """``active``, ``passive``, ``mixed`` when both kinds are named, or ``unknown``."""
+    text = F.lower(F.coalesce(pickups, F.lit("")))
+    named = {kind: F.exists(F.array(*map(F.lit, words)), lambda w: text.contains(w)) for kind, words in PICKUP_CLASSES.items()}
+    return (
+        F.when(named["active"] & named["passive"], "mixed").when(named["active"], "active").when(named["passive"], "passive").otherwise("unknown")
     )
-    return [first, second, third]
-
 
-def describe_from_specs(products: DataFrame) -> DataFrame:
-    """Adds ``pickup_class`` and an escaped HTML ``description`` to each product row."""
-    p1, p2, p3 = [H.escape(p) for p in paragraphs()]
-    pclass = pickup_class(_spec("Bridge PU"))
-    img = [F.coalesce(F.col(f"image_{i}"), F.lit("")) for i in (1, 2, 3)]
-    alt = H.escape(F.concat_ws(" ", "brand", "model"))
 
-    def picture(src):
-        return F.when(src != "", F.concat(F.lit('<img src="'), H.escape(src), F.lit('" alt="'), alt,
-                                          F.lit('" loading="lazy">'))).otherwise(F.lit(""))
+def _sentence(opening: str, clauses: dict[str, str]) -> Column:
+    """``opening`` followed by a clause for each known spec; NULL when none is known."""
+    known = F.array_compact(F.array(*[F.concat(F.lit(before), _spec(label)) for label, before in clauses.items()]))
+    return F.when(F.size(known) > 0, F.concat(F.lit(opening), F.array_join(known, ", "), F.lit(".")))
 
-    def section(title, body):
-        return F.when(body != "", F.concat(F.lit(f"<section><h3>{title}</h3><ul>\n"), body,
-                                           F.lit("\n</ul></section>")))
 
-    list_1, list_2 = _list(SPEC_LIST_1), _list(SPEC_LIST_2)
-    parts = F.array_compact(F.array(
-        F.concat(F.lit("<h3>"), H.escape(F.concat_ws(" ", "brand", "model")), F.lit("</h3>")),
-        F.when(F.coalesce(F.col("color"), F.lit("")) != "",
-               F.concat(F.lit("<p><b>"), H.escape(F.col("color")), F.lit("</b></p>"))),
-        F.when(img[0] != "", picture(img[0])),
-        F.concat(F.lit("<p>"), p1, F.lit("</p>")),
-        F.concat(F.lit("<p>"), p2, F.lit("</p>")),
-        F.concat(F.lit("<h4>"), H.escape(pclass), F.lit("</h4><p>"), p3, F.lit("</p>")),
-        F.when(img[1] != "", picture(img[1])),
-        section("Specifications", list_1),
-        F.when(img[2] != "", picture(img[2])),
-        section("Electronics &amp; Hardware", list_2),
+def describe_from_specs(products: DataFrame) -> DataFrame:
+    """Add ``pickup_class`` and an escaped HTML ``description`` to each product.
+
+    Products carry ``brand``, ``model``, ``color``, ``image_1`` to ``image_3`` and
+    ``specs`` (label to value); any of them may be null.
+    """
+    pickups = F.concat_ws(" ", _spec("Neck PU"), _spec("Bridge PU"))
+    sentences = F.array_compact(F.array(
+        _sentence("Made with ", {"Body": "a body of ", "Top": "a top of ", "Neck": "a neck of "}),
+        F.when(_spec("Neck PU") == _spec("Bridge PU"), F.concat(F.lit("Both pickups are "), _spec("Neck PU"), F.lit(".")))
+        .otherwise(_sentence("Pickups: ", {"Neck PU": "at the neck ", "Bridge PU": "at the bridge "})),
+        _sentence("Delivered with ", {"Strings": "strings ", "Case": "case "}),
     ))
-    return products.withColumn("pickup_class", pclass).withColumn(
-        "description", F.concat(F.lit('<div class="product-description">\n'), F.array_join(parts, "\n"),
-                                F.lit("\n</div>")))
+    rows = [
+        F.when(_spec(label).isNotNull(), F.concat(F.lit(f"<tr><td>{group}</td><td>{label}</td><td>"), H.escape(_spec(label)), F.lit("</td></tr>")))
+        for group, labels in SPEC_GROUPS.items() for label in labels
+    ]
+    table = F.concat_ws("", *rows)
+    title = H.escape(F.concat_ws(" ", "brand", "model", F.when(F.col("color") != "", F.concat(F.lit("in "), F.col("color")))))
+    images = F.array_compact(F.array(*[F.when(F.col(f"image_{i}") != "", F.concat(F.lit('<img src="'), H.escape(F.col(f"image_{i}")), F.lit('">'))) for i in (1, 2, 3)]))
+    description = F.concat(
+        F.lit("<article><h2>"), title, F.lit("</h2>"), F.array_join(images, ""),
+        F.when(F.size(sentences) > 0, F.concat(F.lit("<p>"), H.escape(F.array_join(sentences, " ")), F.lit("</p>"))).otherwise(""),
+        F.when(table != "", F.concat(F.lit("<table>"), table, F.lit("</table>"))).otherwise(""), F.lit("</article>"),
+    )
+    return products.withColumns({"pickup_class": pickup_class(pickups), "description": description})

@@ -101,8 +101,8 @@ def warehouse_stock(stock: DataFrame, mode: str = "max") -> DataFrame:
     )
 
 
-def match_coverage(offers: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per feed: offers, matched, blank keys, multi-matches and percent matched."""
+def match_coverage(offers: DataFrame, keys: DataFrame, feed_config: DataFrame) -> DataFrame:
+    """Per enabled feed: offers, matched, blank keys, multi-matches and percent matched; zeros for a feed without offers."""
     summary = matched_key_summary(keys)
     tagged = offers.join(summary, ["match_by", "key"], "left")
     per = tagged.groupBy("feed", "match_by").agg(
@@ -111,6 +111,8 @@ def match_coverage(offers: DataFrame, keys: DataFrame) -> DataFrame:
         F.count_if(F.col("key").isNull()).alias("blank_keys"),
         F.count_if(F.col("n_matches") > 1).alias("multi"),
     )
+    enabled = feed_config.where("enabled").select(F.col("name").alias("feed"), "match_by")
+    per = enabled.join(per.drop("match_by"), "feed", "left").fillna(0, ["offers", "matched", "blank_keys", "multi"])
     a = F.col("matched") * 2000 + F.col("offers")
     b = F.col("offers") * 2
     pct = F.when(F.col("offers") == 0, F.lit(0.0)).otherwise(((a - a % b) / b).cast("bigint") / 10.0)

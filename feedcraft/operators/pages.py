@@ -280,22 +280,28 @@ SPEC_KEYS = ['Construction', 'Scale', 'Body', 'Top', 'Neck', 'Fingerboard',
              'Electronics Layout', 'Strings', 'Case']
 
 
+MAX_SPEC_LENGTH = 150
+
+
 def spec_values(body: Column, keys: list[str] = SPEC_KEYS) -> Column:
-    """MAP<key, value> of labelled values found in the raw page.
+    """MAP<key, value> of the labelled lines of a page.
 
-    A value is the text after the first ``key`` + whitespace, up to a newline
-    or ``<``; anything from a ``[`` on is cut, spaces collapse, and only
-    values of 1 to 149 characters are kept.
+    A line is what stands between tags or line breaks. It belongs to the longest
+    key it begins with; the rest is the value, without a remark in brackets. The
+    first line of a key counts. Values of 150 characters or more are running text
+    and are left out.
     """
-    import re as _re
+    lines = F.filter(F.transform(F.split(body, "<[^>]*>|[\r\n]+"), lambda t: F.regexp_replace(strip_ws(t), r"\s+", " ")), lambda t: t != "")
+    longest = F.array(*[F.lit(k) for k in sorted(keys, key=len, reverse=True)])
+
+    def labelled(line: Column) -> Column:
+        key = F.get(F.filter(longest, lambda k: line.startswith(F.concat(k, F.lit(" ")))), 0)
+        value = strip_ws(F.substring_index(F.substring(line, F.length(key) + 2, F.length(line)), "[", 1))
+        return F.struct(key.alias("key"), value.alias("value"))
 
-    vals = []
-    for k in keys:
-        raw = F.regexp_extract(body, rf"{_re.escape(k)}\s+([^\n<]+?)(?:\n|<|$)", 1)
-        v = F.regexp_replace(strip_ws(F.regexp_replace(strip_ws(raw), r"\[.*", "")), r"\s+", " ")
-        vals.append(v)
-    m = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*vals))
-    return F.map_filter(m, lambda k, v: (F.length(v) >= 1) & (F.length(v) < 150))
+    found = F.filter(F.transform(lines, labelled), lambda s: s["key"].isNotNull() & (s["value"] != "") & (F.length(s["value"]) < MAX_SPEC_LENGTH))
+    first = F.filter(found, lambda s, i: F.array_position(F.transform(found, lambda o: o["key"]), s["key"]) == i + 1)
+    return F.map_from_entries(first)
 
 
 def supplier_fetches(crawled_page: DataFrame, site_profiles: DataFrame | None = None) -> DataFrame:
@@ -341,7 +347,7 @@ def page_records(fetches: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN) -> Da
     ).select("url", "h1", "h2", "image_1", "image_2", "image_3", "specs")
 
 
-def products_from_pages(products: DataFrame, fetches: DataFrame) -> DataFrame:
+def products_from_pages(products: DataFrame, fetches: DataFrame, pattern: str = DEFAULT_IMAGE_PATTERN) -> DataFrame:
     """Records for ``products(product_key, name, brand, url)`` from their resolved pages.
 
     Model is the page's ``h1``, else the name's second word, else the name;
@@ -350,7 +356,7 @@ def products_from_pages(products: DataFrame, fetches: DataFrame) -> DataFrame:
     so one table holds both the records and what was set aside.
     """
     words = F.split(strip_ws(F.col("name")), r"(?U)\s+")
-    recs = page_records(fetches)
+    recs = page_records(fetches, pattern)
     joined = products.join(recs, "url", "left")
     has_page = F.col("h1").isNotNull() | F.col("specs").isNotNull()
     model = F.coalesce(F.col("h1"), F.when(F.size(words) > 1, F.get(words, 1)), F.col("name"))

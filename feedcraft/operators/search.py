@@ -16,40 +16,41 @@ choice is a ``min_by`` per product, never a collection of all candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcraft.functions import html as H
 
 # Path part that marks a product page link in search results.
 PRODUCT_MARKER = "/products/"
-# Lower-cased words that mark links to cases, bags, basses and artist lines, skipped in results.
-EXCLUDED_LINK_WORDS = ["case", "bag", "bass", "-ta-", "tom-araya"]
+# Words in a product path that mark accessories.
+ACCESSORY_WORDS = ("case", "bag", "strap")
 
 
 def search_links(search_pages: DataFrame, param: str = "q") -> DataFrame:
     """Links of landed search pages: ``site, origin, term, pos, href`` (1-based, page order).
 
-    Only status-200 pages count, and of a page fetched twice the last fetch.
+    Only status-200 pages count, and of a page fetched twice the last fetch. The
+    term is read from the URL unless the pages have a ``term`` column.
     """
-    term = F.url_decode(F.regexp_extract(F.col("url"), rf"[?&]{param}=([^&#]*)", 1))
+    pages = search_pages
+    if "term" not in pages.columns:
+        pages = pages.withColumn("term", F.url_decode(F.regexp_extract(F.col("url"), rf"[?&]{param}=([^&#]*)", 1)))
     hrefs = F.filter(F.transform(H.start_tags(F.col("body"), "a", H.attr_present("href")),
                                  lambda a: H.attr_value(a, "href")), lambda h: h.isNotNull())
-    latest = search_pages.groupBy("url").agg(
-        F.max_by(F.struct("site", "status", "body"), "fetched_at").alias("p")).select("url", "p.*")
+    latest = pages.groupBy("url").agg(
+        F.max_by(F.struct("site", "term", "status", "body"), "fetched_at").alias("p")).select("url", "p.*")
     return latest.where(F.col("status") == 200).select(
-        "site", F.regexp_extract("url", r"^([a-z]+://[^/]+)", 1).alias("origin"), term.alias("term"),
+        "site", F.regexp_extract("url", r"^([a-z]+://[^/]+)", 1).alias("origin"), "term",
         F.posexplode(hrefs).alias("p", "href"),
     ).select("site", "origin", "term", (F.col("p") + 1).cast("int").alias("pos"), "href")
 
 
-def acceptable_link(href, marker: str = PRODUCT_MARKER, excluded: list[str] = EXCLUDED_LINK_WORDS):
-    low = F.lower(href)
-    ok = href.contains(marker) & ~href.endswith(marker.rstrip("/")) & ~href.contains("search") \
-        & ~href.contains("categories")
-    for w in excluded:
-        ok = ok & ~low.contains(w)
-    return F.coalesce(ok, F.lit(False))
+def acceptable_link(href: Column, marker: str = PRODUCT_MARKER, excluded: tuple[str, ...] = ACCESSORY_WORDS) -> Column:
+    """Whether a link's path leads to one product's page and names no excluded word."""
+    path = F.lower(F.regexp_replace(href, r"^[a-z]+://[^/]+|[?#].*$", ""))
+    slug = F.when(path.startswith(marker), F.substring(path, len(marker) + 1, F.length(path)))
+    return F.coalesce(slug.rlike("^[^/]+/?$") & ~F.arrays_overlap(F.split(slug, "[^a-z0-9]+"), F.array(*map(F.lit, excluded))), F.lit(False))
 
 
 def absolute(href, origin):
@@ -57,7 +58,7 @@ def absolute(href, origin):
 
 
 def resolve_product_urls(terms: DataFrame, links: DataFrame, guessed: DataFrame | None = None,
-                         marker: str = PRODUCT_MARKER, excluded: list[str] = EXCLUDED_LINK_WORDS) -> DataFrame:
+                         marker: str = PRODUCT_MARKER, excluded: tuple[str, ...] = ACCESSORY_WORDS) -> DataFrame:
     """Per product: the resolved URL, how it was found, and the term rank that found it.
 
     ``terms``: ``product_key, site, rank, term``. ``links``: output of

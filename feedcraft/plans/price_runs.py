@@ -58,19 +58,20 @@ def run_price_updates(spark: SparkSession, tables_dir: str, out_dir: str, dry: b
 
     The journal is written and read back *before* any price changes, and the
     snapshot is built from the written journal, so the journal always
-    describes exactly what was applied.
+    describes exactly what was applied. Every run has a journal folder of its own,
+    and a run id that was used before is an error.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     t = Tables(spark, tables_dir)
     catalog = t("catalog_product")
     journal = P.plan_price_updates(t("price_change"), catalog, dry)
-    (journal.withColumn("run_id", F.lit(run_id)).withColumn("dry", F.lit(dry))
-     .write.mode("overwrite").partitionBy("run_id", "dry").parquet(f"{out_dir}/journal"))
-    written = spark.read.parquet(f"{out_dir}/journal").where((F.col("run_id") == run_id) & (F.col("dry") == dry))
+    own = f"{out_dir}/journal/run_id={run_id}"
+    journal.withColumn("dry", F.lit(dry)).write.parquet(own)
+    written = spark.read.parquet(own)
     counts = {r["status"]: r["items"] for r in P.run_outcomes(written).collect()}
     if not dry:
-        P.apply_journal(catalog, written, run_ts).write.mode("overwrite").parquet(
+        P.apply_journal(catalog, written, run_ts).write.parquet(
             f"{out_dir}/catalog/run_id={run_id}")
     return {"run_id": run_id, "dry": dry, "applied": counts.get("applied", 0) + counts.get("dry", 0),
             "skipped": counts.get("total", 0) - counts.get("done", 0)}
@@ -78,14 +79,17 @@ def run_price_updates(spark: SparkSession, tables_dir: str, out_dir: str, dry: b
 
 def run_rollback(spark: SparkSession, catalog_dir: str, journal_dir: str, run_id: str, out_dir: str,
                  run_ts: dt.datetime | None = None) -> dict:
-    """Roll back an applied run: write the rollback journal, then the restored snapshot."""
+    """Roll back an applied run: write the rollback journal, then the restored snapshot.
+
+    ``out_dir`` must not hold another rollback.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     catalog = spark.read.parquet(catalog_dir)
     journal = spark.read.parquet(journal_dir).where((F.col("run_id") == run_id) & ~F.col("dry"))
     rb = P.plan_rollback(catalog, journal)
-    rb.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{out_dir}/rollback_journal")
+    rb.withColumn("run_id", F.lit(run_id)).write.parquet(f"{out_dir}/rollback_journal")
     written = spark.read.parquet(f"{out_dir}/rollback_journal")
-    P.apply_rollback(catalog, written, run_ts).write.mode("overwrite").parquet(f"{out_dir}/catalog")
+    P.apply_rollback(catalog, written, run_ts).write.parquet(f"{out_dir}/catalog")
     return {r["status"]: r["n"] for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 

@@ -67,7 +67,7 @@ def warehouse_stock(spark: SparkSession, tables_dir: str, mode: str = "max") ->
 
 
 def match_coverage_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.match_coverage(_offers(spark, tables_dir, latest_only=True), _keys(spark, tables_dir))
+    return M.match_coverage(_offers(spark, tables_dir, latest_only=True), _keys(spark, tables_dir), _t(spark, tables_dir)("feed_config"))
 
 
 def feed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,11 +45,13 @@ def apply_job_conf(spark: SparkSession) -> None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a shared folder and is used as is. Only when
-    it is unset (a local run or a test) is a fresh private folder created.
+    On a cluster the setting must name a folder that all executors share. Only in
+    local mode may it be unset; then a fresh private folder is created.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="feedcraft-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)

@@ -32,7 +32,7 @@ def write_audit_report(audit: DataFrame, summary: DataFrame, out_dir: str, run_i
     ts = F.lit(run_ts).cast("timestamp")
     summary.withColumn("run_ts", ts).coalesce(1).write.mode("overwrite").json(
         _run_path(out_dir, "audit_summary", run_id))
-    audit.select(
+    audit.orderBy("score", "product_id").select(
         F.col("product_id").alias("id"), F.col("name").alias("n"), F.col("model").alias("m"),
         F.col("manufacturer").alias("b"), F.col("score").alias("s"),
         F.split(F.col("issues"), ",").alias("i"), F.split(F.col("extras"), ",").alias("x"),

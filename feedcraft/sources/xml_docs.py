@@ -57,8 +57,11 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 
 def pricelist_records(crawled_page: DataFrame) -> DataFrame:
+    """Price-list items, which stand under the root or under an ``Items`` element."""
     docs = documents(crawled_page, "VOPriceListItem")
-    return parse_records(docs, PRICELIST_ITEM, ["Items", "VOPriceListItem"])
+    schema = f"Items STRUCT<VOPriceListItem: ARRAY<{PRICELIST_ITEM}>>, VOPriceListItem ARRAY<{PRICELIST_ITEM}>"
+    parsed = docs.withColumn("parsed", F.from_xml(F.col("body"), schema, {"ignoreNamespace": "true", "mode": "PERMISSIVE"}))
+    return parsed.select("url", "fetched_at", "parsed", F.coalesce("parsed.Items.VOPriceListItem", "parsed.VOPriceListItem").alias("items"))
 
 
 def shop_item_records(crawled_page: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def shop_item_records(crawled_page: DataFrame) -> DataFrame:
 
 
 def product_records(crawled_page: DataFrame) -> DataFrame:
-    return parse_records(documents(crawled_page, "<product>"), PRODUCT_ITEM, ["product"])
+    return parse_records(documents(crawled_page, "<product"), PRODUCT_ITEM, ["product"])
 
 
 def tag_values(body: Column, tag: str) -> Column:

@@ -8,6 +8,7 @@ from feedcraft.operators import search as SE
 from feedcraft.operators import seo as S
 from feedcraft.plans import catalog_audit, seo_audit
 from feedcraft.sources import reports as RP
+from feedcraft.sources.report_files import report_issues
 
 RUN_TS = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -63,10 +64,21 @@ def test_spec_description_variants_and_pickup_class(spark):
     df = spark.createDataFrame(rows, "brand string, model string, color string, image_1 string, image_2 string, "
                                      "image_3 string, specs map<string,string>")
     got = {r["model"]: r for r in DS.describe_from_specs(df).collect()}
-    assert got["M1"]["pickup_class"] == "Seymour Duncan Pickups"
-    assert "(bridge) and EMG 60 (neck)" in got["M1"]["description"]
-    assert "alder body" in got["M1"]["description"]
-    assert got["M2"]["pickup_class"] == "Fishman Fluence Pickups"
-    assert "Fishman &lt;X&gt; (bridge)." in got["M2"]["description"]
-    assert got["M3"]["pickup_class"] == "Premium Pickups"
-    assert "Specifications" not in got["M3"]["description"]
+    assert [got[m]["pickup_class"] for m in ("M1", "M2", "M3")] == ["mixed", "active", "unknown"]
+    assert "at the neck EMG 60, at the bridge Seymour Duncan JB." in got["M1"]["description"]
+    assert "Made with a body of Alder." in got["M1"]["description"]
+    assert "<h2>B M1 in Red</h2>" in got["M1"]["description"]
+    assert "<td>Fishman &lt;X&gt;</td>" in got["M2"]["description"]
+    assert got["M3"]["description"] == "<article><h2>B M3</h2></article>"
+
+
+def test_reports_flatten_with_unreadable_files_set_aside(spark):
+    # Made-up report files.
+    files = spark.createDataFrame([
+        ("a", '{"timestamp": "2026-01-01T00:00:00Z", "pages": [{"url": "u", "status": 200, "issues": [{"severity": "error", "msg": "m"}, {"severity": "error", "msg": "m"}]},'
+              ' {"url": "v", "status": "error", "issues": []}], "global_checks": {"robots": {"issues": [{"severity": "info", "msg": "n"}]}}}'),
+        ("b", '{"timestamp": "2026-01-02T00:00:00Z", "products": [{"id": 7, "i": ["no_ean"], "x": ["few_images"]}, {"id": 8}]}'),
+        ("c", '{"timestamp": "2026-01-0'), ("d", ""), ("e", None)], "path string, body string")
+    got = sorted((r["path"], r["kind"], r["item"], r["message"]) for r in report_issues(files).collect() if r["kind"] != "unreadable")
+    assert got == [("a", "page", "u", "m"), ("a", "site", "robots", "n"), ("b", "product", "7", "few_images"), ("b", "product", "7", "no_ean")]
+    assert {r["path"] for r in report_issues(files).where("kind = 'unreadable'").collect()} == {"c", "d", "e"}

@@ -71,8 +71,8 @@ def test_sheet_descriptions_escape_values_and_skip_empty_sections(spark, sf001):
     assert len(rows) == df.select("file", "row_no").distinct().count()
     for r in rows:
         d = r["description"]
-        assert d.startswith('<div class="product-description">') and d.endswith("</div>")
-        assert "<ul>\n\n</ul>" not in d
+        assert d.startswith("<article><h2>") and d.endswith("</article>")
+        assert "<dl></dl>" not in d and "<p></p>" not in d
     # Made-up sheet row with markup characters in every text field.
     sheet = spark.createDataFrame(
         [("f", 1, {"MODEL": "X<1>", "COLOR": "R&D", "Copy": 'Intro "quoted" & <b>\n****Product Features****\n- A<b>\nbody & more'})],
@@ -80,7 +80,6 @@ def test_sheet_descriptions_escape_values_and_skip_empty_sections(spark, sf001):
     sheets = SH.scan_spec_sheets(sheet)
     (row,) = SH.describe_from_sheets(sheets, SH.segment_features(sheets), SH.format_specs(sheets), "B&B").collect()
     d = row["description"]
-    assert "<h3>B&amp;B X&lt;1&gt;</h3>" in d
+    assert "<h2>B&amp;B X&lt;1&gt;</h2>" in d
     assert "Intro &quot;quoted&quot; &amp; &lt;b&gt;" in d
-    assert "<strong>A&lt;b&gt;</strong> — body &amp; more" in d
-    assert "Specifications" not in d
+    assert "<dt>A&lt;b&gt;</dt><dd>body &amp; more</dd>" in d
