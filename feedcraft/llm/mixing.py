@@ -92,7 +92,8 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, ceiling: int = MAX_COPIES)
         if not state.where("not done").take(1):
             break
         state = state.drop("done")
-    return state.select("source", "target", "source_size", "largest", "tilt")
+    # Sums of fractions differ in their last digits from run to run; copies must not.
+    return state.select("source", "target", "source_size", "largest", F.round("tilt", 6).alias("tilt"))
 
 
 def _whole_copies(rows: pd.DataFrame, ceiling: int) -> pd.Series:

@@ -250,7 +250,7 @@ def shared_windows(spans: DataFrame) -> DataFrame:
     spreads it over all tasks.
     """
     counts = materialize(spans.groupBy("gram").agg(F.count("*").alias("n")), "grams")
-    groups = (counts.where(f"n <= {GROUP_SPANS}").agg(F.sum("n")).first()[0] or 0) // (GROUP_SPANS // 4) + 1
+    groups = (counts.where(f"n <= {GROUP_SPANS}").agg(F.sum("n")).first()[0] or 0) // max(1, GROUP_SPANS // 4) + 1
     large = counts.where(f"n > {GROUP_SPANS}").select("gram")
     together = spans.join(large, "gram", "left_anti").groupBy(F.pmod("gram", F.lit(groups)).alias("group")).applyInPandas(_shared_windows, f"{KEY} long, start long, windows long")
     single = spans.join(large, "gram").select("text", KEY, "start", "span").mapInArrow(_window_rows, f"window long, {KEY} long, start long, span long")

@@ -28,6 +28,8 @@ DEPTH = 6
 RULES = [0, 2, 3, 5, 7]
 # The part of good labelled documents within the usual range of a statistic.
 USUAL = 0.995
+# Only what is rare is isolated quickly, so the forest sees one bad document to this many good ones at most.
+GOOD_PER_BAD = 16
 # The share of good labelled documents that the forest may reject.
 MAX_LOSS = 0.002
 
@@ -98,7 +100,9 @@ class RuleModel:
     def fit(cls, counts: np.ndarray, good: np.ndarray) -> RuleModel:
         shares = ratios(counts)[:, RULES]
         usual = np.quantile(shares[good], USUAL, axis=0)
-        model = cls(usual, IsolationForest.fit(np.maximum(shares - usual, 0)))
+        excess = np.maximum(shares - usual, 0)
+        bad = np.random.default_rng(5).permutation(np.flatnonzero(~good))[: max(1, good.sum() // GOOD_PER_BAD)]
+        model = cls(usual, IsolationForest.fit(np.concatenate([excess[good], excess[bad]])))
         model.limit = calibrate(model.paths(counts), good)
         return model
 
