@@ -3,12 +3,29 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 # Encoded words kept by a worker; beyond it they are encoded anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+
+
+# A full stop or comma between a letter or digit and a blank is a token run of its own.
+_STOPS = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+
+
+def _words(text: str) -> list[str]:
+    """Cut a text at blanks, and set apart what would only multiply the distinct words.
+
+    Case is dropped as the tokenizer does it, letter by letter; a text where that
+    differs from ``str.lower`` or could make up a special token stays as it is.
+    """
+    if "Σ" not in text and "<|" not in text:
+        text = text.lower()
+    return _STOPS.sub(r" \1", text).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
 class WordEncoder:
@@ -39,16 +56,18 @@ class WordEncoder:
         """
         if len(self.places) > CACHED_WORDS:
             self._clear()
-        split = [t.decode().replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.places]
+        split = [_words(t.decode()) for t in texts]
+        flat = list(chain.from_iterable(split))
+        new = list(set(flat) - self.places.keys())
         if new:
             found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, *[np.array(f, np.uint32) for f in found]])
-            self.lengths = np.concatenate([self.lengths, [len(f) for f in found]])
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+            self.lengths = np.concatenate([self.lengths, lengths])
             self.starts = np.cumsum(self.lengths) - self.lengths
             self.closing = np.concatenate([self.closing, [w.endswith((".", "!", "?")) for w in new]])
-        words = np.fromiter((self.places[w] for ws in split for w in ws), np.int64, sum(map(len, split)))
+        words = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
         lengths = self.lengths[words]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[words] - ends + lengths, lengths)]
