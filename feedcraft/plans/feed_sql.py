@@ -97,9 +97,9 @@ SELECT product_id, warehouse_id, CAST(max(quantity) AS BIGINT) AS quantity, coun
 MATCH_COVERAGE_SQL = f"""WITH {offers_cte(True)}, {KEYS},
 t AS (SELECT o.feed, o.match_by, o.key, (SELECT count(*) FROM keys k WHERE k.match_by = o.match_by AND k.key = o.key) AS n
       FROM offers o)
-SELECT f.name AS feed, f.match_by, count(t.feed) AS offers, count_if(n > 0) AS matched,
-       count_if(t.feed IS NOT NULL AND key IS NULL) AS blank_keys, count_if(n > 1) AS multi,
-       CASE WHEN count(t.feed) = 0 THEN 0.0 ELSE ((count_if(n > 0) * 2000 + count(t.feed)) // (2 * count(t.feed))) / 10.0 END AS pct_matched
+SELECT f.name AS feed, f.match_by, count(t.feed) AS offers, count_if(coalesce(n, 0) > 0) AS matched,
+       count_if(t.feed IS NOT NULL AND key IS NULL) AS blank_keys, count_if(coalesce(n, 0) > 1) AS multi,
+       CASE WHEN count(t.feed) = 0 THEN 0.0 ELSE ((count_if(coalesce(n, 0) > 0) * 2000 + count(t.feed)) // (2 * count(t.feed))) / 10.0 END AS pct_matched
 FROM feed_config f LEFT JOIN t ON t.feed = f.name WHERE f.enabled GROUP BY f.name, f.match_by"""
 
 FEED_STATS_SQL = f"""WITH {CFG},
