@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from feedcraft.llm.texts import slices, small_batches
-from feedcraft.llm.tokens import default_tokenizer, encoder, with_end
+from feedcraft.llm.texts import joined, small_batches
+from feedcraft.llm.tokens import ENCODED_BYTES, default_tokenizer, encoder, with_end
 
 LENGTH = 4096
 END_ID = 2
@@ -136,8 +136,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = _Stream(TaskContext.get().partitionId(), length)
-        for piece, texts in slices(batches):
-            ids, counts, stops = encoder(tokenizer).encode(texts)
+        for piece in joined(batches, ENCODED_BYTES):
+            ids, counts, stops = encoder(tokenizer).encode(piece.column("text"))
             stops = stops + np.searchsorted(np.cumsum(counts), stops, side="right")  # end ids before them
             ids, counts = with_end(ids, counts, END_ID)
             stream.add(piece.column("doc_id").to_pylist(), ids, counts, stops)

@@ -26,11 +26,10 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into pieces of about ``max_bytes`` of text.
 
-    Yields each piece with its texts as UTF-8 bytes; a null text is empty. A
-    text longer than the limit comes alone and whole.
+    A text longer than the limit comes alone and whole.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
@@ -39,11 +38,29 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
-            piece = batch.slice(at, to - at)
-            yield piece, [t or b"" for t in piece.column("text").cast(pa.binary()).to_pylist()]
+            yield batch.slice(at, to - at)
             at = to
 
 
+def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Pieces of about ``max_bytes`` of text, each with its texts as UTF-8 bytes; a null text is empty."""
+    for piece in pieces(batches, max_bytes):
+        yield piece, [t or b"" for t in piece.column("text").cast(pa.binary()).to_pylist()]
+
+
+def joined(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pieces as by ``pieces``, but with small ones put together until they hold half of ``max_bytes`` or more."""
+    held, size = [], 0
+    for piece in pieces(batches, max_bytes // 2):
+        held.append(piece)
+        size += pc.sum(pc.binary_length(piece.column("text"))).as_py() or 0
+        if size >= max_bytes // 2:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash per word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from feedcraft.llm.texts import slices, small_batches
-from feedcraft.llm.tokens import default_tokenizer, encoder, with_end
+from feedcraft.llm.texts import joined, small_batches
+from feedcraft.llm.tokens import ENCODED_BYTES, default_tokenizer, encoder, with_end
 from feedcraft.llm.wavelet import BLOCK, WaveletMatrix
 
 END_ID = 2
@@ -56,8 +56,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, counts, tokens = [], [], []
-        for piece, texts in slices(batches):
-            ids, per_text, _ = encoder(tokenizer).encode(texts)
+        for piece in joined(batches, ENCODED_BYTES):
+            ids, per_text, _ = encoder(tokenizer).encode(piece.column("text"))
             ids, per_text = with_end(ids, per_text, END_ID)
             doc_ids.append(piece.column("doc_id").to_numpy())
             counts.append(per_text)

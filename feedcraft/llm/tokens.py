@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Encoded words kept by a worker; beyond it they are encoded anew.
 CACHED_WORDS = 800_000
+# Text encoded at a time: the more, the fewer lookups of repeated words.
+ENCODED_BYTES = 8 << 20
 
+# Such a mark behind a letter or digit begins a token of its own.
+_MARKS = r"([\pL\pN])([!#$%&*,.:;?])"
 
-# A full stop or comma between a letter or digit and a blank is a token run of its own.
-_STOPS = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts at blanks, and set apart what would only multiply the distinct words.
 
-def _words(text: str) -> list[str]:
-    """Cut a text at blanks, and set apart what would only multiply the distinct words.
-
-    Case is dropped as the tokenizer does it, letter by letter; a text where that
-    differs from ``str.lower`` or could make up a special token stays as it is.
+    ASCII letters become lower case as the tokenizer does it, except in texts
+    where that could make up a special token.
     """
-    if "Σ" not in text and "<|" not in text:
-        text = text.lower()
-    return _STOPS.sub(r" \1", text).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _MARKS, r"\1 \2"))
 
 
 class WordEncoder:
@@ -48,31 +50,34 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.lengths, self.starts, self.closing = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, bool)
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.closing = np.concatenate([self.closing, [w.endswith((".", "!", "?")) for w in words]])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids one after another, the number of ids of each text, and where sentences end.
 
-        A sentence ends after a word that closes with ``.``, ``!`` or ``?``; the
-        places are counts of ids from the beginning.
+        A null text is empty. A sentence ends after a word that closes with ``.``,
+        ``!`` or ``?``; the places are counts of ids from the beginning.
         """
         if len(self.places) > CACHED_WORDS:
             self._clear()
-        split = [_words(t.decode()) for t in texts]
-        flat = list(chain.from_iterable(split))
-        new = list(set(flat) - self.places.keys())
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.starts = np.cumsum(self.lengths) - self.lengths
-            self.closing = np.concatenate([self.closing, [w.endswith((".", "!", "?")) for w in new]])
-        words = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
+        split = _words(texts)
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := [w for w in distinct if w not in self.places]:
+            self._learn(new)
+        words = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         lengths = self.lengths[words]
         ends = np.cumsum(lengths)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[words] - ends + lengths, lengths)]
-        last = np.cumsum([len(ws) for ws in split]) - 1
-        per_text = np.diff(np.concatenate([[0], ends[last]])) if split else np.zeros(0, np.int64)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = self.ids[np.arange(total) + np.repeat(self.starts[words] - ends + lengths, lengths)]
+        per_text = np.diff(np.concatenate([[0], ends])[split.offsets.to_numpy()])
         return ids, per_text, ends[self.closing[words]]
 
 

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ def encoded(texts):
 
 
 def test_word_encoder_equals_the_tokenizer(prose):
-    texts = ["", " ", "It's  5th of May; don't!\r\n\x1c x", "<|endoftext|> a<|startoftext|>b", "é ́x ÀÉ ΑΣ", "한글 하", "a\x85b\x0bc\x0cd", prose(1, 500)]
-    ids, counts, _ = WordEncoder(default_tokenizer()).encode([t.encode() for t in texts])
+    texts = ["", " ", "It's  5th of May; don't!\r\n\x1c x", "<|endoftext|> a<|startoftext|>b", "é ́x ÀÉ ΑΣ", "한글 하", "a\x85b\x0bc\x0cd", prose(1, 500),
+             "5.5% of it... (İZMİR, '88)?! x.'s a.\u0338b <|ENDOFTEXT|> &&a&&b'll;c e\u0301. Ⅳ.½, ａ."]
+    ids, counts, _ = WordEncoder(default_tokenizer()).encode(pa.array(texts))
     assert [p.tolist() + [2] for p in np.split(ids, np.cumsum(counts)[:-1])] == encoded(texts)
 
 
