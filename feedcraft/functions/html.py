@@ -28,6 +28,8 @@ from feedcraft.functions.text import strip_ws
 
 # The rest of a start tag, with quoted values taken whole.
 REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
+# What may stand before an attribute in its start tag: whole quoted values, then no quote.
+BEFORE = r"""(?:[^>"']*+(?:"[^"]*+"|'[^']*+'))*?[^>"']*?"""
 
 
 def _q(value: str) -> str:
@@ -37,7 +39,7 @@ def _q(value: str) -> str:
 def has_token(attr: str, token: str) -> str:
     """A whitespace-separated token of a multi-valued attribute (class, rel)."""
     t = _q(token)
-    return (rf"""\s{attr}\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?')""")
+    return (rf"""\s{attr}\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?'|{t}(?=[\s/>]))""")
 
 
 def has_class(token: str) -> str:
@@ -58,9 +60,12 @@ def attr_present(name: str) -> str:
     return rf"\s{name}(?=[\s=/>]|$)"
 
 
+def _with(conds: tuple[str, ...]) -> str:
+    return "".join(f"(?={BEFORE}{c})" for c in conds)
+
+
 def start_tag(tag: str, *conds: str) -> str:
-    looks = "".join(f"(?=[^>]*{c})" for c in conds)
-    return rf"<{tag}\b{looks}{REST}>"
+    return rf"<{tag}\b{_with(conds)}{REST}>"
 
 
 def _element(tag: str, *conds: str) -> str:
@@ -84,7 +89,7 @@ def all_inners(body: Column, tag: str, *conds: str) -> Column:
 
 def start_tags(body: Column, tag: str, *conds: str) -> Column:
     """Attribute text of every matching start tag, in page order."""
-    return F.regexp_extract_all(body, F.lit(rf"(?is)<{tag}\b{''.join(f'(?=[^>]*{c})' for c in conds)}({REST})>"), 1)
+    return F.regexp_extract_all(body, F.lit(rf"(?is)<{tag}\b{_with(conds)}({REST})>"), 1)
 
 
 def escape(c: Column) -> Column:
