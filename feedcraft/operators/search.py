@@ -63,7 +63,8 @@ def resolve_product_urls(terms: DataFrame, links: DataFrame, guessed: DataFrame
 
     ``terms``: ``product_key, site, rank, term``. ``links``: output of
     :func:`search_links`. ``guessed``: ``product_key, url`` of guessed URLs
-    that answered 200 (optional). Products with neither keep a NULL URL.
+    that answered 200 (optional); its products need no terms. Products with
+    neither keep a NULL URL.
     """
     ok = links.where(acceptable_link(F.col("href"), marker, excluded)).select(
         "site", "term", "pos", absolute(F.col("href"), F.col("origin")).alias("href"))
@@ -72,7 +73,7 @@ def resolve_product_urls(terms: DataFrame, links: DataFrame, guessed: DataFrame
     products = terms.select("product_key").distinct()
     out = products.join(found, "product_key", "left")
     if guessed is not None:
-        out = out.join(guessed.select("product_key", F.col("url").alias("guess")), "product_key", "left")
+        out = out.join(guessed.select("product_key", F.col("url").alias("guess")), "product_key", "full")
     else:
         out = out.withColumn("guess", F.lit(None).cast("string"))
     return out.select(
@@ -86,11 +87,11 @@ def resolve_product_urls(terms: DataFrame, links: DataFrame, guessed: DataFrame
 def guessed_urls(products: DataFrame, landed: DataFrame, marker: str = PRODUCT_MARKER) -> DataFrame:
     """``product_key, url`` of guessed product URLs whose last landed fetch answered 200.
 
-    ``products`` carries ``product_key, origin, slug``; the guess is
-    ``origin + marker + slug``. A product without a slug has no guess.
+    ``products`` carries ``product_key, slug`` and ``landed`` the fetches of one
+    site; the guess is the site's ``marker + slug``. A product without a slug has
+    no guess.
     """
-    guesses = products.where(F.col("slug").isNotNull()).select(
-        "product_key", F.concat("origin", F.lit(marker), "slug").alias("url"))
+    guesses = products.where(F.col("slug").isNotNull()).select("product_key", F.concat(F.lit(marker), "slug").alias("path"))
     answered = landed.groupBy("url").agg(F.max_by("status", "fetched_at").alias("status")).where(
-        F.col("status") == 200).select("url")
-    return guesses.join(answered, "url", "left_semi")
+        F.col("status") == 200).select("url", F.regexp_extract("url", r"^[a-z]+://[^/]+(/.*)$", 1).alias("path"))
+    return guesses.join(answered, "path").groupBy("product_key").agg(F.min("url").alias("url"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedcraft.functions.slugs import guess_slug
 from feedcraft.operators import changes, descriptions, pages, search, sheets
 from feedcraft.operators.audit import main_texts
 from feedcraft.operators.products import search_terms
@@ -47,7 +48,7 @@ def scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Catalog products that were searched for, with the page found for each; and the fetches."""
+    """Catalog products that were searched for or whose guessed page answered, with the page found for each; and the page fetches."""
     t = Tables(spark, tables_dir)
     fetches = t("brand_page", "url", "term", "status", "body", "fetched_at")
     makers = t("maker", "manufacturer_id", "name").withColumnRenamed("name", "brand")
@@ -56,12 +57,17 @@ def _resolved(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     terms = named.select("product_key", F.posexplode(search_terms(F.col("name"), F.col("brand"))).alias("p", "term"))
     searched = fetches.where("term is not null").select(F.lit("").alias("site"), "url", "term", "status", "body", "fetched_at")
     asked = terms.join(searched.select("term").distinct(), "term").select("product_key", F.lit("").alias("site"), (F.col("p") + 1).alias("rank"), "term")
-    found = search.resolve_product_urls(asked, search.search_links(searched))
-    return named.join(found, "product_key"), fetches.where("term is null").withColumn("site", F.lit(""))
+    landed = fetches.where("term is null").withColumn("site", F.lit(""))
+    guessed = search.guessed_urls(named.select("product_key", guess_slug(F.col("name")).alias("slug")), landed)
+    found = search.resolve_product_urls(asked, search.search_links(searched), guessed)
+    return named.join(found, "product_key"), landed
 
 
 def resolve_product_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The brand's page for each catalog product that was searched for; null where no result fits."""
+    """The brand's page for each catalog product: the first search result that fits, else its guessed URL.
+
+    Products that were searched for without either have a null URL.
+    """
     return _resolved(spark, tables_dir)[0].select("product_key", "name", "url", "source", "term_rank")
 
 

@@ -3,10 +3,14 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
+from feedcraft.functions.slugs import guess_slug
 from feedcraft.operators import descriptions as DS
 from feedcraft.operators import search as SE
 from feedcraft.operators import seo as S
-from feedcraft.plans import catalog_audit, seo_audit
+from feedcraft.operators.audit import main_texts
+from feedcraft.plans import catalog_audit, landed_requests, seo_audit
 from feedcraft.sources import reports as RP
 from feedcraft.sources.report_files import report_issues
 
@@ -57,6 +61,29 @@ def test_resolution_by_rank_then_link_order_with_guess_fallback(spark):
                    "p3": ("https://s.test/products/gamma", "guess", None)}
 
 
+def test_answered_guesses_resolve_what_searches_do_not(spark, sf001):
+    last = {}
+    for r in spark.read.parquet(f"{sf001}/brand_page.parquet").where("term is null").orderBy("fetched_at").collect():
+        last[r["url"]] = r["status"]
+    names = main_texts(spark.read.parquet(f"{sf001}/product_text.parquet")).select("product_id", guess_slug(F.col("name")).alias("slug"))
+    slugs = {r["product_id"]: r["slug"] for r in names.collect()}
+    urls = {p: f"https://www.brand-catalog.example/products/{s}" for p, s in slugs.items()}
+    answered = {p: u for p, u in urls.items() if last.get(u) == 200}
+    got = {r["product_key"]: r for r in landed_requests.resolve_product_urls(spark, sf001).collect()}
+    assert answered and answered.keys() <= got.keys()
+    assert {p: r["url"] for p, r in got.items() if r["source"] == "guess"} == {p: u for p, u in answered.items() if got[p]["source"] != "search"}
+    records = {r["product_key"]: r["reject_reason"] for r in landed_requests.products_from_pages(spark, sf001).collect()}
+    assert records.keys() == got.keys() and not any(records[p] for p in answered if got[p]["source"] == "guess")
+
+
+def test_a_guess_needs_no_search(spark):
+    terms = spark.createDataFrame([("p1", "s", 1, "Alpha")], "product_key string, site string, rank int, term string")
+    links = spark.createDataFrame([], "site string, origin string, term string, pos int, href string")
+    guesses = spark.createDataFrame([("p2", "https://s.test/products/beta")], "product_key string, url string")
+    got = {tuple(r) for r in SE.resolve_product_urls(terms, links, guesses).collect()}
+    assert got == {("p1", None, None, None), ("p2", "https://s.test/products/beta", "guess", None)}
+
+
 def test_spec_description_variants_and_pickup_class(spark):
     rows = [("B", "M1", "Red", "", "", "", {"Bridge PU": "Seymour Duncan JB", "Neck PU": "EMG 60", "Body": "Alder"}),
             ("B", "M2", "", "", "", "", {"Bridge PU": "Fishman <X>"}),
