@@ -188,6 +188,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group is compared block by block: each task holds two blocks at most and
     returns a row per document, never the pairs.
     """
+    return _classed(docs).drop("node")
+
+
+def _classed(docs: DataFrame) -> DataFrame:
+    """Class and links of each row, with the hash of its text as ``node``; null where nothing can be linked."""
     small_batches(docs.sparkSession)
     whole = F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("doc_id").isNotNull()
     rows = docs.select("doc_id", "text", F.when(whole, F.xxhash64("text")).alias("node"))
@@ -221,15 +226,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = materialize(known, "classes")
     ids = known.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     known = known.join(ids, "component").select("node", "class_id", "n_links")
-    alone = rows.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return texts.select("doc_id", "node").join(known, "node").select("doc_id", "class_id", "n_links").unionByName(alone)
+    alone = rows.where("node is null").select("node", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    return texts.select("doc_id", "node").join(known, "node").select("node", "doc_id", "class_id", "n_links").unionByName(alone)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each class of near-duplicates: that with the smallest ``doc_id``.
 
     All columns stay. Blank texts and rows without a ``doc_id`` stay as well.
-    Rows that repeat a ``doc_id`` stay or go together.
+    Rows that repeat a ``doc_id`` and its text stay or go together; with another
+    text, a row is judged by the class of its own text.
     """
-    extra = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra.hint("shuffle_hash"), "doc_id", "left_anti")
+    extra = _classed(docs).where("doc_id != class_id").select(F.col("doc_id").alias("_extra_id"), F.col("node").alias("_extra_text")).distinct()
+    same = (F.col("doc_id") == F.col("_extra_id")) & (F.xxhash64("text") == F.col("_extra_text"))
+    return docs.join(extra.hint("shuffle_hash"), same, "left_anti")

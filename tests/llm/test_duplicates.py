@@ -57,6 +57,12 @@ def test_one_of_each_class_stays_with_its_columns(documents, odd_rows, prose):
     assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_class_keeps_a_row_when_an_id_has_two_texts(documents, prose):
+    a, b = prose(13, 60), prose(14, 60)
+    kept = nd.drop_near_duplicates(documents([(5, a), (7, a), (5, b), (3, b)])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(3, b), (5, a)]
+
+
 def test_posterior_pruning_keeps_pairs_at_the_threshold():
     assert list(nd.fewest_matches()) == sorted(nd.fewest_matches())
     rng = np.random.default_rng(0)
