@@ -3,7 +3,7 @@
 A file is Parquet with zstd compression. Its rows are pieces of bit-planes
 (``plane`` from 0, the highest bit; ``block``; ``ones`` before the block; ``bits``)
 and two pieces with the ids and token counts of its documents (``plane`` -2 and
--1). Any Spark reader opens it, from any file system that Spark reaches.
+-1). There are as many planes as the tokenizer's highest id has bits. Any Spark reader opens it, from any file system that Spark reaches.
 """
 
 from __future__ import annotations
@@ -25,21 +25,25 @@ from feedcraft.llm.tokens import ENCODED_BYTES, default_tokenizer, encoder, with
 from feedcraft.llm.wavelet import BLOCK, WaveletMatrix
 
 END_ID = 2
-BITS = 16
 SHARD_BYTES = 16 << 20
 DOC_IDS, DOC_TOKENS = -2, -1
 SCHEMA = "shard long, plane int, block long, ones long, tokens long, bits binary"
 
 
-def _shard_rows(shard: int, doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    matrix = WaveletMatrix.of(ids, BITS)
+def _id_bits(tokenizer: str) -> int:
+    """Bits that hold every id of a tokenizer."""
+    return max(END_ID, *encoder(tokenizer).tokenizer.get_vocab().values()).bit_length()
+
+
+def _shard_rows(shard: int, doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    matrix = WaveletMatrix.of(ids, bits)
     rows = [(DOC_IDS, 0, 0, doc_ids.astype("<i8").tobytes()), (DOC_TOKENS, 0, 0, counts.astype("<i8").tobytes())]
     for level, (plane, ones) in enumerate(zip(matrix.planes, matrix.ones, strict=True)):
         rows += [(level, k, int(ones[k]), plane[k * BLOCK // 8 : (k + 1) * BLOCK // 8].tobytes()) for k in range(len(ones) - 1)]
-    plane, block, ones, bits = zip(*rows, strict=True)
+    plane, block, ones, packed = zip(*rows, strict=True)
     yield pa.RecordBatch.from_pydict({
         "shard": pa.array([shard] * len(rows), pa.int64()), "plane": pa.array(plane, pa.int32()), "block": pa.array(block, pa.int64()),
-        "ones": pa.array(ones, pa.int64()), "tokens": pa.array([len(ids)] * len(rows), pa.int64()), "bits": pa.array(bits, pa.binary()),
+        "ones": pa.array(ones, pa.int64()), "tokens": pa.array([len(ids)] * len(rows), pa.int64()), "bits": pa.array(packed, pa.binary()),
     })
 
 
@@ -56,14 +60,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, counts, tokens = [], [], []
+        bits = _id_bits(tokenizer)
         for piece in joined(batches, ENCODED_BYTES):
             ids, per_text, _ = encoder(tokenizer).encode(piece.column("text"))
             ids, per_text = with_end(ids, per_text, END_ID)
             doc_ids.append(piece.column("doc_id").to_numpy())
             counts.append(per_text)
-            tokens.append(ids.astype(np.uint16))
+            tokens.append(ids.astype(np.uint16 if bits <= 16 else np.uint32))
         if tokens:
-            yield from _shard_rows(TaskContext.get().partitionId(), np.concatenate(doc_ids), np.concatenate(counts), np.concatenate(tokens))
+            yield from _shard_rows(TaskContext.get().partitionId(), np.concatenate(doc_ids), np.concatenate(counts), np.concatenate(tokens), bits)
 
     (
         docs.where("doc_id is not null").select("doc_id", "text")
@@ -81,7 +86,7 @@ def open_file(content: bytes) -> tuple[int, np.ndarray, np.ndarray, WaveletMatri
         return None
     of = {p: part for p, part in rows.groupby("plane")}
     n = int(rows["tokens"].iat[0])
-    planes = [np.frombuffer(b"".join(of[p]["bits"]), np.uint8) for p in range(BITS)]
+    planes = [np.frombuffer(b"".join(of[p]["bits"]), np.uint8) for p in range(max(of) + 1)]
     ones = [np.append(of[p]["ones"], np.bitwise_count(plane).sum(dtype=np.int64)) for p, plane in enumerate(planes)]
     doc_ids, counts = (np.frombuffer(of[p]["bits"].iat[0], "<i8") for p in (DOC_IDS, DOC_TOKENS))
     return int(rows["shard"].iat[0]), doc_ids, counts, WaveletMatrix(n, planes, ones)

@@ -69,6 +69,8 @@ class WaveletMatrix:
 
     def _range(self, token: int) -> tuple[int, int]:
         """Where the occurrences of an id stand below the last plane."""
+        if token >> len(self.planes):
+            return 0, 0
         low, high = 0, self.n
         for level in range(len(self.planes)):
             a, b = self._rank(level, low), self._rank(level, high)

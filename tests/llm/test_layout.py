@@ -54,6 +54,21 @@ def test_token_files_round_trip(spark, documents, odd_rows, monkeypatch):
     assert token_files.read_tokens(spark, empty).count() == 0
 
 
+def test_token_files_hold_ids_of_a_large_vocabulary(spark, documents, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # A made-up vocabulary in which word wN has the id N.
+    tokenizer = Tokenizer(models.WordLevel({f"w{k}": k for k in range(70_000)}, unk_token="w0"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    path = scratch_path(spark, "test-tokens")
+    token_files.write_token_files(documents([(1, "w69999 w5 w65541"), (2, "w65536")]), path, str(tmp_path / "words.json"))
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in token_files.read_tokens(spark, path).collect()}
+    assert got == {1: [69_999, 5, 65_541, 2], 2: [65_536, 2]}
+    assert [tuple(r) for r in token_files.find_token(spark, path, 5).collect()] == [(1, 1)]
+    assert token_files.find_token(spark, path, (1 << 17) + 5).count() == 0
+
+
 @pytest.mark.parametrize("length", [64, 4096])
 def test_packing_keeps_every_token_once(documents, odd_rows, length, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK", 20_000)
