@@ -97,3 +97,17 @@ def test_history_stream_with_late_files_and_restart_equals_batch(spark):
     got = H.read_history(spark, out)
     want = H.daily_counts(S.audited_fetches(pages))
     assert _rows(got) == _rows(want)
+
+
+def test_history_counts_fetches_that_arrive_a_year_late(spark):
+    from feedcraft.operators import seo as S
+    from feedcraft.streaming import seo_history as H
+
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/crawled_page.parquet")
+    late = pages.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 365 DAYS"))
+    work = tempfile.mkdtemp(prefix="history-late-")
+    landing, out, ckpt = (os.path.join(work, x) for x in ("landing", "out", "ckpt"))
+    for name, part in (("a", pages), ("b", late)):
+        _land(part, landing, name)
+        H.start_history_stream(spark, landing, out, ckpt, pages.schema, S.audited_sites(pages)).awaitTermination()
+    assert _rows(H.read_history(spark, out)) == _rows(H.daily_counts(S.audited_fetches(pages.unionByName(late))))
