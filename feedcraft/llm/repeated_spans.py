@@ -8,7 +8,8 @@ hash of their first bytes, which puts equal beginnings next to each other.
 
 New batches get an array of their own. Arrays of equal size are merged, so a
 corpus of n batches has log2(n) arrays at most, and a suffix is rewritten as
-often at most. To find long matches, suffixes are merge-joined with the arrays.
+often at most. An array holds how often each beginning occurs, not where: to find
+long matches, the suffixes of all texts are joined with the repeated beginnings.
 """
 
 from __future__ import annotations
