@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedcraft.llm.centroids import cluster_vectors
+from feedcraft.llm.fill_middle import fill_in_middle, original_text
 from feedcraft.llm.labelled import held_out
 from feedcraft.llm.mixing import mix_sources
 from feedcraft.llm.near_duplicates import near_duplicates
@@ -87,3 +89,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being of good quality."""
     scored = score_quality(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "labels"))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut and put together for fill-in-the-middle training, with checksums of both texts."""
+    made = fill_in_middle(_table(spark, tables_dir, "documents"))
+    rebuilt = original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster and its distance from the cluster's centre."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"))
