@@ -15,6 +15,7 @@ from feedcraft.llm.quality_model import KEEP_SCORE, score_quality
 from feedcraft.llm.repeated_spans import remove_repeated_spans
 from feedcraft.llm.rule_anomalies import apply_quality_rules
 from feedcraft.llm.sharding import shard_documents
+from feedcraft.llm.shingle_links import link_similar
 from feedcraft.llm.texts import scratch_path
 from feedcraft.llm.token_files import read_tokens, write_token_files
 from feedcraft.llm.toxicity import TOXIC_SCORE, score_toxicity
@@ -104,3 +105,8 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's cluster and its distance from the cluster's centre."""
     return cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def similar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's component of texts with nearly the same four-word shingles, and whether it stays."""
+    return link_similar(_table(spark, tables_dir, "documents"))
