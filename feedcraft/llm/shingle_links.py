@@ -6,8 +6,9 @@ first with each of the second forms the key of a table, so 96 MinHash values ser
 when the whole sets confirm it.
 
 Every member of a table bucket is compared with the bucket's first one. By the
-triangle inequality, that distance rules out most of the other pairs in the bucket;
-those that stay open are compared as well, unless links already connect them.
+triangle inequality, that distance rules out many of the other pairs in the bucket.
+Texts that stay open are compared once per family of connected buckets, unless
+links connect them already.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ SHINGLE_WORDS = 4
 PERCENT = 80
 # Texts at the threshold meet in no table with a probability of 2 * (1 - 0.8**3)**16, 2 in 100,000.
 COLLECTION, VALUES = 16, 3
-BLOCK = 256
+# Shingles that a task compares with as many others.
+BLOCK = 1 << 20
 
 _FACTORS = np.random.default_rng(12).integers(0, 1 << 63, 2 * COLLECTION * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -122,7 +124,7 @@ def _compared_with_first(candidates: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _open_rows(candidates: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
-    """What is left to compare: ``key``, ``node``, ``component``, and whether the node is ``outside`` its first node's component.
+    """What is left to compare: ``key``, ``node`` and ``component``.
 
     Nodes of one component need no comparison. Nodes whose distances to the first node differ by
     more than a link's greatest distance cannot be linked.
@@ -139,30 +141,44 @@ def _open_rows(candidates: DataFrame, compared: DataFrame, components: DataFrame
     )
     keys = keys.where(F.col("mixed") | (F.col("edge") >= F.col("nearest") - reach))
     wanted = F.when(F.col("outside"), F.col("mixed") | (F.col("distance") <= F.col("edge") + reach)).otherwise(F.col("distance").between(F.col("nearest") - reach, F.col("farthest") + reach))
-    return rows.join(keys, "key").where(wanted).select("key", "node", "component", "outside")
+    return rows.join(keys, "key").where(wanted).select("key", "node", "component")
 
 
-def _once(rows: DataFrame) -> DataFrame:
-    """Of keys with the same nodes, one."""
-    members = rows.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"), F.sum(F.col("outside").cast("int")).alias("n_out"))
-    kept = members.groupBy("members", "n", "n_out").agg(F.min("key").alias("key"))
-    return rows.join(kept.drop("members"), "key")
+def _families(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each open node once, in the ``family`` that shared keys connect it to.
+
+    ``outside`` is true if it is not in the family's largest component. A family's nodes are
+    dealt over ``blocks``, and those outside over ``own_blocks``, of about ``BLOCK`` shingles each.
+    """
+    least = rows.groupBy("key").agg(F.min("node").alias("a"))
+    families = connected_components(rows.join(least, "key").select("a", F.col("node").alias("b")).where("a != b").distinct())
+    sizes = sets.groupBy("node").agg(F.max(F.size("shingles")).cast("long").alias("size"))
+    nodes = rows.select("node", "component").distinct().join(families.withColumnRenamed("component", "family"), "node").join(sizes, "node")
+    nodes = materialize(nodes, "families")
+    parts = nodes.groupBy("family", "component").agg(F.sum("size").alias("size"))
+    whole = parts.groupBy("family").agg(F.max_by("component", "size").alias("home"), F.sum("size").alias("all"), F.max("size").alias("largest"))
+    blocks = [F.ceil((size + 1) / BLOCK).alias(name) for size, name in ((F.col("all"), "blocks"), (F.col("all") - F.col("largest"), "own_blocks"))]
+    return nodes.join(whole.select("family", "home", *blocks), "family").withColumn("outside", F.col("component") != F.col("home")).drop("home", "size")
 
 
 def links_between(left: list[np.ndarray], right: list[np.ndarray], left_part: np.ndarray, right_part: np.ndarray) -> list[tuple[int, int]]:
     """Links between two lists of sets that connect parts not connected yet."""
-    owner = np.repeat(np.arange(len(right)), [len(s) for s in right])
-    flat = np.concatenate(right)
+    values, codes = np.unique(np.concatenate(right), return_inverse=True)
     sizes = np.array([len(s) for s in right])
+    starts = np.cumsum(sizes) - sizes
     names, parts = np.unique(np.concatenate([left_part, right_part]), return_inverse=True)
     root, found = np.arange(len(names)), []
+    marked = np.zeros(len(values), np.uint8)
     for i, own in enumerate(left):
-        others = np.flatnonzero(root[parts[len(left) :]] != root[parts[i]])
-        if not len(others):
+        apart = root[parts[len(left) :]] != root[parts[i]]
+        if not apart.any():
             continue
-        at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
-        shared = np.bincount(owner[own[at] == flat], minlength=len(right))[others]
-        for j in others[100 * shared >= PERCENT * (len(own) + sizes[others] - shared)]:
+        at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+        at = at[values[at] == own]
+        marked[at] = 1
+        shared = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+        marked[at] = 0
+        for j in np.flatnonzero(apart & (100 * shared >= PERCENT * (len(own) + sizes - shared))):
             mine, other = root[parts[i]], root[parts[len(left) + j]]
             if mine != other:
                 root[root == other] = mine
@@ -180,16 +196,14 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": left["node"].to_numpy()[i], "b": right["node"].to_numpy()[j]})
 
 
-def _open_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among what is left to compare: nodes outside with all others of their key, in blocks."""
-    blocks = [F.ceil(F.col(n) / BLOCK) for n in ("n_out", "n")]
-    numbers = [F.explode(F.sequence(F.lit(0).cast("long"), b - 1)) for b in blocks]
-    block = F.xxhash64("node", F.lit(1))
-    asking = rows.where("outside").withColumns({"asks": F.lit(True), "x": F.pmod(block, blocks[0]), "y": numbers[1]})
-    asked = rows.withColumns({"asks": F.lit(False), "y": F.pmod(block, blocks[1]), "x": numbers[0]})
-    names = ["key", "x", "y", "asks", "node", "component"]
+def _open_links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between a family's nodes outside its largest component and all its nodes, block by block."""
+    zero, hashed = F.lit(0).cast("long"), F.xxhash64("node", F.lit(1))
+    asking = nodes.where("outside").withColumns({"asks": F.lit(True), "x": F.pmod(hashed, "own_blocks"), "y": F.explode(F.sequence(zero, F.col("blocks") - 1))})
+    asked = nodes.withColumns({"asks": F.lit(False), "y": F.pmod(hashed, "blocks"), "x": F.explode(F.sequence(zero, F.col("own_blocks") - 1))})
+    names = ["family", "x", "y", "asks", "node", "component"]
     both = asking.select(names).unionByName(asked.select(names)).join(sets, "node")
-    return both.groupBy("key", "x", "y").applyInPandas(_compare, "a long, b long")
+    return both.groupBy("family", "x", "y").applyInPandas(_compare, "a long, b long")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -201,7 +215,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
     A text of one to three words is one shingle. A null or blank text has none and is linked to
     nothing; nor is a row without a ``doc_id``, whose ``component_id`` is null and which is kept.
-    Texts with equal sets are compared once. No task holds more than two blocks of a bucket.
+    Texts with equal sets are compared once. No task holds more than two blocks of a family.
     """
     small_batches(docs.sparkSession)
     signed = docs.select("doc_id", "text").mapInArrow(_signed, "doc_id long, n_shingles long, node long, hashes array<long>")
@@ -216,8 +230,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     compared = _compared_with_first(candidates, sets)
     links = compared.where("linked").select(F.col("first").alias("a"), F.col("node").alias("b"))
     components = connected_components(links)
-    left = materialize(_once(materialize(_open_rows(candidates, compared, components), "open")), "open")
-    more = materialize(_open_links(left, sets), "links")
+    left = materialize(_open_rows(candidates, compared, components), "open")
+    more = materialize(_open_links(_families(left, sets), sets), "links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 

@@ -33,7 +33,7 @@ def chained(text, copies, step):
         yield " ".join(words)
 
 
-@pytest.mark.parametrize("block", [256, 3])
+@pytest.mark.parametrize("block", [1 << 20, 400])
 def test_components_equal_all_pairs_compared(documents, prose, odd_rows, monkeypatch, block):
     monkeypatch.setattr(sl, "BLOCK", block)
     texts = [*chained(prose(3, 150), 25, 2), *chained(prose(4, 90), 12, 3), prose(5, 80), prose(5, 80).upper(), "one TWO three", "One two\tTHREE", "one two", "É a b c", "é a b c"]
