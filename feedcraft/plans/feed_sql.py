@@ -83,6 +83,21 @@ SELECT file, line_no, feed, key, name, brand, price,
        CASE WHEN key IS NULL THEN 'blank_key' ELSE 'no_match' END AS reason
 FROM offers o WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.match_by = o.match_by AND k.key = o.key)"""
 
+# Every unmatched offer's name against all catalog names that share a word with it.
+SUGGESTED_MATCHES_SQL = f"""WITH u AS ({UNMATCHED_OFFERS_SQL}),
+o AS (SELECT DISTINCT name FROM u WHERE name IS NOT NULL),
+c AS (SELECT product_id, name FROM product_text t WHERE language_id = 1 AND {blank_null('name')} IS NOT NULL
+      AND product_id IN (SELECT product_id FROM catalog_product)),
+ow AS (SELECT name, unnest(list_distinct(string_split_regex(lower({trim('name')}), '[\\s\\pZ]+'))) AS word FROM o),
+cw AS (SELECT product_id, unnest(list_distinct(string_split_regex(lower({trim('name')}), '[\\s\\pZ]+'))) AS word FROM c),
+os AS (SELECT name, count(*) AS size FROM ow GROUP BY name), cs AS (SELECT product_id, count(*) AS size FROM cw GROUP BY product_id),
+p AS (SELECT name, product_id, count(*) AS shared FROM ow JOIN cw USING (word) GROUP BY name, product_id),
+s AS (SELECT p.name, p.product_id, shared / (os.size + cs.size - shared) AS similarity
+      FROM p JOIN os USING (name) JOIN cs USING (product_id)),
+best AS (SELECT * FROM s WHERE similarity >= 0.5
+         QUALIFY row_number() OVER (PARTITION BY name ORDER BY similarity DESC, product_id) = 1)
+SELECT u.file, u.line_no, u.feed, u.key, u.name, best.product_id, best.similarity FROM u JOIN best USING (name)"""
+
 _STOCK = f"""WITH {offers_cte(True)}, {KEYS},
 m AS (SELECT o.*, k.product_id,
              row_number() OVER (PARTITION BY k.product_id, o.warehouse_id, o.feed ORDER BY o.file DESC, o.line_no DESC) AS rn

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.operators import feeds as FD
 from feedcraft.operators import matching as M
+from feedcraft.operators import similar_names as SN
 from feedcraft.sources.registry import scan_feed_registry as _registry
 from feedcraft.sources.tables import Tables
 
@@ -58,6 +59,13 @@ def unmatched_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.unmatched_offers(_offers(spark, tables_dir), _keys(spark, tables_dir))
 
 
+def suggest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each unmatched offer, the catalog product whose name shares most words with the offer's."""
+    t = _t(spark, tables_dir)
+    texts = t("product_text", "product_id", "language_id", "name")
+    return SN.suggest_matches(unmatched_offers(spark, tables_dir), t("catalog_product", "product_id"), texts)
+
+
 def import_supplier_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.supplier_stock(_offers(spark, tables_dir, latest_only=True), _keys(spark, tables_dir))
 

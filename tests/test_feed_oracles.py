@@ -12,6 +12,7 @@ CASES = [
     (S.match_direct, Q.DIRECT_MATCHES_SQL),
     (S.match_via_legacy, Q.LEGACY_MATCHES_SQL),
     (S.unmatched_offers, Q.UNMATCHED_OFFERS_SQL),
+    (S.suggest_matches, Q.SUGGESTED_MATCHES_SQL),
     (S.import_supplier_stock, Q.SUPPLIER_STOCK_SQL),
     (S.warehouse_stock, Q.WAREHOUSE_STOCK_SQL),
     (S.match_coverage_by_feed, Q.MATCH_COVERAGE_SQL),
