@@ -9,9 +9,9 @@ follow what a forgiving HTML parser reports for the tags the jobs need:
 * A class condition matches one whitespace-separated class token; an exact
   class condition matches the whole attribute value.
 * A ``>`` inside a quoted attribute value does not end a tag.
-* An element's inner HTML runs to the first closing tag of the same name,
-  however long it is. Text of an element that nests its own tag name is
-  therefore cut at the inner closing tag (a documented limit).
+* The first matching element runs to its own closing tag, with elements of the
+  same name inside counted. In lists of elements, each runs to the next closing
+  tag of its name.
 * Element text is the text nodes each trimmed and joined with nothing, with
   entities decoded once.
 """
@@ -19,7 +19,6 @@ follow what a forgiving HTML parser reports for the tags the jobs need:
 from __future__ import annotations
 
 import re
-from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +27,9 @@ from feedcraft.functions.text import strip_ws
 
 # The rest of a start tag, with quoted values taken whole.
 REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
-# What may stand before an attribute in its start tag: whole quoted values, then no quote.
-BEFORE = r"""(?:[^>"']*+(?:"[^"]*+"|'[^']*+'))*?[^>"']*?"""
+# What may stand before an attribute in its start tag: up to 300 whole quoted values, then no
+# quote. Without that bound, a "<" in front of a script's many strings exhausts the stack.
+BEFORE = r"""(?:[^>"']*+(?:"[^"]*+"|'[^']*+')){0,300}?[^>"']*?"""
 
 
 def _q(value: str) -> str:
@@ -79,7 +79,20 @@ def exists(body: Column, tag: str, *conds: str) -> Column:
 
 def first_inner(body: Column, tag: str, *conds: str) -> Column:
     """Inner HTML of the first matching element ('' when none)."""
-    return F.regexp_extract(body, _element(tag, *conds), 1)
+    inner = F.regexp_extract(body, _element(tag, *conds), 1)
+    rest = F.regexp_extract(body, rf"(?is){start_tag(tag, *conds)}(.*)", 1)
+    return F.when(inner.rlike(rf"(?i)<{tag}[\s/>]"), _to_own_end(rest, tag)).otherwise(inner)
+
+
+def _to_own_end(rest: Column, tag: str) -> Column:
+    """What stands before the closing tag that ends an element, given all that follows its start tag."""
+    parts = F.split(rest, rf"(?i)</{tag}\s*>")
+    opened = F.transform(parts, lambda p: F.size(F.split(p, rf"(?i)<{tag}(?=[\s/>])")) - 1)
+    end = F.aggregate(
+        opened, F.struct(F.lit(1).alias("open"), F.lit(0).alias("parts")),
+        lambda s, n: F.when(s["open"] == 0, s).otherwise(F.struct((s["open"] + n - 1).alias("open"), (s["parts"] + 1).alias("parts"))),
+    )
+    return F.array_join(F.slice(parts, F.lit(1), end["parts"]), f"</{tag}>")
 
 
 def all_inners(body: Column, tag: str, *conds: str) -> Column:
@@ -100,19 +113,10 @@ def escape(c: Column) -> Column:
     return out
 
 
-# Entities decoded in element text and attribute values; the ampersand comes last,
-# so that nothing is decoded twice. Others stay as they are.
-ENTITIES = [
-    *[(f"&{name};", chr(name2codepoint[name])) for name in ("lt", "gt", "quot", "nbsp", "euro", "ndash", "mdash", "hellip", "reg", "trade", "copy", "deg")],
-    ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"), ("&#34;", '"'), ("&#60;", "<"), ("&#62;", ">"), ("&#160;", "\u00a0"), ("&#38;", "&amp;"), ("&amp;", "&"),
-]
-
-
 def decode(c: Column) -> Column:
-    out = c
-    for entity, char in ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Named and numeric character references replaced by their characters, once."""
+    unescape = [F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")]
+    return F.when(c.contains("&"), F.reflect(*unescape, F.replace(c, F.lit("&apos;"), F.lit("&#39;")))).otherwise(c)
 
 
 def text(inner: Column) -> Column:

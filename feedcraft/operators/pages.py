@@ -74,12 +74,15 @@ def _lower_text(body: Column, tag: str, *conds: str) -> Column:
     return F.lower(F.coalesce(H.first_text(body, tag, *conds), F.lit("")))
 
 
-def table_cell(body: Column) -> dict:
-    stock = H.first_text(body, "span", H.has_class("skladem"))
+def stock_quantity(stock: Column) -> Column:
+    """The first number in a stock text, else 1 if it says that the product is in stock, else 0."""
     n = first_digits(stock)
-    qty = F.when((n == 0) & contains_any(F.lower(F.coalesce(stock, F.lit(""))), STOCK_WORDS), 1).otherwise(n)
+    return F.when((n == 0) & contains_any(F.lower(F.coalesce(stock, F.lit(""))), STOCK_WORDS), 1).otherwise(n)
+
+
+def table_cell(body: Column) -> dict:
     return {"sku": H.first_text(body, "td", H.has_class("td_katalog_detail_polozka")), "name": _name(body),
-            "quantity": qty}
+            "quantity": stock_quantity(H.first_text(body, "span", H.has_class("skladem")))}
 
 
 def pattern_sku(body: Column) -> dict:
@@ -149,7 +152,9 @@ def labelled_code(body: Column) -> dict:
 def embedded_json(body: Column) -> dict:
     scripts = H.all_inners(body, "script")
     script = F.get(F.filter(scripts, lambda s: s.contains("dataLayer.push") & s.contains('"product":')), 0)
-    arg = F.regexp_extract(F.coalesce(script, F.lit("")), r"(?s)dataLayer\.push\(\s*(\{.*\})\s*\)", 1)
+    pushes = F.slice(F.split(F.coalesce(script, F.lit("")), r"dataLayer\.push\("), 2, 1_000_000)
+    push = F.coalesce(F.get(F.filter(pushes, lambda p: p.contains('"product":')), 0), F.lit(""))
+    arg = F.regexp_extract(push, r"(?s)^\s*(\{.*\})\s*\)", 1)
     v = F.try_parse_json(F.nullif(arg, F.lit("")))
     product_keys = F.map_keys(F.try_variant_get(v, "$.product", "map<string,variant>"))
     has_price = F.coalesce(F.array_contains(product_keys, "priceWithVat"), F.lit(False))

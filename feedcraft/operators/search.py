@@ -36,7 +36,7 @@ def search_links(search_pages: DataFrame, param: str = "q") -> DataFrame:
     pages = search_pages
     if "term" not in pages.columns:
         pages = pages.withColumn("term", F.url_decode(F.regexp_extract(F.col("url"), rf"[?&]{param}=([^&#]*)", 1)))
-    hrefs = F.filter(F.transform(H.start_tags(F.col("body"), "a", H.attr_present("href")),
+    hrefs = F.filter(F.transform(H.start_tags(H.without_scripts(F.col("body")), "a", H.attr_present("href")),
                                  lambda a: H.attr_value(a, "href")), lambda h: h.isNotNull())
     latest = pages.groupBy("url").agg(
         F.max_by(F.struct("site", "term", "status", "body"), "fetched_at").alias("p")).select("url", "p.*")

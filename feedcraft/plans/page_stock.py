@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions.text import strip_ws
 from feedcraft.operators import descriptions as DS
+from feedcraft.operators import page_profiles as PP
 from feedcraft.operators import pages as PG
 from feedcraft.operators import sitemaps as SM
 from feedcraft.sources.tables import Tables
@@ -156,3 +157,26 @@ d AS (SELECT url, list_filter(l, lambda x, i: list_position(l, x) = i) AS u FROM
 SELECT url, coalesce(u[1], '') AS image_1, coalesce(u[2], u[1], '') AS image_2, coalesce(u[3], u[1], '') AS image_3
 FROM d
 """
+
+
+# The brand site's product pages: article number, heading and stock note.
+BRAND_SITE = PP.PageProfile.from_dict({
+    "sku": [{"tag": "span", "attribute": "class", "value": "article-no"}],
+    "name": [{"tag": "h1"}],
+    "stock": [{"tag": "span", "attribute": "class", "value": "stock-note"}],
+})
+
+
+def _profiled_pages(spark: SparkSession, tables_dir: str, profile: PP.PageProfile) -> DataFrame:
+    fetches = Tables(spark, tables_dir)("brand_page", "url", "term", "status", "body", "fetched_at")
+    return PP.read_pages(fetches.where("term is null"), profile)
+
+
+def extract_with_profile(spark: SparkSession, tables_dir: str, profile: PP.PageProfile = BRAND_SITE) -> DataFrame:
+    """Stock rows of a brand site's product pages, read as the profile says."""
+    return PP.stock_rows(_profiled_pages(spark, tables_dir, profile))
+
+
+def profile_page_counts(spark: SparkSession, tables_dir: str, profile: PP.PageProfile = BRAND_SITE) -> DataFrame:
+    """How many of a brand site's product pages a profile reads, and how many give no SKU."""
+    return PP.page_counts(_profiled_pages(spark, tables_dir, profile))

@@ -22,6 +22,7 @@ CASES = {
         ("<td class='td_katalog_detail_polozka'>K&amp;2</td><span class='skladem'>1 200 ks</span>", ("K&2", "N/A", 1)),
         ("<td class='td_katalog_detail_polozka'>K3</td><span class='skladem'>na dotaz</span>", ("K3", "N/A", 0)),
         ("<!-- <td class='td_katalog_detail_polozka'>K4</td> --><h1>No code</h1>", None),
+        ("<span class='skladem'><span>Sklad</span> <span>3</span> ks</span><td class='td_katalog_detail_polozka'>K&#53;</td>", ("K5", "N/A", 3)),
     ],
     "pattern_sku": [
         ("<strong>Novinka</strong><strong>12.345</strong><strong>SKLADEM</strong><h1 class='product-detail__title'>A</h1>", ("12.345", "A", 1)),
@@ -40,6 +41,7 @@ CASES = {
     ],
     "delivery_phrase": [
         ("<h1>A</h1><span itemprop='sku' class='product-detail-ordernumber'>D1</span><p class='delivery-information'>Sofort verfügbar, 2 Tage</p>", ("D1", "A", 1)),
+        ("<span itemprop='sku' class='product-detail-ordernumber'>D3</span><p class='delivery-information'>Sofort verf&uuml;gbar</p>", ("D3", "N/A", 1)),
         ("<span class='product-detail-ordernumber'>D0</span><span itemprop='sku' class='product-detail-ordernumber'>D2</span>", ("D2", "N/A", 0)),
     ],
     "first_strong": [
@@ -49,6 +51,7 @@ CASES = {
     ],
     "labelled_code": [
         ("<h1>A</h1><div>Obj. kód:&nbsp;<b>L1</b></div><span class='dostupnost'>skladom 0 ks</span>", ("L1", "A", 1)),
+        ("<div>Obj. k&oacute;d: L3</div><span class='dostupnost'>skladom <span>a</span> 3 ks</span>", ("L3", "N/A", 3)),
         ("<div>Obj. kód: L2</div><span class='dostupnost'>do 7 dní</span>", ("L2", "N/A", 0)),
     ],
     "embedded_json": [
@@ -57,6 +60,7 @@ CASES = {
         (pushed('{"code": "J3", "priceWithVat": 5, "codes": [{"quantity": 2.5}]}'), ("J3", "N/A", 1)),
         (pushed('{"code": "J4", "priceWithVat": 5}'), ("J4", "N/A", 0)),
         (pushed('{"code": "J5"}'), None),
+        ("<script>dataLayer.push({\"page\": {\"type\": \"x\"}}); dataLayer.push({\"product\": {\"code\": \"J7\", \"priceWithVat\": 5}}); go();</script>", ("J7", "N/A", 0)),
         (pushed('{"code": "J6", "priceWithVat": '), None),
     ],
     "priced_stock": [
