@@ -77,21 +77,30 @@ def exists(body: Column, tag: str, *conds: str) -> Column:
     return F.coalesce(body.rlike(rf"(?is){start_tag(tag, *conds)}"), F.lit(False))
 
 
+# Elements that a start tag of the same name ends, so that they never hold one another.
+NOT_NESTED = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "title", "script", "style"}
+
+
 def first_inner(body: Column, tag: str, *conds: str) -> Column:
     """Inner HTML of the first matching element ('' when none)."""
     inner = F.regexp_extract(body, _element(tag, *conds), 1)
+    if tag.lower() in NOT_NESTED:
+        return inner
     rest = F.regexp_extract(body, rf"(?is){start_tag(tag, *conds)}(.*)", 1)
-    return F.when(inner.rlike(rf"(?i)<{tag}[\s/>]"), _to_own_end(rest, tag)).otherwise(inner)
+    nested = rf"(?i)<{tag}(?=[\s/>])"
+    # An array of one, so that the page is searched once though the result is used twice.
+    return F.get(F.transform(F.array(inner), lambda i: F.when(i.rlike(nested), _to_own_end(rest, tag, nested)).otherwise(i)), F.lit(0))
 
 
-def _to_own_end(rest: Column, tag: str) -> Column:
+def _to_own_end(rest: Column, tag: str, nested: str) -> Column:
     """What stands before the closing tag that ends an element, given all that follows its start tag."""
     parts = F.split(rest, rf"(?i)</{tag}\s*>")
-    opened = F.transform(parts, lambda p: F.size(F.split(p, rf"(?i)<{tag}(?=[\s/>])")) - 1)
-    end = F.aggregate(
-        opened, F.struct(F.lit(1).alias("open"), F.lit(0).alias("parts")),
-        lambda s, n: F.when(s["open"] == 0, s).otherwise(F.struct((s["open"] + n - 1).alias("open"), (s["parts"] + 1).alias("parts"))),
-    )
+
+    def close(state: Column, part: Column) -> Column:
+        left_open = state["open"] + F.size(F.split(part, nested)) - 2
+        return F.when(state["open"] == 0, state).otherwise(F.struct(left_open.alias("open"), (state["parts"] + 1).alias("parts")))
+
+    end = F.aggregate(parts, F.expr("named_struct('open', 1, 'parts', 0)"), close)
     return F.array_join(F.slice(parts, F.lit(1), end["parts"]), f"</{tag}>")
 
 
@@ -115,8 +124,7 @@ def escape(c: Column) -> Column:
 
 def decode(c: Column) -> Column:
     """Named and numeric character references replaced by their characters, once."""
-    unescape = [F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")]
-    return F.when(c.contains("&"), F.reflect(*unescape, F.replace(c, F.lit("&apos;"), F.lit("&#39;")))).otherwise(c)
+    return F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), F.replace(c, F.lit("&apos;"), F.lit("&#39;")))
 
 
 def text(inner: Column) -> Column:
