@@ -81,21 +81,36 @@ def resolve_manufacturers(new_rows: DataFrame, maker: DataFrame, max_maker_id: i
 
 
 def assign_unique_slugs(new_rows: DataFrame, url_alias: DataFrame) -> DataFrame:
-    """Base slug, or base + '-' + sku when taken by an alias or an earlier row of the batch."""
-    rows = new_rows.select("sku", "file", "line_no", slugify(F.col("name")).alias("base"))
-    taken = url_alias.select(F.col("keyword").alias("base")).distinct().withColumn("_alias", F.lit(True))
-    first = rows.groupBy("base").agg(F.min(F.struct("file", "line_no")).alias("_first"))
-    tagged = rows.join(first, "base").join(taken, "base", "left").withColumn(
-        "_earlier", ~((F.col("file") == F.col("_first.file")) & (F.col("line_no") == F.col("_first.line_no"))))
-    is_taken = F.coalesce(F.col("_alias"), F.lit(False)) | F.col("_earlier")
-    slugged = tagged.select("sku", "file", "line_no", "base",
-                            F.when(is_taken, F.concat("base", F.lit("-"), F.col("sku"))).otherwise(F.col("base"))
-                            .alias("slug"), is_taken.alias("suffixed"))
-    aliases = taken.select(F.col("base").alias("slug"), F.lit(True).alias("_old"))
-    earlier = first.select(F.col("base").alias("slug"), "_first")
-    before = F.coalesce(F.col("_first") < F.struct("file", "line_no"), F.lit(False))
-    return slugged.join(aliases, "slug", "left").join(earlier, "slug", "left").select(
-        "sku", "slug", (F.col("suffixed") & (F.coalesce("_old", F.lit(False)) | before)).alias("clash"), "file", "line_no")
+    """A slug for each row, in ``(file, line_no)`` order: that of its name, or with ``-<sku>`` added if that is taken.
+
+    Taken are all aliases and every slug that an earlier row got. ``clash`` marks rows whose longer
+    slug is taken too; the others' slugs are distinct. After the first row with a name, that name's
+    slug is taken whoever got it, so only first rows depend on others: on earlier ones whose longer
+    slug equals their name's. Such chains are followed step by step; each step makes the slug
+    longer, so there are few.
+    """
+    base = slugify(F.col("name"))
+    rows = new_rows.select("sku", F.struct("file", "line_no").alias("at"), base.alias("base"), F.concat(base, F.lit("-"), F.col("sku")).alias("longer"))
+    aliases = url_alias.select(F.col("keyword").alias("slug")).distinct().withColumn("alias", F.lit(True))
+    first = rows.groupBy("base").agg(F.min("at").alias("first"))
+    known = rows.join(first, "base").join(aliases.withColumnRenamed("slug", "base"), "base", "left")
+    known = known.withColumn("lengthened", F.coalesce("alias", F.lit(False)) | (F.col("at") > F.col("first"))).drop("alias", "first").checkpoint()
+
+    open_rows = known.where("not lengthened").select(F.col("sku").alias("later"), F.col("base").alias("longer"), F.col("at").alias("later_at"))
+    links = known.join(open_rows, "longer").where(F.col("at") < F.col("later_at")).select("sku", "later", "lengthened").checkpoint()
+    reached = step = links.where("lengthened").select(F.col("later").alias("sku")).distinct()
+    while not step.isEmpty():
+        step = links.join(step, "sku").select(F.col("later").alias("sku")).distinct().join(reached, "sku", "left_anti").checkpoint()
+        reached = reached.unionByName(step)
+    known = known.join(reached.withColumn("chained", F.lit(True)), "sku", "left")
+    known = known.withColumn("lengthened", F.col("lengthened") | F.coalesce("chained", F.lit(False))).drop("chained")
+
+    slug = F.when(F.col("lengthened"), F.col("longer")).otherwise(F.col("base"))
+    got = known.select(F.col("base").alias("slug"), "at").unionByName(known.where("lengthened").select(F.col("longer").alias("slug"), "at"))
+    earliest = got.groupBy("slug").agg(F.min("at").alias("earliest"))
+    taken = F.coalesce("alias", F.lit(False)) | (F.col("earliest") < F.col("at"))
+    return known.withColumn("slug", slug).join(aliases, "slug", "left").join(earliest, "slug").select(
+        "sku", "slug", (F.col("lengthened") & taken).alias("clash"), F.col("at.file").alias("file"), F.col("at.line_no").alias("line_no"))
 
 
 def plan_inserts(new_rows: DataFrame, brands: DataFrame, slugs: DataFrame, max_product_id: int | Column) -> DataFrame:
@@ -112,15 +127,20 @@ def plan_inserts(new_rows: DataFrame, brands: DataFrame, slugs: DataFrame, max_p
 
 
 def change_tables(plan: DataFrame, brands: DataFrame, run_ts, language_ids=(1,), store_id: int = 0) -> dict:
-    """The six change tables of an insert plan."""
+    """The six change tables of an insert plan.
+
+    A plan may have an ``image``, a ``gallery`` of further images and a ``description``.
+    """
     ts = F.lit(run_ts).cast("timestamp")
     product = plan.select(
         "product_id", "model", "sku", F.coalesce("ean", F.lit("")).alias("ean"), "quantity", "stock_status_id",
-        F.lit("").alias("image"), "manufacturer_id", "price", F.lit(0).alias("tax_class_id"), "status",
+        F.col("image") if "image" in plan.columns else F.lit("").alias("image"), "manufacturer_id", "price", F.lit(0).alias("tax_class_id"), "status",
         F.to_date(ts).alias("date_available"), ts.alias("date_added"), ts.alias("date_modified"))
     description = plan.select("product_id", F.explode(F.array(*[F.lit(x) for x in language_ids])).alias("language_id"),
-                              "name", F.lit("").alias("description"), "meta_title", "meta_description")
-    image = plan.select("product_id", F.lit("").alias("image"), F.lit(0).alias("sort_order")).where(F.lit(False))
+                              "name", F.col("description") if "description" in plan.columns else F.lit("").alias("description"),
+                              "meta_title", "meta_description")
+    gallery = F.col("gallery") if "gallery" in plan.columns else F.array().cast("array<string>")
+    image = plan.select("product_id", F.posexplode(gallery).alias("pos", "image")).select("product_id", "image", (F.col("pos") + 1).alias("sort_order"))
     store = plan.select("product_id", F.lit(store_id).alias("store_id"))
     slug = plan.select(F.col("product_id").alias("_pid"), "keyword").select(
         F.lit(store_id).alias("store_id"), F.lit(language_ids[0]).alias("language_id"),

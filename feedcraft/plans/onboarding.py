@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedcraft.functions.ranking import global_row_number
 from feedcraft.operators import changes as CH
 from feedcraft.operators import feeds as FD
 from feedcraft.operators import matching as M
@@ -99,8 +100,8 @@ def run_onboarding(spark: SparkSession, tables_dir: str, out_dir: str, commit: b
                    catalog_dir: str | None = None, run_ts: dt.datetime | None = None) -> int:
     """Plan inserts; write the six change tables (and a new catalog snapshot when committing).
 
-    ``catalog_dir`` points at a catalog snapshot folder (with ``catalog_product``,
-    ``url_alias`` and ``maker``) to plan against instead of the tables folder.
+    ``catalog_dir`` points at a catalog snapshot folder, as a committed run writes it, to
+    plan against instead of the tables folder.
     Returns the number of planned products. A dry run only writes the plan.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
@@ -111,26 +112,36 @@ def run_onboarding(spark: SparkSession, tables_dir: str, out_dir: str, commit: b
     plan.write.mode("overwrite").parquet(f"{out_dir}/plan")
     plan = spark.read.parquet(f"{out_dir}/plan")
     n = plan.count()
-    tables = CH.change_tables(plan, brands, run_ts)
-    if not commit:
-        return n
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/changes/{name}")
-    snap = f"{out_dir}/catalog"
-    CH.commit_snapshot(cat("catalog_product"), spark.read.parquet(f"{out_dir}/changes/product"), "product_id") \
-        .write.mode("overwrite").parquet(f"{snap}/catalog_product.parquet")
-    alias = cat("url_alias")
-    max_alias = _max_id(alias, "seo_url_id")
-    new_alias = spark.read.parquet(f"{out_dir}/changes/slug")
-    from feedcraft.functions.ranking import global_row_number
-
-    new_alias = global_row_number(new_alias, ["query"], "seo_url_id", start=max_alias + 1)
-    alias.unionByName(new_alias.select(*alias.columns)).write.mode("overwrite").parquet(f"{snap}/url_alias.parquet")
-    cat("maker").unionByName(spark.read.parquet(f"{out_dir}/changes/manufacturer").select(*cat("maker").columns)) \
-        .write.mode("overwrite").parquet(f"{snap}/maker.parquet")
+    if commit:
+        write_changes(cat, plan, brands, out_dir, run_ts)
     return n
 
 
+def write_changes(catalog: Tables, plan: DataFrame, brands: DataFrame, out_dir: str, run_ts: dt.datetime) -> None:
+    """Write a plan's six change tables, then a new catalog snapshot that holds them."""
+    for name, df in CH.change_tables(plan, brands, run_ts).items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/changes/{name}")
+
+    def change(name: str) -> DataFrame:
+        return catalog.spark.read.parquet(f"{out_dir}/changes/{name}")
+
+    alias = catalog("url_alias")
+    slugs = global_row_number(change("slug"), ["query"], "seo_url_id", start=_max_id(alias, "seo_url_id") + 1)
+    snapshot = {
+        "catalog_product": CH.commit_snapshot(catalog("catalog_product"), change("product"), "product_id"),
+        "product_text": _appended(catalog("product_text"), change("description")),
+        "product_image": _appended(catalog("product_image"), change("image")),
+        "url_alias": _appended(alias, slugs),
+        "maker": _appended(catalog("maker"), change("manufacturer")),
+    }
+    for name, df in snapshot.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/catalog/{name}.parquet")
+
+
+def _appended(table: DataFrame, rows: DataFrame) -> DataFrame:
+    return table.unionByName(rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema]))
+
+
 def explode_gallery(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedcraft.plans.product_records import products_from_sheets
 

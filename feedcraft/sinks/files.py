@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Stock file header per column (name, quantity, URL, optional price).
@@ -27,7 +27,17 @@ def write_stock_csv(rows: DataFrame, out_dir: str, sep: str = ";") -> None:
          .csv(f"{out_dir}/{sub}"))
 
 
+# Every cell is quoted, so that line breaks, quotes and spaces in descriptions survive.
+PRODUCT_CSV = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_product_csv(records: DataFrame, path: str) -> None:
-    """All fields quoted; multi-line HTML stays inside quotes."""
-    (records.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Product records as CSV text; NULL becomes an empty cell."""
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in records.columns]
+    records.select(*cells).write.options(**PRODUCT_CSV).csv(path)
+
+
+def read_product_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Product records as ``write_product_csv`` wrote them, all cells as text."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.options(**PRODUCT_CSV, multiLine=True).schema(schema).csv(path).fillna("")

@@ -43,3 +43,9 @@ def report_issues(files: DataFrame) -> DataFrame:
     )
     unread = F.array(issue("unreadable", F.lit(None), F.lit("error"), F.lit(None).cast("string")))
     return parsed.select("path", F.col("r.timestamp").alias("run_ts"), F.inline(F.when(broken, unread).otherwise(F.array_distinct(found))))
+
+
+def seo_runs(files: DataFrame) -> DataFrame:
+    """``path``, ``site`` and ``run_ts`` of each readable SEO report, issues or not."""
+    parsed = files.select("path", F.from_json("body", "timestamp TIMESTAMP, site_url STRING").alias("r"))
+    return parsed.select("path", F.col("r.site_url").alias("site"), F.col("r.timestamp").alias("run_ts")).where("site is not null and run_ts is not null")
