@@ -15,9 +15,9 @@ from pyspark.sql import Window as W
 from feedcraft.llm.texts import WORD_PATTERN, materialize
 
 SHARDS = 8
-# Small groups are placed in this many bundles; a group above 1/PIECES of a shard is placed in pieces.
+# Small groups are placed in this many bundles; a group above 1/LARGE of a shard is placed by itself.
 BUNDLES = 8192
-PIECES = 64
+LARGE = 64
 SLOT_ROWS = 50_000
 # Bytes count most: shards are read and stored by the byte.
 WEIGHTS = np.array([1.0, 0.05, 0.05])
@@ -40,8 +40,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Returns the columns of ``docs`` with ``shard`` (from 0), ``slot`` (gapless from
     0 in each shard) and ``size`` (UTF-8 bytes of ``text`` plus one separator; a
     null text is empty). Columns of these names are replaced. Equal texts go to
-    one shard, unless there are so many that they would fill a good part of it;
-    such a group is split by ``doc_id``. Null ids and repeated rows are ordinary
+    one shard, unless they hold more bytes than a shard does; such a group is
+    split by ``doc_id`` into as few pieces as fit. Null ids and repeated rows are ordinary
     rows.
 
     What the placing step sees is bounded: small groups are bundled by hash.
@@ -53,9 +53,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("rows")]
     total = needs.agg(*sums).first()
-    part = F.greatest(*[F.col(c) / F.lit(max(total[c] or 0, 1)) for c in ("size", "words", "rows")]) * shards * PIECES
-    # At most 3 * shards * PIECES groups can be this large.
-    large = {r["key"]: r["pieces"] for r in needs.groupBy("key").agg(*sums).where(part > 1).select("key", F.ceil(part).cast("int").alias("pieces")).collect()}
+    part = F.greatest(*[F.col(c) / F.lit(max(total[c] or 0, 1)) for c in ("size", "words", "rows")]) * shards * LARGE
+    pieces = F.ceil(F.col("size") * shards / F.lit(max(total["size"] or 0, 1)))
+    # At most 3 * shards * LARGE groups can be this large.
+    large = {r["key"]: r["pieces"] for r in needs.groupBy("key").agg(*sums).where(part > 1).select("key", pieces.cast("int").alias("pieces")).collect()}
     spark = docs.sparkSession
     pieces = F.broadcast(spark.createDataFrame(list(large.items()), "_key long, _pieces int"))
 

@@ -103,6 +103,19 @@ def test_cuts_are_the_cheapest():
         assert spent == min(best[i] for i in range(12) if places[-1] - places[i] <= 12)
 
 
+def test_equal_texts_share_a_shard_if_they_fit(documents, prose):
+    copies = {"few": 41, "many": 250, "most": 900}  # the last ones hold more bytes than a shard
+    rows = [(k, prose(k, 40)) for k in range(1200)]
+    rows += [(10_000 * n + k, prose(90_000 + n, 40)) for n, c in enumerate(copies.values(), 1) for k in range(c)]
+    placed = sharding.shard_documents(documents(rows)).collect()
+    spread = [len({r["shard"] for r in placed if r["doc_id"] // 10_000 == n}) for n in (1, 2, 3)]
+    total = sum(r["size"] for r in placed)
+    share = [sum(r["size"] for r in placed if r["doc_id"] // 10_000 == n) * 8 / total for n in (1, 2, 3)]
+    assert spread[:2] == [1, 1] and 1 < spread[2] <= -(-share[2] // 1)
+    size = [sum(r["size"] for r in placed if r["shard"] == s) for s in range(8)]
+    assert max(size) < 1.02 * min(size)
+
+
 def test_shards_hold_equal_bytes_and_all_rows(documents, prose, odd_rows):
     rows = [*odd_rows, *[(k, prose(k, 50 + k % 90)) for k in range(100, 900)], *[(k, prose(0, 200)) for k in range(1000, 1400)], (None, "x")]
     placed = sharding.shard_documents(documents(rows).withColumn("shard", F.lit("old"))).collect()
