@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "feed_row", "feed_config", "catalog_product", "product_text", "product_image", "product_category",
     "url_alias", "maker", "legacy_sku", "price_change", "spec_sheet_row", "crawled_page",
+    "image_request", "price_override", "landed_file", "brand_page",
 ]
 
 
