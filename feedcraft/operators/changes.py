@@ -20,6 +20,7 @@ from feedcraft.functions.numbers import MONEY, price_prefix
 from feedcraft.functions.ranking import global_row_number
 from feedcraft.functions.slugs import slugify
 from feedcraft.functions.text import strip_ws
+from feedcraft.session import checkpointed
 
 META_MAX = 255
 STAGED_STOCK_STATUS = 5
@@ -94,13 +95,13 @@ def assign_unique_slugs(new_rows: DataFrame, url_alias: DataFrame) -> DataFrame:
     aliases = url_alias.select(F.col("keyword").alias("slug")).distinct().withColumn("alias", F.lit(True))
     first = rows.groupBy("base").agg(F.min("at").alias("first"))
     known = rows.join(first, "base").join(aliases.withColumnRenamed("slug", "base"), "base", "left")
-    known = known.withColumn("lengthened", F.coalesce("alias", F.lit(False)) | (F.col("at") > F.col("first"))).drop("alias", "first").checkpoint()
+    known = checkpointed(known.withColumn("lengthened", F.coalesce("alias", F.lit(False)) | (F.col("at") > F.col("first"))).drop("alias", "first"))
 
     open_rows = known.where("not lengthened").select(F.col("sku").alias("later"), F.col("base").alias("longer"), F.col("at").alias("later_at"))
-    links = known.join(open_rows, "longer").where(F.col("at") < F.col("later_at")).select("sku", "later", "lengthened").checkpoint()
+    links = checkpointed(known.join(open_rows, "longer").where(F.col("at") < F.col("later_at")).select("sku", "later", "lengthened"))
     reached = step = links.where("lengthened").select(F.col("later").alias("sku")).distinct()
     while not step.isEmpty():
-        step = links.join(step, "sku").select(F.col("later").alias("sku")).distinct().join(reached, "sku", "left_anti").checkpoint()
+        step = checkpointed(links.join(step, "sku").select(F.col("later").alias("sku")).distinct().join(reached, "sku", "left_anti"))
         reached = reached.unionByName(step)
     known = known.join(reached.withColumn("chained", F.lit(True)), "sku", "left")
     known = known.withColumn("lengthened", F.col("lengthened") | F.coalesce("chained", F.lit(False))).drop("chained")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions import html as H
 from feedcraft.functions.text import contains_any, first_digits, strip_ws
+from feedcraft.sources.registry import written_broadcast
 
 STOCK_WORDS = ["skladem", "skladom", "ano", "ihned", "verfügbar", "in stock", "available"]
 
@@ -249,8 +250,8 @@ def crawl_stock(crawled_page: DataFrame, site_profiles: DataFrame | None = None,
 
     One projection computes the fields under a CASE on the site's profile,
     so the page bodies are scanned once for all profiles. The site → profile
-    table has one row per site; adaptive execution broadcasts it from its
-    measured size. Only the extracted fields are shuffled to keep each URL's
+    table has one row per site; it is computed first and broadcast, so that
+    pages are not shuffled by site. Only the extracted fields are shuffled to keep each URL's
     newest fetch.
     """
     fetches = crawled_page.select("site", "url", "fetched_at", "status", "body")
@@ -258,10 +259,7 @@ def crawl_stock(crawled_page: DataFrame, site_profiles: DataFrame | None = None,
         fetches.where(good_fetch(F.col("status"), F.col("body"))))
     if profiles is not None:
         sp = sp.where(F.col("profile").isin(profiles))
-    # The site → profile table is derived from the pages, so its size is only
-    # known once computed: adaptive execution broadcasts it at runtime when its
-    # measured size is small (one row per site), else keeps a shuffle join.
-    tagged = fetches.where(good_fetch(F.col("status"), F.col("body"))).join(sp, "site").withColumn(
+    tagged = fetches.where(good_fetch(F.col("status"), F.col("body"))).join(written_broadcast(sp), "site").withColumn(
         "_body", F.when(F.col("profile").isin(list(SCRIPT_PROFILES)), F.col("body"))
         .otherwise(H.without_scripts(F.col("body"))))
     cols = profile_columns(F.col("profile"), F.col("_body"), profiles)
@@ -314,7 +312,7 @@ def supplier_fetches(crawled_page: DataFrame, site_profiles: DataFrame | None =
     fetches = crawled_page.select("site", "url", "fetched_at", "status", "body")
     sp = site_profiles if site_profiles is not None else detect_site_profiles(
         fetches.where(good_fetch(F.col("status"), F.col("body"))))
-    return fetches.join(sp.select("site"), "site", "left_semi")
+    return fetches.join(written_broadcast(sp.select("site")), "site", "left_semi")
 
 
 def extract_specs(crawled_page: DataFrame, site_profiles: DataFrame | None = None) -> DataFrame:

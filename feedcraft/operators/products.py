@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedcraft.functions.numbers import NUMBER_RE
 from feedcraft.functions.text import contains_any, strip_ws, trimmed_or_null
 from feedcraft.functions.rows import one_per_key
+from feedcraft.sources.registry import written_broadcast
 
 DEALER_HEADERS = {"sku": "Item ID", "brand": "Značka", "name": "Popis", "discontinued": "Ukončené",
                   "stock": "Sklad", "price": "Cena (Dealer)", "ean": "EAN"}
@@ -33,12 +34,12 @@ def dealer_rows(feed_row: DataFrame) -> DataFrame:
     has_all = F.forall(F.array(*[F.lit(h) for h in REQUIRED_DEALER_HEADERS]),
                        lambda h: F.map_contains_key("fields", h))
     feeds = feed_row.groupBy("feed").agg(F.bool_or(has_all).alias("ok")).where("ok").select("feed")
-    rows = one_per_key(feed_row.join(feeds, "feed", "left_semi"), ["file", "line_no"])
+    rows = feed_row.join(written_broadcast(feeds), "feed", "left_semi")
 
     def cell(role):
         return F.try_element_at(F.col("fields"), F.lit(DEALER_HEADERS[role]))
 
-    return rows.select(
+    cells = rows.select(
         "feed", "file", "line_no",
         strip_ws(cell("sku")).alias("sku"),
         strip_ws(cell("brand")).alias("brand"),
@@ -48,6 +49,7 @@ def dealer_rows(feed_row: DataFrame) -> DataFrame:
         cell("price").alias("price_raw"),
         cell("ean").alias("ean_raw"),
     )
+    return one_per_key(cells, ["file", "line_no"])
 
 
 def _valid() -> Column:

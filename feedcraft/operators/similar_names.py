@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcraft.functions.text import strip_ws
+from feedcraft.session import checkpointed
 
 MIN_SIMILARITY = 0.5
 # Keeps rounding errors from pushing a bound past a whole number.
@@ -46,10 +47,10 @@ def most_similar(asked: DataFrame, catalog: DataFrame, least: float = MIN_SIMILA
         catalog.select("words", F.col("product_id").cast("bigint"), F.lit(False).alias("asked"))
     )
     # Equal names meet here, so a name listed many times is looked up once, or not at all.
-    names = both.groupBy("words").agg(F.min("product_id").alias("product_id"), F.bool_or("asked").alias("asked")).checkpoint()
+    names = checkpointed(both.groupBy("words").agg(F.min("product_id").alias("product_id"), F.bool_or("asked").alias("asked")))
     same = names.where("asked and product_id is not null").select("words", "product_id", F.lit(1.0).alias("similarity"))
 
-    entries = _lookup_words(names, least).checkpoint()
+    entries = checkpointed(_lookup_words(names, least))
     known = entries.where("product_id is not null").select("word", "size", F.col("place").alias("known_place"), F.col("words").alias("known"), "product_id")
     sizes = F.sequence(F.ceil(F.col("size") * least - ROUNDING), F.floor(F.col("size") / least + ROUNDING)).cast("array<int>")
     wanted = entries.where("asked and product_id is null").select("word", "place", "words", F.col("size").alias("own_size"), F.explode(sizes).alias("size"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedcraft.session import checkpointed
 from feedcraft.sources import csv_files as C
 from feedcraft.sources.tables import Tables
 
@@ -32,7 +33,7 @@ def feed_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_feed_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Read all files once and write ``records`` (a folder per feed), ``set_aside`` and ``counts`` under ``out_dir``."""
     read, files = _read(spark, tables_dir)
-    read = read.checkpoint()
+    read = checkpointed(read)
     C.feed_records(read).write.partitionBy("feed").parquet(f"{out_dir}/records")
     C.set_aside(read).write.parquet(f"{out_dir}/set_aside")
     C.records_per_file(read, files).write.parquet(f"{out_dir}/counts")

@@ -13,7 +13,7 @@ from feedcraft.functions.text import strip_ws
 from feedcraft.operators import changes, sheets
 from feedcraft.plans.onboarding import max_id, write_changes
 from feedcraft.plans.product_records import default_brand, describe_from_sheets, products_from_sheets
-from feedcraft.session import ensure_checkpoint_dir
+from feedcraft.session import checkpointed
 from feedcraft.sinks.files import write_product_csv
 from feedcraft.sources.tables import Tables
 
@@ -26,8 +26,7 @@ def _new_records(spark: SparkSession, tables_dir: str, catalog: Tables) -> DataF
     listed = t("price_override", "pos", "sku", "price").withColumnRenamed("sku", "key")
     photos = t("landed_file", "type", "path").where("type = 'photo'").select(F.col("path").alias("rel"), "path")
     records = sheets.attach_image_files(sheets.apply_price_overrides(products_from_sheets(spark, tables_dir), listed), photos)
-    ensure_checkpoint_dir(spark)
-    rows = changes.new_products(records.withColumnRenamed("row_no", "line_no"), catalog("catalog_product", "sku")).checkpoint()
+    rows = checkpointed(changes.new_products(records.withColumnRenamed("row_no", "line_no"), catalog("catalog_product", "sku")))
     slugs = changes.assign_unique_slugs(rows, catalog("url_alias", "keyword")).select("sku", "slug", "clash")
     return rows.join(slugs, "sku")
 
@@ -67,7 +66,7 @@ def run_sheet_onboarding(spark: SparkSession, tables_dir: str, out_dir: str, com
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     catalog = Tables(spark, catalog_dir or tables_dir)
-    records = _new_records(spark, tables_dir, catalog).checkpoint()
+    records = checkpointed(_new_records(spark, tables_dir, catalog))
     brand = default_brand(spark, tables_dir)
     maker = catalog("maker", "manufacturer_id", "name")
     brands = changes.resolve_manufacturers(records.withColumn("brand", F.lit(brand)), maker, max_id(maker, "manufacturer_id"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from feedcraft.session import checkpointed
+
 # Largest registry broadcast to every task. A feed row is a few hundred bytes.
 MAX_BROADCAST_FEEDS = 100_000
 
@@ -29,6 +31,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FEEDS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def written_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FEEDS) -> DataFrame:
+    """Compute a small derived table once, then broadcast it if it holds at most ``max_rows`` rows.
+
+    For lists of feeds or sites that large tables are narrowed to: without a broadcast,
+    their rows would be shuffled by feed or site, where a few keys hold most of them.
+    """
+    return bounded_broadcast(checkpointed(df), max_rows)
+
+
 def broadcast_per_feed(df: DataFrame, feed_config: DataFrame, max_rows: int = MAX_BROADCAST_FEEDS) -> DataFrame:
     """Broadcast a table with at most one row per registered feed when the registry is small.
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from feedcraft.plans import catalog_audit, onboarding, page_stock, price_runs, seo_audit, supplier_feeds
+from feedcraft.plans import catalog_audit, onboarding, page_stock, price_runs, product_records, seo_audit, supplier_feeds
 
 JOBS = [
     catalog_audit.completeness_by_manufacturer, catalog_audit.audit_products, supplier_feeds.import_supplier_stock,
@@ -45,6 +45,25 @@ def test_page_bodies_never_cross_a_shuffle(spark, sf001, job):
     assert not [i for i in inputs if re.search(r"\bbody#", i)]
 
 
+@pytest.fixture
+def no_small_broadcasts(spark):
+    """Tables are small in tests; with this limit the planner treats them as the large ones they stand for."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", BODY_JOBS, ids=[j.__name__ for j in BODY_JOBS])
+def test_page_bodies_of_large_tables_never_cross_a_shuffle(spark, sf001, no_small_broadcasts, job):
+    assert not [i for i in exchange_inputs(formatted(job(spark, sf001))) if re.search(r"\bbody#", i)]
+
+
+@pytest.mark.parametrize("job", [onboarding.prepare_products, onboarding.new_products, onboarding.resolve_manufacturers, product_records.products_by_brand])
+def test_cell_maps_of_large_feeds_never_cross_a_shuffle(spark, sf001, no_small_broadcasts, job):
+    assert not [i for i in exchange_inputs(formatted(job(spark, sf001))) if re.search(r"\bfields#", i)]
+
+
 def test_feed_rows_are_not_shuffled_by_feed(spark, sf001):
     """Rows (with their cell maps) may move by (file, line_no), never by feed, where one feed is large."""
     plan = formatted(supplier_feeds.normalize_feed_rows(spark, sf001))
