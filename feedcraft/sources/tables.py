@@ -28,41 +28,3 @@ class Tables:
 
     def __call__(self, name: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.dir, name, list(columns) or None)
-
-    # Supplier feeds
-    def feed_row(self) -> DataFrame:
-        return self("feed_row")
-
-    def feed_config(self) -> DataFrame:
-        return self("feed_config")
-
-    # Catalog
-    def catalog_product(self) -> DataFrame:
-        return self("catalog_product")
-
-    def product_text(self) -> DataFrame:
-        return self("product_text")
-
-    def product_image(self) -> DataFrame:
-        return self("product_image")
-
-    def product_category(self) -> DataFrame:
-        return self("product_category")
-
-    def url_alias(self) -> DataFrame:
-        return self("url_alias")
-
-    def maker(self) -> DataFrame:
-        return self("maker")
-
-    def legacy_sku(self) -> DataFrame:
-        return self("legacy_sku")
-
-    def price_change(self) -> DataFrame:
-        return self("price_change")
-
-    def spec_sheet_row(self) -> DataFrame:
-        return self("spec_sheet_row")
-
-    def crawled_page(self) -> DataFrame:
-        return self("crawled_page")
