@@ -30,7 +30,7 @@ def quantized(vectors: DataFrame) -> DataFrame:
 def block_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int = TOP, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best vectors of each query, ties to the smaller id; a query never finds itself.
 
-    Returns query ids, vector ids and scores. ``ids`` ascend.
+    Returns the queries' positions, vector ids and scores. ``ids`` ascend.
     """
     starts = np.arange(0, len(ids), block)
     top, bottom = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
@@ -53,7 +53,7 @@ def block_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vecto
             first = np.lexsort((names, -scores), axis=1)[:, :k]
             best[q], found[q] = np.take_along_axis(scores, first, 1), np.take_along_axis(names, first, 1)
     row, column = np.nonzero(np.isfinite(best))
-    return query_ids[row], found[row, column], best[row, column].astype(np.int64)
+    return row, found[row, column], best[row, column].astype(np.int64)
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
@@ -62,13 +62,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
     Both tables have ``vec_id`` and ``embedding``; a query is not compared with the
     vector of its own id. Components are scaled by 1,024 and rounded down.
     Vectors of different lengths are compared over the shorter one's components.
-    Of rows that repeat a ``vec_id``, each counts as a vector. Scores are exact up
+    Of rows that repeat a ``vec_id``, each counts as a vector, and as a query with a ranking of its own. Scores are exact up
     to 2**53. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Vectors and queries meet in tasks of bounded size: a range of vectors with a
     group of queries.
     """
     rows, asked = quantized(vectors), quantized(queries)
+    asked = asked.withColumn("copy", F.row_number().over(W.partitionBy("vec_id").orderBy("vector")))
     n_ranges = max(1, -(-rows.count() // RANGE))
     n_groups = max(1, -(-asked.count() // QUERIES))
     part, group = F.pmod(F.floor(F.col("vec_id") / BLOCK), F.lit(n_ranges)), F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))
@@ -77,14 +78,15 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
 
     def search(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(wanted):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"query_id": [], "copy": [], "vec_id": [], "score": []}).astype("int64")
         own = own.sort_values("vec_id")
         width = max(own["vector"].map(len).max(), wanted["vector"].map(len).max())
-        found = block_top(wanted["vec_id"].to_numpy(), _matrix(wanted["vector"], width), own["vec_id"].to_numpy(), _matrix(own["vector"], width), k)
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
+        row, ids, scores = block_top(wanted["vec_id"].to_numpy(), _matrix(wanted["vector"], width), own["vec_id"].to_numpy(), _matrix(own["vector"], width), k)
+        query = wanted[["vec_id", "copy"]].to_numpy()[row]
+        return pd.DataFrame({"query_id": query[:, 0], "copy": query[:, 1], "vec_id": ids, "score": scores})
 
-    best = left.groupBy("range", "group").cogroup(right.groupBy("range", "group")).applyInPandas(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = left.groupBy("range", "group").cogroup(right.groupBy("range", "group")).applyInPandas(search, "query_id long, copy long, vec_id long, score long")
+    rank = F.row_number().over(W.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -174,5 +174,13 @@ def test_top_matches_equal_all_scores(spark, monkeypatch):
     assert vector_search.top_matches(few.limit(0), few).count() == 0
 
 
+def test_repeated_query_rows_have_rankings_of_their_own(spark):
+    rows = [(k, [k / 8, 1.0]) for k in range(8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [-1.0, 0.0])], table.schema)
+    got = sorted((r["rank"], r["vec_id"]) for r in vector_search.top_matches(table, asked, 2).collect())
+    assert got == [(1, 1), (1, 7), (1, 7), (2, 2), (2, 6), (2, 6)]
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(default_tokenizer())
