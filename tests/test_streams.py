@@ -99,6 +99,67 @@ def test_history_stream_with_late_files_and_restart_equals_batch(spark):
     assert _rows(got) == _rows(want)
 
 
+def _feed_rows(spark, rows):
+    """Made-up feed rows of (snapshot day, line, cells)."""
+    return spark.createDataFrame(
+        [("f", f"f/{day}/0.csv", line, f"2026-01-{day:02d}", cells) for day, line, cells in rows],
+        "feed string, file string, line_no bigint, day string, fields map<string,string>",
+    ).selectExpr("feed", "file", "line_no", "cast(day as timestamp) snapshot_ts", "cast(day as timestamp) landed_at", "fields")
+
+
+def _one_feed(spark):
+    """Made-up settings of one feed."""
+    return spark.createDataFrame(
+        [("f", True, "u", ";", None, {"sku": "SKU", "quantity": "Q"}, "sku", 2, None)],
+        "name string, enabled boolean, csv_url string, delimiter string, quote_char string, "
+        "columns map<string,string>, match_by string, warehouse_id int, price_vat_rate decimal(6,4)")
+
+
+def test_headers_of_older_snapshots_count_after_folding(spark):
+    cfg = _one_feed(spark)
+    # Every third snapshot, the newest one too, has no quantity header.
+    drops = [_feed_rows(spark, [(day, line, {"SKU": f"{line}"} | ({} if day % 3 == 0 else {"Q": f"{day}"})) for line in range(2, 5)])
+             for day in range(1, 10)]
+    work = tempfile.mkdtemp(prefix="refresh-fold-")
+    landing, state, ckpt = (os.path.join(work, x) for x in ("landing", "state", "ckpt"))
+    for i, rows in enumerate(drops):
+        _land(rows, landing, f"part-{i}")
+        if i in (4, 8):  # two runs, so one restart
+            SR.start_stock_refresh(spark, landing, cfg, state, ckpt, rows.schema, max_files=1, fold_every=2).awaitTermination()
+    every = drops[0]
+    for rows in drops[1:]:
+        every = every.unionByName(rows)
+    got = _rows(SR.current_stock(spark, state, cfg))
+    assert got == _rows(SR.latest_snapshot_offers(every, cfg))
+    assert [(r[1], r[2], r[4]) for r in got] == [("f/9/0.csv", line, 0) for line in range(2, 5)]
+    # A fold removes what the one before it had replaced, if the same run wrote it.
+    assert [f for f in sorted(os.listdir(f"{state}/stock")) if f.startswith("batch")] == [f"batch={k}" for k in (2, 3, 4, 6, 7, 8)]
+
+
+def test_a_day_closes_once_and_later_fetches_are_kept_apart(spark):
+    from feedcraft.streaming import seo_history as H
+
+    def fetches(*days):  # made-up fetches that failed, so that each has one error
+        return spark.createDataFrame([("s", f"https://s/{i}", d) for i, d in enumerate(days)], "site string, url string, d string").selectExpr(
+            "site", "url", "url final_url", "500 status", "cast(d as timestamp) fetched_at", "cast(null as string) body",
+            "0L bytes", "cast(null as string) content_type")
+
+    work = tempfile.mkdtemp(prefix="history-closed-")
+    landing, out, ckpt = (os.path.join(work, x) for x in ("landing", "out", "ckpt"))
+    sites = spark.createDataFrame([("s",)], "site string")
+    for i, days in enumerate([["2026-01-01", "2026-01-02"], ["2026-01-01", "2026-01-05"], ["2026-01-01", "2026-01-05"], ["2026-01-09"]]):
+        rows = fetches(*days)
+        _land(rows, landing, f"part-{i}")
+        H.start_history_stream(spark, landing, out, ckpt, rows.schema, sites, wait_days=2).awaitTermination()
+
+    def counts(df):
+        return sorted((str(r["day"])[8:], r["pages"], r["errors"], r["batch"]) for r in df.collect())
+
+    assert counts(H.closed_days(spark, out)) == [("01", 2, 2, 1), ("02", 1, 1, 1), ("05", 2, 2, 3)]
+    assert counts(H.late_fetches(spark, out)) == [("01", 1, 1, 2)]
+    assert sorted((str(r["day"])[8:], r["pages"]) for r in H.read_history(spark, out).collect()) == [("01", 3), ("02", 1), ("05", 2), ("09", 1)]
+
+
 def test_history_counts_fetches_that_arrive_a_year_late(spark):
     from feedcraft.operators import seo as S
     from feedcraft.streaming import seo_history as H
