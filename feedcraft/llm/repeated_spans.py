@@ -6,25 +6,26 @@ of some window of ``LENGTH`` bytes. Equal windows choose the same place, so a
 repeated passage always meets in the array. Suffixes stand in the order of a
 hash of their first bytes, which puts equal beginnings next to each other.
 
-New batches get an array of their own. Arrays of equal size are merged, so a
-corpus of n batches has log2(n) arrays at most, and a suffix is rewritten as
-often at most. An array holds how often each beginning occurs, not where: to find
-long matches, the suffixes of all texts are joined with the repeated beginnings.
+New batches get an array of their own, which is matched with itself and with the
+array of every level; texts that came before are not indexed again. Then arrays of
+equal size are merged, so a corpus of n batches has log2(n) levels at most, and a
+suffix is rewritten as often at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedcraft.llm.texts import materialize, slices, small_batches
+from feedcraft.llm.texts import materialize, scratch_path, slices, small_batches
 
 LENGTH = 200
 GRAM = 48
@@ -157,34 +158,49 @@ def index_suffixes(docs: DataFrame) -> DataFrame:
 class SuffixFamily:
     """Suffix arrays whose sizes double from one level to the next.
 
-    A row of an array stands for all suffixes with the same beginning: how many
-    there are, and the least and greatest hash of what they cover.
+    A row is a suffix: its text's key, where it starts, and the hashes of its
+    first bytes (``gram``) and of what it covers (``span``).
     """
 
-    spark: SparkSession
     levels: dict[int, DataFrame] = field(default_factory=dict)
-
-    def add(self, rows: DataFrame) -> None:
-        """Add a batch of suffix rows, merging arrays of equal size."""
-        level, new = 0, rows.select("gram", "n", F.col("span").alias("low"), F.col("span").alias("high"))
+    matches: list[DataFrame] = field(default_factory=list)
+
+    def add(self, array: DataFrame) -> None:
+        """Match a new batch's array with itself and with every level, then merge arrays of equal size."""
+        new = _beginnings(array)
+        self.matches.append(new.where("n > 1").drop("n"))
+        for older in self.levels.values():
+            old = _beginnings(older).select("gram", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
+            both = new.join(old.hint("merge"), "gram")
+            self.matches.append(both.select("gram", F.least("low", "old_low").alias("low"), F.greatest("high", "old_high").alias("high")))
+        level = 0
         while level in self.levels:
-            new = new.unionByName(self.levels.pop(level))
+            array = array.unionByName(self.levels.pop(level))
             level += 1
-        self.levels[level] = materialize(_merged(new).sortWithinPartitions("gram"), f"suffixes-{level}")
+        self.levels[level] = materialize(array.sortWithinPartitions("gram"), f"suffixes-{level}") if level else array
+
+    def suffixes(self) -> DataFrame:
+        """The suffixes of all levels."""
+        return reduce(DataFrame.unionByName, self.levels.values())
 
     def repeated(self) -> DataFrame:
-        """Beginnings that occur more than once in all arrays together."""
-        arrays = list(self.levels.values())
-        if len(arrays) == 1:
-            return arrays[0].where("n > 1")
-        every = arrays[0]
-        for other in arrays[1:]:
-            every = every.unionByName(other)
-        return _merged(every).where("n > 1")
+        """Beginnings found more than once; ``mixed`` if their suffixes do not all cover the same bytes."""
+        found = reduce(DataFrame.unionByName, self.matches)
+        return found.groupBy("gram").agg((F.min("low") != F.max("high")).alias("mixed"))
+
+
+def _beginnings(array: DataFrame) -> DataFrame:
+    """Per beginning: how many suffixes have it, and the least and greatest hash of what they cover."""
+    return array.groupBy("gram").agg(F.sum("n").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
 
 
-def _merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("gram").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+def batch_arrays(docs: DataFrame, batches: int) -> list[DataFrame]:
+    """The suffix arrays of keyed documents dealt over some batches, all written in one pass."""
+    path = scratch_path(docs.sparkSession, "suffixes")
+    rows = index_suffixes(docs).withColumn("batch", F.expr(f"pmod(hash({KEY}), {batches})"))
+    rows.sortWithinPartitions("batch", "gram").write.partitionBy("batch").parquet(path)
+    written = docs.sparkSession.read.schema(rows.schema).parquet(path)
+    return [written.where(F.col("batch") == k).drop("batch") for k in range(batches)]
 
 
 def _span_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +313,7 @@ def _whole_characters(text: bytes, a: int, b: int) -> tuple[int, int]:
     return a, b
 
 
-def remove_repeated_spans(docs: DataFrame, batches: int = 2, characters: bool = False) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, batches: int = 3, characters: bool = False) -> DataFrame:
     """Cut out of each text every byte that lies in a 200-byte string found elsewhere too.
 
     "Elsewhere" is any other start, in another text or the same one; strings do
@@ -310,17 +326,16 @@ def remove_repeated_spans(docs: DataFrame, batches: int = 2, characters: bool =
 
     A null text counts as empty; texts under 200 bytes stay whole; a repeated
     row counts as another text. The documents come in ``batches`` parts, each
-    with a suffix array of its own until the arrays are merged.
+    with a suffix array that is matched with those before it.
     """
     spark = docs.sparkSession
     small_batches(spark)
     rows = keyed(docs.drop("kept", "removed"))
-    indexed = materialize(index_suffixes(rows), "suffixes")
-    family = SuffixFamily(spark)
-    for k in range(batches):
-        family.add(indexed.where(F.expr(f"pmod(hash({KEY}), {batches}) = {k}")))
+    family = SuffixFamily()
+    for array in batch_arrays(rows, batches):
+        family.add(array)
 
-    matched = materialize(indexed.join(family.repeated().select("gram", (F.col("low") != F.col("high")).alias("mixed")), "gram"), "matches")
+    matched = materialize(family.suffixes().join(family.repeated(), "gram"), "matches")
     whole = matched.where("not mixed").select(KEY, "start", "windows")
     # Where equal beginnings go on differently, spans that recur as a whole are
     # repeats; of the others, single windows may be.

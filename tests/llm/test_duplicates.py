@@ -95,6 +95,21 @@ def test_repeated_spans_equal_every_window_counted(documents, prose, monkeypatch
     assert sorted((r["h"], sum(s["end"] - s["start"] for s in r["removed"])) for r in got) == brute_removal(texts)
 
 
+def test_new_batches_are_matched_with_every_level(documents, prose):
+    passage = prose(60, 60)
+    texts = [f"{prose(61 + k, 30)} {passage if k in (0, 6) else prose(80 + k, 60)}" for k in range(7)]
+    batches = [rs.keyed(documents([(k, text)])) for k, text in enumerate(texts)]
+    family, found = rs.SuffixFamily(), []
+    for batch in batches:
+        family.add(rs.index_suffixes(batch))
+        found.append(family.repeated().count())
+    assert found[:6] == [0] * 6 and found[6] > 0  # the last batch meets the first, three levels down
+    assert sorted(family.levels) == [0, 1, 2]
+    keys = {level: {r[0] for r in rows.select(rs.KEY).distinct().collect()} for level, rows in family.levels.items()}
+    expected = [b.first()[rs.KEY] for b in batches]
+    assert keys == {2: set(expected[:4]), 1: set(expected[4:6]), 0: {expected[6]}}
+
+
 def test_cut_texts_stay_valid_and_emptied_ones_go(documents, prose):
     passage = "ž" * 3 + prose(12, 60)
     docs = documents([(1, "é" + passage + "ü"), (2, "è" + passage), (3, passage), (4, ""), (5, None), (6, "clean text")]).withColumn("removed", F.lit(1))
