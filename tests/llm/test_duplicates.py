@@ -99,11 +99,12 @@ def test_new_batches_are_matched_with_every_level(documents, prose):
     passage = prose(60, 60)
     texts = [f"{prose(61 + k, 30)} {passage if k in (0, 6) else prose(80 + k, 60)}" for k in range(7)]
     batches = [rs.keyed(documents([(k, text)])) for k, text in enumerate(texts)]
-    family, found = rs.SuffixFamily(), []
-    for batch in batches:
+    family = rs.SuffixFamily()
+    for batch in batches[:6]:
         family.add(rs.index_suffixes(batch))
-        found.append(family.repeated().count())
-    assert found[:6] == [0] * 6 and found[6] > 0  # the last batch meets the first, three levels down
+    assert family.repeated().isEmpty()
+    family.add(rs.index_suffixes(batches[6]))
+    assert not family.repeated().isEmpty()  # the last batch meets the first, in the highest level
     assert sorted(family.levels) == [0, 1, 2]
     keys = {level: {r[0] for r in rows.select(rs.KEY).distinct().collect()} for level, rows in family.levels.items()}
     expected = [b.first()[rs.KEY] for b in batches]
