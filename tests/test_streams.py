@@ -172,3 +172,14 @@ def test_history_counts_fetches_that_arrive_a_year_late(spark):
         _land(part, landing, name)
         H.start_history_stream(spark, landing, out, ckpt, pages.schema, S.audited_sites(pages)).awaitTermination()
     assert _rows(H.read_history(spark, out)) == _rows(H.daily_counts(S.audited_fetches(pages.unionByName(late))))
+
+
+def test_history_reads_a_table_of_several_files(spark):
+    from feedcraft.operators import seo as S
+    from feedcraft.plans import streams
+    from feedcraft.streaming import seo_history as H
+
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/crawled_page.parquet")
+    tables = tempfile.mkdtemp(prefix="tables-")
+    pages.repartition(3).write.parquet(f"{tables}/crawled_page.parquet")
+    assert _rows(streams.daily_seo_history(spark, tables)) == _rows(H.daily_counts(S.audited_fetches(pages)))
