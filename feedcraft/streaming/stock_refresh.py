@@ -74,11 +74,9 @@ def refresh_batch(batch: DataFrame, batch_id: int, feed_config: DataFrame, folde
 
 def start_stock_refresh(spark: SparkSession, landing_dir: str, feed_config: DataFrame, out_dir: str,
                         checkpoint_dir: str, schema, max_files: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None, fold_every: int = FOLD_EVERY):
-    """Start the refresh stream over Parquet files landed in ``landing_dir`` (optionally matching ``file_glob``)."""
+                        fold_every: int = FOLD_EVERY):
+    """Start the refresh stream over Parquet files landed in ``landing_dir`` (a folder or a pattern)."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(landing_dir)
@@ -106,11 +104,10 @@ def latest_snapshot_offers(feed_row: DataFrame, feed_config: DataFrame) -> DataF
 
 
 def run_stock_refresh(spark: SparkSession, landing_dir: str, feed_config: DataFrame, work_dir: str,
-                      max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Run the stream to completion over what has landed and return the current table."""
-    src = f"{landing_dir}/{file_glob}" if file_glob else landing_dir
-    schema = spark.read.parquet(src).select(*ROW_COLUMNS).schema
+    schema = spark.read.parquet(landing_dir).select(*ROW_COLUMNS).schema
     q = start_stock_refresh(spark, landing_dir, feed_config, os.path.join(work_dir, "state"),
-                            os.path.join(work_dir, "checkpoint"), schema, max_files=max_files, file_glob=file_glob)
+                            os.path.join(work_dir, "checkpoint"), schema, max_files=max_files)
     q.awaitTermination()
     return current_stock(spark, os.path.join(work_dir, "state"), feed_config)

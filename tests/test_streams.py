@@ -183,3 +183,13 @@ def test_history_reads_a_table_of_several_files(spark):
     tables = tempfile.mkdtemp(prefix="tables-")
     pages.repartition(3).write.parquet(f"{tables}/crawled_page.parquet")
     assert _rows(streams.daily_seo_history(spark, tables)) == _rows(H.daily_counts(S.audited_fetches(pages)))
+
+
+def test_stock_refresh_reads_a_table_of_several_files(spark):
+    from feedcraft.plans import streams
+
+    rows, cfg = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ("feed_row", "feed_config"))
+    tables = tempfile.mkdtemp(prefix="tables-")
+    rows.repartition(3).write.parquet(f"{tables}/feed_row.parquet")
+    cfg.write.parquet(f"{tables}/feed_config.parquet")
+    assert _rows(streams.refresh_stock_stream(spark, tables)) == _rows(SR.latest_snapshot_offers(rows, cfg))
