@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedcraft.llm import near_duplicates as nd
 from feedcraft.llm import repeated_spans as rs
 from feedcraft.llm.components import connected_components
+from feedcraft.llm.texts import materialize
 
 
 def test_components_of_chains_stars_and_pairs(spark):
@@ -119,3 +120,8 @@ def test_cut_texts_stay_valid_and_emptied_ones_go(documents, prose):
     got = {r["doc_id"]: r["text"] for r in cut.collect()}
     assert got == {1: "éü", 2: "è", 4: "", 5: None, 6: "clean text"}
     assert rs.drop_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_intermediate_tables_are_packed_tightly(spark):
+    files = materialize(spark.range(1000), "packed").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
