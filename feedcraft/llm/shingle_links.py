@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcraft.llm.components import connected_components
@@ -32,6 +32,8 @@ PERCENT = 80
 COLLECTION, VALUES = 16, 3
 # Shingles that a task compares with as many others.
 BLOCK = 1 << 20
+# Distinct texts for each file of the intermediate tables.
+TEXTS_PER_FILE = 5000
 
 _FACTORS = np.random.default_rng(12).integers(0, 1 << 63, 2 * COLLECTION * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -92,35 +94,35 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece["node"].take(pa.array(own, pa.int64())), pa.array([sets[i].view(np.int64) for i in own], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _meeting(rows: DataFrame, key: str) -> DataFrame:
+def _meeting(rows: DataFrame, key: str, files: int) -> DataFrame:
     """Rows whose key different nodes share, with the smallest of those nodes as ``first``."""
     buckets = rows.groupBy(key).agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"))
-    buckets = materialize(buckets.where("first < last"), "buckets")
+    buckets = materialize(buckets.where("first < last"), "buckets", files)
     return spread_join(rows, buckets.select(key, "first"), key, buckets)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, files: int) -> DataFrame:
     """The table buckets in which texts meet: ``key``, ``node`` and the bucket's ``first`` node.
 
     Two texts meet in a table only if they share both hashes of its key, so hashes
     that one text has alone form no keys.
     """
-    shared = _meeting(texts.select("node", F.posexplode("hashes").alias("place", "hash")), "hash")
+    shared = _meeting(texts.select("node", F.posexplode("hashes").alias("place", "hash")), "hash", files)
     sides = [F.collect_set(F.when(side, F.col("hash"))) for side in (F.col("place") < COLLECTION, F.col("place") >= COLLECTION)]
     pairs = shared.groupBy("node").agg(sides[0].alias("a"), sides[1].alias("b"))  # 16 hashes each at most
     keys = pairs.select("node", "b", F.explode("a").alias("a")).select("node", "a", F.explode("b").alias("b"))
-    return materialize(_meeting(materialize(keys.select("node", F.xxhash64("a", "b").alias("key")), "keys"), "key"), "candidates")
+    return materialize(_meeting(materialize(keys.select("node", F.xxhash64("a", "b").alias("key")), "keys", files), "key", files), "candidates", files)
 
 
-def _compared_with_first(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared_with_first(candidates: DataFrame, sets: DataFrame, files: int) -> DataFrame:
     """Each pair of a node and the first of a bucket it is in, with their Jaccard ``distance`` and whether they are ``linked``."""
-    pairs = materialize(candidates.where("node != first").select("first", "node").distinct(), "pairs")
-    counts = materialize(pairs.groupBy("first").agg(F.count("*").alias("n")), "pair-counts")
+    pairs = materialize(candidates.where("node != first").select("first", "node").distinct(), "pairs", files)
+    counts = materialize(pairs.groupBy("first").agg(F.count("*").alias("n")), "pair-counts", files)
     rows = spread_join(pairs, sets.select(F.col("node").alias("first"), F.col("shingles").alias("others")), "first", counts).join(sets, "node")
     shared, total = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
     rows = rows.select("first", "node", shared.alias("shared"), total.alias("total"))
     union = F.col("total") - F.col("shared")
-    return materialize(rows.select("first", "node", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= PERCENT * union).alias("linked")), "compared")
+    return materialize(rows.select("first", "node", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= PERCENT * union).alias("linked")), "compared", files)
 
 
 def _open_rows(candidates: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
@@ -144,17 +146,17 @@ def _open_rows(candidates: DataFrame, compared: DataFrame, components: DataFrame
     return rows.join(keys, "key").where(wanted).select("key", "node", "component")
 
 
-def _families(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def _families(rows: DataFrame, sets: DataFrame, files: int) -> DataFrame:
     """Each open node once, in the ``family`` that shared keys connect it to.
 
     ``outside`` is true if it is not in the family's largest component. A family's nodes are
     dealt over ``blocks``, and those outside over ``own_blocks``, of about ``BLOCK`` shingles each.
     """
-    least = rows.groupBy("key").agg(F.min("node").alias("a"))
-    families = connected_components(rows.join(least, "key").select("a", F.col("node").alias("b")).where("a != b").distinct())
+    least = F.min("node").over(Window.partitionBy("key"))
+    families = connected_components(rows.select(least.alias("a"), F.col("node").alias("b")).where("a != b"), files)
     sizes = sets.groupBy("node").agg(F.max(F.size("shingles")).cast("long").alias("size"))
     nodes = rows.select("node", "component").distinct().join(families.withColumnRenamed("component", "family"), "node").join(sizes, "node")
-    nodes = materialize(nodes, "families")
+    nodes = materialize(nodes, "families", files)
     parts = nodes.groupBy("family", "component").agg(F.sum("size").alias("size"))
     whole = parts.groupBy("family").agg(F.max_by("component", "size").alias("home"), F.sum("size").alias("all"), F.max("size").alias("largest"))
     blocks = [F.ceil((size + 1) / BLOCK).alias(name) for size, name in ((F.col("all"), "blocks"), (F.col("all") - F.col("largest"), "own_blocks"))]
@@ -222,18 +224,19 @@ def link_similar(docs: DataFrame) -> DataFrame:
     signed = materialize(signed, "signed")
     rows = signed.where("node is not null and doc_id is not null")
     nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "nodes")
-    texts = materialize(rows.join(nodes, ["node", "doc_id"], "left_semi").select("doc_id", "node", "hashes"), "distinct")
+    files = nodes.count() // TEXTS_PER_FILE + 1
+    texts = materialize(rows.join(nodes, ["node", "doc_id"], "left_semi").select("doc_id", "node", "hashes"), "distinct", files)
 
-    candidates = _candidates(texts)
+    candidates = _candidates(texts, files)
     ids = texts.join(candidates, "node", "left_semi").select("doc_id", "node")
-    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id").select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
-    compared = _compared_with_first(candidates, sets)
+    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id").select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "sets", files)
+    compared = _compared_with_first(candidates, sets, files)
     links = compared.where("linked").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    components = connected_components(links)
-    left = materialize(_open_rows(candidates, compared, components), "open")
-    more = materialize(_open_links(_families(left, sets), sets), "links")
+    components = connected_components(links, files)
+    left = materialize(_open_rows(candidates, compared, components), "open", files)
+    more = materialize(_open_links(_families(left, sets, files), sets), "links", files)
     if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+        components = connected_components(links.unionByName(more), files)
 
     known = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))

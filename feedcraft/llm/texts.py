@@ -83,12 +83,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, most_files: int | None = None) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
-    It cuts lineage, and what was written survives the loss of any executor.
+    It cuts lineage, and what was written survives the loss of any executor. ``most_files``
+    keeps a small table from being written as very many tiny files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    (df.coalesce(most_files) if most_files else df).write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

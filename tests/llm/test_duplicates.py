@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedcraft.llm import components
 from feedcraft.llm import near_duplicates as nd
 from feedcraft.llm import repeated_spans as rs
 from feedcraft.llm.components import connected_components
@@ -18,6 +19,18 @@ def test_components_of_chains_stars_and_pairs(spark):
     assert got == {**{i: 100 for i in range(100, 141)}, 7: 7, **{k: 7 for k in range(20, 60)}, 2: 2, 3: 2}
 
 
+def test_components_that_span_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(components, "BLOCK", 10)
+    edges = [(i, (i * 7 + 1) % 50 + 50 * (i // 50)) for i in range(200)] + [(49, 50), (149, 150)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long").repartition(8)).collect()}
+    nodes, least = components.smallest_linked(*np.array(edges).T)
+    assert got == dict(zip(nodes.tolist(), least.tolist(), strict=True))
+
+
+def test_small_tables_are_written_in_few_files(spark):
+    assert len(materialize(spark.range(0, 1000, 1, 50), "few", 3).inputFiles()) <= 3
+
+
 def linked(a, b):
     """Equal texts with a word, or a Jaccard similarity of 0.8 on five-word shingles."""
     a, b = (a or "").encode(), (b or "").encode()
