@@ -82,11 +82,6 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece["doc_id"], sizes, pa.array(nodes, mask=blank), pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "hashes"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece, texts in slices(batches):
-        yield pa.RecordBatch.from_arrays([piece["node"], pa.array([shingle_set(t).view(np.int64) for t in texts], pa.list_(pa.int64()))], ["node", "shingles"])
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece, texts in slices(batches):
         sets = [shingle_set(t) for t in texts]
@@ -138,12 +133,14 @@ def _open_rows(candidates: DataFrame, compared: DataFrame, components: DataFrame
     rows = candidates.join(pairs.select("first", "node", "distance", "component", "outside"), ["first", "node"])
     out, inside = F.when(F.col("outside"), F.col("distance")), F.when(~F.col("outside"), F.col("distance"))
     strange = F.when(F.col("outside"), F.col("component"))
-    keys = rows.groupBy("key").agg(
-        F.min(out).alias("nearest"), F.max(out).alias("farthest"), F.max(inside).alias("edge"), F.coalesce(F.min(strange) < F.max(strange), F.lit(False)).alias("mixed"),
-    )
-    keys = keys.where(F.col("mixed") | (F.col("edge") >= F.col("nearest") - reach))
+    bucket = Window.partitionBy("key")
+    rows = rows.withColumns({
+        "nearest": F.min(out).over(bucket), "farthest": F.max(out).over(bucket), "edge": F.max(inside).over(bucket),
+        "mixed": F.coalesce(F.min(strange).over(bucket) < F.max(strange).over(bucket), F.lit(False)),
+    })
+    rows = rows.where(F.col("mixed") | (F.col("edge") >= F.col("nearest") - reach))
     wanted = F.when(F.col("outside"), F.col("mixed") | (F.col("distance") <= F.col("edge") + reach)).otherwise(F.col("distance").between(F.col("nearest") - reach, F.col("farthest") + reach))
-    return rows.join(keys, "key").where(wanted).select("key", "node", "component")
+    return rows.where(wanted).select("key", "node", "component")
 
 
 def _families(rows: DataFrame, sets: DataFrame, files: int) -> DataFrame:

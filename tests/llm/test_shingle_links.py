@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import numpy as np
@@ -51,6 +52,19 @@ def test_rows_without_id_repeats_and_empty_tables(documents, prose):
     assert sl.link_similar(documents([])).count() == 0
 
 
+def test_open_texts_are_found_in_one_pass_over_the_buckets(spark, capsys):
+    # Bucket 1: 2 is linked to the first text, 3 may be linked to 2, and 4 is too far away. Bucket 2 has no other text.
+    candidates = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (1, 3, 1), (1, 4, 1), (2, 1, 1), (2, 3, 1)], "key long, node long, first long")
+    compared = spark.createDataFrame([(1, 2, 0.1, True), (1, 3, 0.25, False), (1, 4, 0.6, False)], "first long, node long, distance double, linked boolean")
+    components = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3)], "node long, component long")
+    near = sl._open_rows(candidates.where("node != 4"), compared, components)
+    assert sorted(map(tuple, near.collect())) == [(1, 2, 1), (1, 3, 3)]
+    far = sl._open_rows(candidates, compared, components.where("node < 3"))
+    assert sorted(map(tuple, far.collect())) == [(1, 2, 1), (1, 3, 3), (1, 4, 4)]
+    near.select("node").explain()
+    assert len(re.findall(r"Scan ExistingRDD\[key", capsys.readouterr().out)) == 1
+
+
 def test_texts_at_the_threshold_meet_in_a_table():
     rng = np.random.default_rng(0)
     for _ in range(300):
