@@ -4,6 +4,10 @@ An exact set-similarity join on words. Two names can only be similar enough if t
 share one of their rarest words, so only names that do are compared: each name is
 looked up by its first few words, rarest first, and by the sizes that a similar name
 can have. No name is compared with all others, and no similar pair is missed.
+
+Two names that meet at their rarest shared word share nothing before it. So names with
+the same size and the same words from there on are compared as one, and frequent words,
+which many names have in the same few combinations, cost little.
 """
 
 from __future__ import annotations
@@ -25,14 +29,24 @@ def name_words(name: Column) -> Column:
 
 
 def _lookup_words(names: DataFrame, least: float) -> DataFrame:
-    """Adds a row per word to look a name up by, rarest first, with the word's ``place`` among all its words."""
-    words = names.select("words", F.explode("words").alias("word"))
+    """Adds a row per word to look a name up by: the name's ``size``, and as ``rest`` that word and all more frequent ones, rarest first."""
+    words = names.select("*", F.explode("words").alias("word"))
     found = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = words.join(found, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
+    ranked = words.join(found, "word").groupBy(names.columns).agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
     size = F.size("words")
     enough = size - F.ceil(size * least - ROUNDING).cast("int") + 1
-    looked_up = ranked.select("words", size.alias("size"), F.posexplode(F.slice("ranked", F.lit(1), enough)).alias("place", "entry"))
-    return names.join(looked_up.select("words", "size", "place", F.col("entry.word").alias("word")), "words")
+    places = ranked.select("*", size.alias("size"), F.explode(F.sequence(F.lit(1), enough)).alias("place"))
+    return places.select(*names.columns, "size", F.slice("ranked.word", F.col("place"), F.col("size")).alias("rest"))
+
+
+def _comparisons(unmatched: DataFrame, listed: DataFrame, least: float) -> DataFrame:
+    """Pairs of name endings to compare, ``rest`` asked for and ``known``, each with its name's size and the smallest product id."""
+    word = F.element_at("rest", 1).alias("word")
+    known = listed.groupBy("rest", "size").agg(F.min("product_id").alias("product_id")).select(word, "size", F.col("rest").alias("known"), "product_id")
+    sizes = F.sequence(F.ceil(F.col("own_size") * least - ROUNDING), F.floor(F.col("own_size") / least + ROUNDING)).cast("array<int>")
+    wanted = unmatched.select("rest", "own_size").distinct().select(word, "rest", "own_size", F.explode(sizes).alias("size"))
+    still_possible = F.least(F.size("rest"), F.size("known"))
+    return wanted.join(known, ["word", "size"]).where(still_possible >= (F.col("own_size") + F.col("size")) * (least / (1 + least)) - ROUNDING)
 
 
 def most_similar(asked: DataFrame, catalog: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -51,17 +65,13 @@ def most_similar(asked: DataFrame, catalog: DataFrame, least: float = MIN_SIMILA
     same = names.where("asked and product_id is not null").select("words", "product_id", F.lit(1.0).alias("similarity"))
 
     entries = checkpointed(_lookup_words(names, least))
-    known = entries.where("product_id is not null").select("word", "size", F.col("place").alias("known_place"), F.col("words").alias("known"), "product_id")
-    sizes = F.sequence(F.ceil(F.col("size") * least - ROUNDING), F.floor(F.col("size") / least + ROUNDING)).cast("array<int>")
-    wanted = entries.where("asked and product_id is null").select("word", "place", "words", F.col("size").alias("own_size"), F.explode(sizes).alias("size"))
-
-    total = F.col("own_size") + F.col("size")
-    # Words in front of the shared one are not shared: only those from it on can be.
-    still_possible = F.least(F.col("own_size") - F.col("place"), F.col("size") - F.col("known_place"))
-    pairs = wanted.join(known, ["word", "size"]).where(still_possible >= total * (least / (1 + least)) - ROUNDING)
-    shared = F.size(F.array_intersect("words", "known"))
-    scored = pairs.select("words", "product_id", (shared / (total - shared)).alias("similarity")).where(F.col("similarity") >= least)
-    best = scored.groupBy("words").agg(F.max(F.struct("similarity", (-F.col("product_id")).alias("order"))).alias("best"))
+    unmatched = entries.where("asked and product_id is null").select("words", "rest", F.col("size").alias("own_size"))
+    pairs = _comparisons(unmatched, entries.where("product_id is not null"), least)
+    # At any but the rarest shared word this is too low, and the pair's true similarity is found there.
+    shared, total = F.size(F.array_intersect("rest", "known")), F.col("own_size") + F.col("size")
+    scored = pairs.select("rest", "own_size", "product_id", (shared / (total - shared)).alias("similarity")).where(F.col("similarity") >= least)
+    best = scored.groupBy("rest", "own_size").agg(F.max(F.struct("similarity", (-F.col("product_id")).alias("order"))).alias("best"))
+    best = unmatched.join(best, ["rest", "own_size"]).groupBy("words").agg(F.max("best").alias("best"))
     return same.unionByName(best.select("words", (-F.col("best.order")).alias("product_id"), "best.similarity"))
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedcraft.operators.similar_names import most_similar, name_words
+from feedcraft.operators.similar_names import _comparisons, _lookup_words, most_similar, name_words
 
 
 def by_hand(asked, catalog, least):
@@ -31,6 +31,15 @@ def test_no_similar_name_is_missed(spark, least):
     assert len(rows) == len({frozenset(x["words"]) for x in rows})
 
 
+def test_names_that_differ_in_rare_words_are_compared_as_one(spark):
+    names = [(None if k % 2 else k, ["black", "drum", "kit", f"model{k}"], k % 2 == 1) for k in range(200)]
+    entries = _lookup_words(spark.createDataFrame(names, "product_id bigint, words array<string>, asked boolean"), 0.5)
+    unmatched = entries.where("asked").select("words", "rest", F.col("size").alias("own_size"))
+    pairs = _comparisons(unmatched, entries.where("not asked"), 0.5).collect()
+    assert 1 <= len(pairs) <= 3  # not 100 * 100
+    assert {r["product_id"] for r in pairs} == {0}
+
+
 def test_words_ignore_case_order_repeats_and_kinds_of_space(spark):
     rows = spark.createDataFrame([("  Zeta alpha ALPHA\tbeta, ",)], "name string")
     assert rows.select(name_words(F.col("name"))).first()[0] == ["alpha", "beta,", "zeta"]
