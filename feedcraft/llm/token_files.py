@@ -122,7 +122,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     sizes = spark.read.schema(SCHEMA).parquet(path).where(f"plane = {DOC_IDS}").select("shard", "tokens")
     before = sizes.select("shard", (F.sum("tokens").over(W.orderBy("shard")) - F.col("tokens")).alias("before"))
     docs = _files(spark, path).mapInArrow(decode, "shard long, doc_id long, in_shard long, n_tokens long, ids binary")
-    return docs.join(before, "shard").select("doc_id", (F.col("before") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(before), "shard").select("doc_id", (F.col("before") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
 
 
 def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:

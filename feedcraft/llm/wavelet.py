@@ -28,7 +28,7 @@ class WaveletMatrix:
             planes.append(packed)
             per_block = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK // 8), dtype=np.int64) if len(packed) else np.zeros(0, np.int64)
             ones.append(np.concatenate([[0], np.cumsum(per_block)]))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
         return cls(len(ids), planes, ones)
 
     def ids(self) -> np.ndarray:
@@ -37,8 +37,8 @@ class WaveletMatrix:
         for level, (packed, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1], strict=True)):
             bit = np.unpackbits(packed, count=self.n).view(bool)
             back = np.empty_like(out)
-            back[~bit] = out[:zeros]
-            back[bit] = out[zeros:] | out.dtype.type(1 << level)
+            back[np.flatnonzero(~bit)] = out[:zeros]
+            back[np.flatnonzero(bit)] = out[zeros:] | out.dtype.type(1 << level)
             out = back
         return out
 

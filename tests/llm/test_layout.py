@@ -54,6 +54,19 @@ def test_token_files_round_trip(spark, documents, odd_rows, monkeypatch):
     assert token_files.read_tokens(spark, empty).count() == 0
 
 
+def test_reading_token_files_shuffles_no_ids(spark, documents, prose, capsys):
+    path = scratch_path(spark, "test-tokens")
+    token_files.write_token_files(documents([(1, prose(1, 50)), (2, prose(2, 50))]), path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with files that are many and large
+    try:
+        token_files.read_tokens(spark, path).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(shard" not in plan
+
+
 def test_token_files_hold_ids_of_a_large_vocabulary(spark, documents, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
