@@ -168,11 +168,11 @@ class SuffixFamily:
     def add(self, array: DataFrame) -> None:
         """Match a new batch's array with itself and with every level, then merge arrays of equal size."""
         new = _beginnings(array)
-        self.matches.append(new.where("n > 1").drop("n"))
+        self.matches.append(new)
         for older in self.levels.values():
-            old = _beginnings(older).select("gram", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
+            old = _beginnings(older).select("gram", *(F.col(c).alias(f"old_{c}") for c in ("n", "low", "high")))
             both = new.join(old.hint("merge"), "gram")
-            self.matches.append(both.select("gram", F.least("low", "old_low").alias("low"), F.greatest("high", "old_high").alias("high")))
+            self.matches.append(both.select("gram", (F.col("n") + F.col("old_n")).alias("n"), F.least("low", "old_low").alias("low"), F.greatest("high", "old_high").alias("high")))
         level = 0
         while level in self.levels:
             array = array.unionByName(self.levels.pop(level))
@@ -185,20 +185,24 @@ class SuffixFamily:
 
     def repeated(self) -> DataFrame:
         """Beginnings found more than once; ``mixed`` if their suffixes do not all cover the same bytes."""
-        found = reduce(DataFrame.unionByName, self.matches)
+        found = reduce(DataFrame.unionByName, self.matches).where("n > 1")
         return found.groupBy("gram").agg((F.min("low") != F.max("high")).alias("mixed"))
 
 
 def _beginnings(array: DataFrame) -> DataFrame:
-    """Per beginning: how many suffixes have it, and the least and greatest hash of what they cover."""
-    return array.groupBy("gram").agg(F.sum("n").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
+    """Per beginning: how many suffixes have it, and the least and greatest hash of what they cover.
+
+    An array is matched several times but shuffled once for that: all matches read the
+    same columns and, as joins do, only rows with a beginning.
+    """
+    return array.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
 
 
 def batch_arrays(docs: DataFrame, batches: int) -> list[DataFrame]:
     """The suffix arrays of keyed documents dealt over some batches, all written in one pass."""
     path = scratch_path(docs.sparkSession, "suffixes")
     rows = index_suffixes(docs).withColumn("batch", F.expr(f"pmod(hash({KEY}), {batches})"))
-    rows.sortWithinPartitions("batch", "gram").write.partitionBy("batch").parquet(path)
+    rows.sortWithinPartitions("batch", "gram").write.partitionBy("batch").option("compression", "zstd").parquet(path)
     written = docs.sparkSession.read.schema(rows.schema).parquet(path)
     return [written.where(F.col("batch") == k).drop("batch") for k in range(batches)]
 
@@ -259,7 +263,17 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes.view(np.int64), key, start + place, span)], ["window", KEY, "start", "span"])
 
 
-def shared_windows(spans: DataFrame) -> DataFrame:
+def span_texts(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The spans with their bytes, cut out of the keyed documents.
+
+    All columns of the documents stay until then, so that a query which joins them
+    by key once more can use the same shuffle of the texts.
+    """
+    wanted = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "windows", "gram", "span")).alias("_spans"))
+    return docs.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(_span_texts, f"gram long, span long, {KEY} long, start long, text binary")
+
+
+def shared_windows(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """Runs of windows found in more than one distinct span; equal windows have equal grams.
 
     Spans of the same gram meet in groups of a few thousand. A gram with more
@@ -269,8 +283,8 @@ def shared_windows(spans: DataFrame) -> DataFrame:
     counts = materialize(spans.groupBy("gram").agg(F.count("*").alias("n")), "grams")
     groups = (counts.where(f"n <= {GROUP_SPANS}").agg(F.sum("n")).first()[0] or 0) // max(1, GROUP_SPANS // 4) + 1
     large = counts.where(f"n > {GROUP_SPANS}").select("gram")
-    together = spans.join(large, "gram", "left_anti").groupBy(F.pmod("gram", F.lit(groups)).alias("group")).applyInPandas(_shared_windows, f"{KEY} long, start long, windows long")
-    single = spans.join(large, "gram").select("text", KEY, "start", "span").mapInArrow(_window_rows, f"window long, {KEY} long, start long, span long")
+    together = span_texts(spans.join(large, "gram", "left_anti"), docs).groupBy(F.pmod("gram", F.lit(groups)).alias("group")).applyInPandas(_shared_windows, f"{KEY} long, start long, windows long")
+    single = span_texts(spans.join(large, "gram"), docs).select("text", KEY, "start", "span").mapInArrow(_window_rows, f"window long, {KEY} long, start long, span long")
     common = single.groupBy("window").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b").select("window")
     return together.unionByName(single.join(common, "window").select(KEY, "start", F.lit(1).cast("long").alias("windows")))
 
@@ -340,11 +354,10 @@ def remove_repeated_spans(docs: DataFrame, batches: int = 3, characters: bool =
     # Where equal beginnings go on differently, spans that recur as a whole are
     # repeats; of the others, single windows may be.
     mixed = matched.where("mixed")
-    mixed = mixed.join(mixed.groupBy("gram", "span").agg(F.sum("n").alias("all"), F.min(KEY).alias("first")), ["gram", "span"])
+    mixed = materialize(mixed.join(mixed.groupBy("gram", "span").agg(F.sum("n").alias("all"), F.min(KEY).alias("first")), ["gram", "span"]), "mixed")
     again = mixed.where("all > 1").select(KEY, "start", "windows")
-    open_ = mixed.where(f"all = 1 or {KEY} = first").groupBy(KEY).agg(F.collect_list(F.struct("start", F.expr("windows div n").alias("windows"), "gram", "span")).alias("_spans"))
-    texts = rows.select(KEY, "text").join(open_.hint("shuffle_hash"), KEY).mapInArrow(_span_texts, f"gram long, span long, {KEY} long, start long, text binary")
-    partly = shared_windows(materialize(texts, "spans"))
+    open_ = mixed.where(f"all = 1 or {KEY} = first").select("gram", "span", KEY, "start", F.expr("windows div n").alias("windows"))
+    partly = shared_windows(open_, rows)
 
     runs = whole.unionByName(again).unionByName(partly).groupBy(KEY).agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
     joined = rows.join(runs.hint("shuffle_hash"), KEY, "left")

@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from feedcraft.llm import near_duplicates as nd
 from feedcraft.llm import repeated_spans as rs
 from feedcraft.llm.components import connected_components
 from feedcraft.llm.texts import materialize
+from tests.test_plans import formatted
 
 
 def test_components_of_chains_stars_and_pairs(spark):
@@ -109,6 +111,30 @@ def test_repeated_spans_equal_every_window_counted(documents, prose, monkeypatch
     assert sorted((r["h"], sum(s["end"] - s["start"] for s in r["removed"])) for r in got) == brute_removal(texts)
 
 
+def shuffled(df):
+    """The columns of each shuffle that a table took when it was collected, without those used again."""
+    df.collect()
+    plan = formatted(df)
+    ran = plan.split("== Initial Plan ==")[0]
+    return [re.search(rf"^\({k}\) Exchange\nInput \[\d+\]: (.*)", plan, re.M)[1] for k in re.findall(r" Exchange \((\d+)\)", ran)]
+
+
+def test_whole_texts_and_beginnings_are_shuffled_once(documents, prose, monkeypatch):
+    inputs = []
+
+    def noted(df, name):
+        inputs.extend(shuffled(df))
+        return materialize(df, name)
+
+    monkeypatch.setattr(rs, "materialize", noted)
+    passage = prose(50, 60)
+    cut = rs.remove_repeated_spans(documents([(k, f"{prose(51 + k, 30)} {passage[k:]}") for k in range(8)]), 2)
+    inputs.extend(shuffled(cut))
+    assert all(r["removed"] for r in cut.collect())
+    assert len([i for i in inputs if "text#" in i and "span#" not in i]) == 1
+    assert len([i for i in inputs if i.startswith("[gram#") and "min#" in i and "max#" in i]) == 2  # one for each batch
+
+
 def test_new_batches_are_matched_with_every_level(documents, prose):
     passage = prose(60, 60)
     texts = [f"{prose(61 + k, 30)} {passage if k in (0, 6) else prose(80 + k, 60)}" for k in range(7)]
