suggest_matches: derive the unmatched offers once

Symptom: The query shuffled about twelve times the size of the tables it reads.
Evidence: Feed rows were read, cleaned and matched by key twice: to collect the names to look up, and again to join the answers to the offers.
Fix: The unmatched offers that have a name are written to the checkpoint folder once, and both steps read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1419 -> 982 s, shuffle 3.70 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.59 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6243 -> 3300 s, shuffle 22.37 -> 14.30 GB, spill 5.90 -> 3.02 GB, read 7.00 -> 3.56 GB, longest task 64 -> 51 s, peak JVM execution memory of a task 1208 -> 1242 MB; with hot keys, at 1 GB of input CPU 1432 -> 714 s, shuffle 3.70 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.59 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -77,7 +77,8 @@ def most_similar(asked: DataFrame, catalog: DataFrame, least: float = MIN_SIMILA
 
 def suggest_matches(offers: DataFrame, catalog_product: DataFrame, product_text: DataFrame, language: int = 1, least: float = MIN_SIMILARITY) -> DataFrame:
     """For each offer with a name, the catalog product with the most similar name in the main language."""
-    named = offers.where(F.col("name").isNotNull()).select("file", "line_no", "feed", "key", "name", name_words(F.col("name")).alias("words"))
+    # Needed twice, to ask for matches and to answer each offer: kept, so that the offers are not derived again.
+    named = checkpointed(offers.where(F.col("name").isNotNull()).select("file", "line_no", "feed", "key", "name", name_words(F.col("name")).alias("words")))
     texts = product_text.where((F.col("language_id") == language) & (strip_ws(F.col("name")) != ""))
     catalog = texts.join(catalog_product.select("product_id"), "product_id", "left_semi").select("product_id", name_words(F.col("name")).alias("words"))
     found = most_similar(named.select("words"), catalog, least)

@@ -73,3 +73,7 @@ def test_feed_rows_are_not_shuffled_by_feed(spark, sf001):
     assert row_moves
     assert all(not keys.strip().startswith("feed#") for keys in row_moves)
 
+
+def test_offers_are_not_derived_again_to_answer_them(spark, sf001):
+    """The rows that ask for a similar name are kept; joining the answers to them reads no feed row."""
+    assert "feed_row.parquet" not in formatted(supplier_feeds.suggest_matches(spark, sf001))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedcraft.operators.similar_names import _comparisons, _lookup_words, most_similar, name_words
+from feedcraft.operators.similar_names import _comparisons, _lookup_words, most_similar, name_words, suggest_matches
 
 
 def by_hand(asked, catalog, least):
@@ -49,3 +49,17 @@ def test_nothing_asked_or_nothing_known(spark):
     one = spark.createDataFrame([(1, ["a"])], "product_id bigint, words array<string>")
     assert most_similar(one.limit(0), one).count() == 0
     assert most_similar(one, one.limit(0)).count() == 0
+
+
+def test_offers_without_key_or_name_and_repeated_offers(spark):
+    offers = spark.createDataFrame(
+        [("a", 1, "f", None, "Drum kit red"), ("a", 2, "f", "k", None), ("a", 3, "f", "k", "kit RED drum"), ("a", 3, "f", "k", "kit RED drum"),
+         ("a", 4, "f", "k", "drum"), ("a", 5, "f", None, ""), ("a", 6, None, "k", "drum kit blue")],
+        "file string, line_no bigint, feed string, key string, name string")
+    catalog = spark.createDataFrame([(7,), (8,), (9,), (None,)], "product_id bigint")
+    texts = spark.createDataFrame(
+        [(8, 1, "red drum kit"), (7, 1, "red drum kit"), (7, 1, "red drum kit"), (9, 1, None), (9, 2, "drum"), (6, 1, "drum"), (None, 1, "drum")],
+        "product_id bigint, language_id int, name string")
+    rows = suggest_matches(offers, catalog, texts).select("line_no", "feed", "key", "product_id", "similarity").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[0]) == [
+        (1, "f", None, 7, 1.0), (3, "f", "k", 7, 1.0), (3, "f", "k", 7, 1.0), (6, None, "k", 7, 0.5)]
