exclude_by_keywords: search a name for all phrases at once

Symptom: Dropping names by nine phrases took far more CPU than reading and cleaning the feed rows.
Evidence: Spark moves the filter to the raw cells, so each phrase trimmed and lower-cased the name again; 50 of 58 task seconds went into that one step.
Fix: contains_any looks for all phrases with one pattern, so the text is worked out once for all of them. Names that are missing are still kept, and phrases are still plain text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1198 -> 459 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 71 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5874 -> 1745 s, shuffle 5.80 -> 5.80 GB, spill 3.10 -> 2.65 GB, read 3.32 -> 3.32 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 1242 -> 1544 MB; with hot keys, at 1 GB of input CPU 1086 -> 498 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 59 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -6,6 +6,8 @@ codegen. ``(?U)`` makes ``\\s`` Unicode-aware, so NBSP counts as whitespace.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,14 +52,13 @@ def clean_cell(c: Column) -> Column:
 
 
 def contains_any(c: Column, needles: list[str]) -> Column:
-    """True when ``c`` contains any of the plain substrings."""
+    """True when ``c`` contains any of the plain substrings; false when it is NULL.
+
+    One pattern holds all substrings, so ``c``, often cleaned from a raw cell, is worked out once and not once for each.
+    """
     if not needles:
         return F.lit(False)
-    out = None
-    for n in needles:
-        cond = c.contains(n)
-        out = cond if out is None else (out | cond)
-    return F.coalesce(out, F.lit(False))
+    return F.coalesce(c.rlike("|".join(re.escape(n) for n in needles)), F.lit(False))
 
 
 def first_digits(c: Column) -> Column:

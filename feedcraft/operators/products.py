@@ -136,8 +136,8 @@ def search_terms(name: Column, brand: Column) -> Column:
 
 
 def exclude_by_keywords(offers: DataFrame, patterns: list[str] = EXCLUDE_PATTERNS) -> DataFrame:
-    hit = contains_any(F.lower("name"), [p.lower() for p in patterns])
-    return offers.where(F.col("name").isNull() | ~hit)
+    """Offers whose name contains none of the phrases, in any case; those without a name stay."""
+    return offers.where(~contains_any(F.lower("name"), [p.lower() for p in patterns]))
 
 
 def dealer_price_text(raw: Column) -> Column:

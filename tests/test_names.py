@@ -35,3 +35,14 @@ def test_taken_slugs_get_the_sku(spark):
 def test_keywords_exclude_in_any_case(spark):
     offers = spark.createDataFrame([("Guitar STRAP",), ("Guitar",), (None,)], "name string")
     assert {r["name"] for r in exclude_by_keywords(offers, ["strap"]).collect()} == {"Guitar", None}
+
+
+def test_excluded_phrases_are_plain_text(spark):
+    offers = spark.createDataFrame([("Amp 5.1",), ("Amp 5x1",), ("Amp (USED)\nred",), ("a|b",), ("",), (None,), (None,), ("Amp 5x1",)], "name string")
+
+    def kept(patterns):
+        return sorted((r["name"] for r in exclude_by_keywords(offers, patterns).collect()), key=str)
+
+    assert kept(["5.1", "(used)\nR", "a|b"]) == ["", "Amp 5x1", "Amp 5x1", None, None]
+    assert kept([""]) == [None, None]
+    assert len(kept([])) == 8

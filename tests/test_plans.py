@@ -77,3 +77,10 @@ def test_feed_rows_are_not_shuffled_by_feed(spark, sf001):
 def test_offers_are_not_derived_again_to_answer_them(spark, sf001):
     """The rows that ask for a similar name are kept; joining the answers to them reads no feed row."""
     assert "feed_row.parquet" not in formatted(supplier_feeds.suggest_matches(spark, sf001))
+
+
+def test_names_are_cleaned_once_for_all_excluded_phrases(spark, sf001):
+    plan = formatted(product_records.exclude_by_keywords(spark, sf001))
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition") and "lower(" in line]
+    assert conditions
+    assert all(line.count("regexp_replace(") <= 2 for line in conditions)  # a blank check and the name, not once for each phrase
