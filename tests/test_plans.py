@@ -84,3 +84,8 @@ def test_names_are_cleaned_once_for_all_excluded_phrases(spark, sf001):
     conditions = [line for line in plan.splitlines() if line.startswith("Condition") and "lower(" in line]
     assert conditions
     assert all(line.count("regexp_replace(") <= 2 for line in conditions)  # a blank check and the name, not once for each phrase
+
+
+def test_key_histories_are_shuffled_once_for_stock_changes(spark, sf001):
+    plan = formatted(supplier_feeds.stock_changes(spark, sf001))
+    assert len(re.findall(r"hashpartitioning\(feed#\w+, key#\w+, \d+\)", plan)) == 1
